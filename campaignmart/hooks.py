@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import partial, reduce
 
@@ -75,9 +75,12 @@ class Hooks:
         self._hooks.append(Hook(name, stage, function, tuple(clients), optional))
         return self
 
-    def copy(self) -> Hooks:
-        """The same hooks, without failures."""
-        return Hooks(self._hooks)
+    def for_clients(self, clients: Collection[str] | None) -> Hooks:
+        """A registry without failures in which only these clients, or all if None, have their hooks."""
+        return Hooks(
+            replace(hook, clients=tuple(client for client in hook.clients if clients is None or client in clients))
+            for hook in self._hooks
+        )
 
     def apply(self, stage: Stage, rows: DataFrame, *context: DataFrame) -> DataFrame:
         """Pass each client's rows through its hooks. Columns that a hook adds are null for the other clients."""
@@ -91,13 +94,12 @@ class Hooks:
 
     def notify(self, stage: Stage, warehouse: Warehouse, clients: Collection[str]) -> None:
         """Call the hooks that the given clients have at a stage without rows."""
-        for hook in self._hooks:
-            concerned = [client for client in hook.clients if client in clients]
-            if hook.stage is stage and concerned:
+        for hook in self.for_clients(clients)._hooks:
+            if hook.stage is stage and hook.clients:
                 try:
-                    hook.function(warehouse, concerned)
+                    hook.function(warehouse, hook.clients)
                 except Exception as error:
-                    self._fail(hook, concerned, error)
+                    self._fail(hook, hook.clients, error)
 
     def _clients_by_chain(self, stage: Stage) -> dict[tuple[Hook, ...], list[str]]:
         """Clients with the same hooks share a branch of the plan."""
@@ -120,7 +122,7 @@ class Hooks:
                 self._fail(hook, clients, error)
         return rows
 
-    def _fail(self, hook: Hook, clients: list[str], error: Exception) -> None:
+    def _fail(self, hook: Hook, clients: Collection[str], error: Exception) -> None:
         if not hook.optional:
             raise ClientError(clients, f"hook {hook.name} failed: {describe(error)}") from error
         log.warning("Optional hook %s failed for %s: %s", hook.name, ", ".join(clients), describe(error))

@@ -23,13 +23,15 @@ def cluster_donors(gifts: DataFrame, clusters: int = CLUSTERS, seed: int = 1) ->
     """Each donor's `TRAITS` and `cluster_id`, from one clustering of all clients' donors on standardised traits."""
     totals = with_client_totals(donor_totals(gifts), gifts, latest=F.max("gift_date"))
     donors = materialize(totals.selectExpr(*DONOR_KEY, *(f"{value} AS {name}" for name, value in TRAITS.items())))
-    moments = donors.selectExpr("count(*) AS donors", *(f"array(avg({name}), stddev_pop({name})) AS {name}" for name in TRAITS)).first()
+    spreads = (f"array(avg({name}), stddev_pop({name})) AS {name}" for name in TRAITS)
+    moments = donors.selectExpr("count(*) AS donors", *spreads).first()
     if moments.donors < 2:
         return donors.withColumn("cluster_id", F.lit(0))
 
     scaled = (F.zeroifnull(F.try_divide(F.col(name) - moments[name][0], F.lit(moments[name][1]))) for name in TRAITS)
     points = donors.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campaignmart.operators.gifts import DONOR_KEY, positive_gifts
+from campaignmart.operators.gifts import BY_DONOR, positive_gifts
 from campaignmart.sources.raw import RawTables
 
 FORECAST_YEARS = 10
@@ -13,9 +13,9 @@ MAX_IDLE_YEARS = 3
 def _pauses(gifts: DataFrame) -> DataFrame:
     """How many donors gave in `year` and next in `next_year`, which is null if they haven't since."""
     return (
-        gifts.select(*DONOR_KEY, F.year("gift_date").alias("year"))
+        gifts.select(*BY_DONOR, F.year("gift_date").alias("year"))
         .distinct()
-        .withColumn("next_year", F.lead("year").over(Window.partitionBy(*DONOR_KEY).orderBy("year")))
+        .withColumn("next_year", F.lead("year").over(Window.partitionBy(*BY_DONOR).orderBy("year")))
         .groupBy("client", "year", "next_year")
         .agg(F.count("*").alias("donors"))
         .withColumn("latest_year", F.max("year").over(Window.partitionBy("client")))

@@ -1,11 +1,13 @@
-"""Evidence about raw tables: what their text columns hold, and what becomes of each gift row."""
+"""Evidence about raw tables: what their text holds, where they contradict themselves, and what becomes of each row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.text import MISSING_TEXT
 from campaignmart.operators.dedupe import newest_per_key
-from campaignmart.operators.gifts import GIFT_KEY, clean_text, delivered_id, with_outcome
+from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY, clean_text, delivered_id, with_outcome
+from campaignmart.operators.joins import lookup_join
+from campaignmart.operators.mail_plan import CODE_KEY, PLAN_KEY
 from campaignmart.operators.rules import RULE_COLUMNS, flag_suppressed
 
 
@@ -27,6 +29,42 @@ def profile_text(rows: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_donor_types(gifts: DataFrame) -> DataFrame:
+    """For donors whose gifts disagree on `donor_type`, each type's use; `is_latest` marks the last gift's."""
+    types = gifts.groupBy(*BY_DONOR, "donor_type").agg(
+        F.expr("count(*) AS gifts"),
+        F.expr("min(gift_date) AS first_gift_date"),
+        F.expr(f"max(struct(gift_date, {GIFT_KEY})) AS last"),
+    )
+    torn = types.groupBy(*BY_DONOR).agg(F.expr("count(*) AS types"), F.expr("max(last) AS latest")).where("types > 1")
+    return lookup_join(types, torn, DONOR_KEY, "inner").selectExpr(
+        *DONOR_KEY,
+        "donor_type",
+        "gifts",
+        "first_gift_date",
+        "last.gift_date AS last_gift_date",
+        "last = latest AS is_latest",
+    )
+
+
+def conflicting_drops(plan: DataFrame) -> DataFrame:
+    """Per source code and column in which its drops disagree: how many values there are, and the one that counts."""
+    described = ["campaign_code", "package_code", "rfm_code", "campaign_name", "campaign_group", "list_code"]
+    return (
+        plan.where("source_code IS NOT NULL")
+        .unpivot([PLAN_KEY, *CODE_KEY], described, "column_name", "value")
+        .groupBy(*CODE_KEY, "column_name", "value")
+        .agg(F.expr("count(*) AS drops"), F.min(PLAN_KEY).alias("first_key"))
+        .groupBy(*CODE_KEY, "column_name")
+        .agg(
+            F.expr("sum(drops) AS drops"),
+            F.expr("count(*) AS variants"),
+            F.expr("min_by(value, first_key) AS used_value"),
+        )
+        .where("variants > 1")
+    )
+
+
 def account_for_rows(raw_gifts: DataFrame, rules: DataFrame) -> DataFrame:
     """Every delivered version with its `outcome`; `copies` says for how many raw rows a row stands.
 

@@ -75,7 +75,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
         for field in schema
         if found.get(field.name.lower(), field.dataType) != field.dataType
     }
-    return rows.withColumns(casts).selectExpr(
+    return (rows.withColumns(casts) if casts else rows).selectExpr(
         *(
             f"{quoted(field.name) if field.name.lower() in found else _null(field.dataType)} AS {quoted(field.name)}"
             for field in schema

@@ -32,7 +32,8 @@ def _one_per_key(
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys and name not in totals]
     aggregates = [total.alias(name) for name, total in totals.items()]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), order).alias("_row"), *aggregates)
+    # Keys run from the general to the particular, and Spark sorts fastest with the particular one first.
+    chosen = rows.groupBy(*reversed(keys)).agg(choose(F.struct(*others), order).alias("_row"), *aggregates)
     return chosen.select(*keys, "_row.*", *totals)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import fiscal_year
-from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY, giving_order
+from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY, giving_order
 from campaignmart.operators.joins import with_settings
 from campaignmart.operators.ordered import number_rows
 
@@ -27,7 +27,7 @@ def number_gifts(gifts: DataFrame) -> DataFrame:
 
 def donor_totals(gifts: DataFrame, *more: Column) -> DataFrame:
     """Per donor: the count, sum and largest of the gifts, the first and last date, and `more` aggregates."""
-    return gifts.groupBy(*DONOR_KEY).agg(
+    return gifts.groupBy(*BY_DONOR).agg(
         F.expr("count(*) AS gifts"),
         F.expr("sum(gift_amount) AS gift_total"),
         F.expr("max(gift_amount) AS max_gift_amount"),
@@ -70,7 +70,7 @@ def donor_profiles(gifts: DataFrame, config: DataFrame, major_gift: int = MAJOR_
 def current_details(gifts: DataFrame) -> DataFrame:
     """Per donor, the last gift's details laid over the first's, and how many of them that changes."""
     record = F.struct("gift_date", GIFT_KEY, *DETAIL_COLUMNS)
-    ends = gifts.groupBy(*DONOR_KEY).agg(F.min(record).alias("base"), F.max(record).alias("newer"))
+    ends = gifts.groupBy(*BY_DONOR).agg(F.min(record).alias("base"), F.max(record).alias("newer"))
     current = {name: f"coalesce(newer.{name}, base.{name})" for name in DETAIL_COLUMNS}
     changed = " + ".join(f"int({value} IS DISTINCT FROM base.{name})" for name, value in current.items())
     return ends.selectExpr(

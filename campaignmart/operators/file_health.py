@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from campaignmart.functions.dates import fiscal_year
 from campaignmart.functions.numbers import gift_level
 from campaignmart.operators.donors import MAJOR_GIFT
-from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY
+from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY
 from campaignmart.operators.joins import salted_join, with_settings
 
 # Report fields and the columns that hold them. Every client with a donor report gets the standard ones.
@@ -82,7 +82,7 @@ def required_columns(config: DataFrame) -> DataFrame:
 
 
 def _with_donor_aggregates(gifts: DataFrame, *aggregates: str) -> DataFrame:
-    return salted_join(gifts, gifts.groupBy(*DONOR_KEY).agg(*map(F.expr, aggregates)), DONOR_KEY, GIFT_KEY)
+    return salted_join(gifts, gifts.groupBy(*BY_DONOR).agg(*map(F.expr, aggregates)), DONOR_KEY, GIFT_KEY)
 
 
 def _band(gifts: DataFrame, config: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from campaignmart.operators.joins import with_settings
 
 GIFT_KEY = "gift_bronze_sk"
 DONOR_KEY = ("client", "donor_id")
+# The same key for steps that sort. Spark compares a prefix of the first column first, so the telling one leads.
+BY_DONOR = ("donor_id", "client")
 
 # Who gave what, when and for which mailing: what a gift table holds at the least, besides key and client.
-CORE_COLUMNS = ("donor_id", "gift_date", "gift_amount", "source_code", "campaign_code", "data_processed_at", "update_ts")
+CORE_COLUMNS = ("donor_id", "gift_date", "gift_amount", "source_code", "campaign_code", "update_ts")
 
 
 def newest_gifts(raw: DataFrame, *columns: str) -> DataFrame:
@@ -104,7 +106,7 @@ def fold_gift_ids(gifts: DataFrame) -> DataFrame:
     ).alias("id_origin")
     return (
         gifts.select("client", GIFT_KEY, "gift_amount", "campaign_name", settled_id().alias("gift_id"), origin)
-        .groupBy("client", "gift_id")
+        .groupBy("gift_id", "client")
         .agg(
             F.expr(f"max_by(struct({GIFT_KEY}, gift_amount, id_origin), {GIFT_KEY}) AS kept"),
             F.expr("count(*) AS records"),

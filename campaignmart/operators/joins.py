@@ -36,22 +36,25 @@ def with_client_totals(rows: DataFrame, source: DataFrame, **totals: Column) ->
     return rows.join(F.broadcast(per_client), "client", "left")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", condition: str = "true"
+) -> DataFrame:
     """Join to a lookup with at most one row per key. Null keys are equal; filter them out if they shouldn't be.
 
     Spark broadcasts the lookup if it turns out small. Otherwise it splits oversized partitions, but only in a
-    join that shares its partitioning with no aggregation before or after it. Joining on one packed key makes
-    sure of that.
+    join that shares its partitioning with no aggregation before or after it. Leading with a hash of the keys
+    makes sure of that, and lets the join sort numbers instead of text.
     """
-    values = [name for name in lookup.columns if name not in keys]
-    packed = F.struct(*keys)
-    lookup = lookup.select(packed.alias("_lookup_key"), *values)
-    return rows.join(lookup, packed == F.col("_lookup_key"), how).drop("_lookup_key")
+    if mismatched := [name for name in keys if rows.schema[name].dataType != lookup.schema[name].dataType]:
+        raise TypeError(f"Join keys must have the same type on both sides to hash alike: {mismatched}.")
+    twins = {name: f"_lookup_{name}" for name in ("_key_hash", *keys)}
+    equal = F.expr(" AND ".join([*(f"{name} <=> {twin}" for name, twin in twins.items()), condition]))
+    key_hash = F.xxhash64(*keys)
+    lookup = lookup.withColumn("_key_hash", key_hash).withColumnsRenamed(twins)
+    return rows.withColumn("_key_hash", key_hash).join(lookup, equal, how).drop("_key_hash", *twins.values())
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, how: str = "left"
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
     """`lookup_join` for tables of single gifts, which deals the rows of the largest keys over many tasks.
 
     Rows of such a key get a salt from their `row_key`, and only its lookup row is copied once per salt.

@@ -36,7 +36,7 @@ def as_watermarks(marks: DataFrame, *stages: str) -> DataFrame:
 def advance(marks: DataFrame, consumed: DataFrame) -> DataFrame:
     """The greater of each client's old marks and the stamps that it consumed, so marks never move back."""
     both = marks.unionByName(consumed, allowMissingColumns=True)
-    return both.groupBy("client").agg(F.expr("max(watermark_ts) AS watermark_ts"), F.expr("max(delete_ts) AS delete_ts"))
+    return both.groupBy("client").agg(*(F.max(mark).alias(mark) for mark in ("watermark_ts", "delete_ts")))
 
 
 def unread_rows(rows: DataFrame, marks: DataFrame, stamp: str = "update_ts", unstamped: bool = True) -> DataFrame:

@@ -80,7 +80,8 @@ def gift_campaign_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set gifts and the mail plan side by side, settling campaign, name and list, and keeping unanswered codes."""
     raw = RawTables(spark, data_dir)
     settled = ["source_code", "campaign_code", "list_code", "campaign_name"]
-    rows = side_by_side(newest_gifts(raw.gifts(), *settled, "gift_amount"), raw.mail_plan(), ["package_name", "quantity"])
+    gifts = newest_gifts(raw.gifts(), *settled, "gift_amount")
+    rows = side_by_side(gifts, raw.mail_plan(), ["package_name", "quantity"])
     return rows.select(GIFT_KEY, PLAN_KEY, "client", *settled, "package_name", "raw_quantity", "gift_amount")
 
 

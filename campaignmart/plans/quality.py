@@ -5,8 +5,17 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.numbers import money_total
 from campaignmart.operators import checks
-from campaignmart.operators.audit import account_for_rows, profile_text
-from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY, clean_text, cleaned_gifts, dated_gifts, is_usable, newest_gifts
+from campaignmart.operators.audit import account_for_rows, conflicting_donor_types, conflicting_drops, profile_text
+from campaignmart.operators.gifts import (
+    DONOR_KEY,
+    GIFT_KEY,
+    clean_text,
+    cleaned_gifts,
+    dated_gifts,
+    is_usable,
+    newest_gifts,
+    usable_gifts,
+)
 from campaignmart.operators.mail_plan import CODE_KEY, mailed_rows
 from campaignmart.operators.source_codes import LISTED, giving_periods, placeholder_codes
 from campaignmart.operators.watermarks import latest_deletes
@@ -67,3 +76,13 @@ def gift_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounted.groupBy("client", "outcome").agg(
         F.sum("copies").alias("row_count"), money_total(F.expr("gift_amount * copies")).alias("amount")
     )
+
+
+def donor_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the donors whose gifts disagree on the donor type, which is what blocks a client's publication."""
+    return conflicting_donor_types(usable_gifts(RawTables(spark, data_dir).gifts(), "donor_type"))
+
+
+def mail_plan_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the source codes whose drops disagree, with the value that their gifts get."""
+    return conflicting_drops(RawTables(spark, data_dir).mail_plan())

@@ -15,7 +15,7 @@ from campaignmart.operators.donors import MAJOR_GIFT
 from campaignmart.operators.watermarks import advance, as_watermarks, stage_marks
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.table import Table
-from campaignmart.sources.warehouse import INGESTED, MODIFIED, Warehouse
+from campaignmart.sources.warehouse import INGESTED, MODIFIED, Declarations, Warehouse
 
 # The run time of the self-contained jobs. It is fixed so that they return the same rows whenever they run.
 FIXED_RUN_TIME = datetime(2025, 4, 1)
@@ -63,9 +63,9 @@ class Run:
     stamp: datetime = field(default_factory=now)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> Run:
+    def scratch(cls, spark: SparkSession, data_dir: str, declarations: Declarations | None = None) -> Run:
         """A repeatable run from the raw tables in `data_dir` into an empty scratch warehouse."""
-        return cls(RawTables(spark, data_dir), Warehouse.scratch(spark), FIXED_RUN_TIME)
+        return cls(RawTables(spark, data_dir), Warehouse.scratch(spark, declarations), FIXED_RUN_TIME)
 
     @property
     def spark(self) -> SparkSession:
@@ -75,10 +75,14 @@ class Run:
         """The same run, for these clients."""
         return replace(self, clients=tuple(clients))
 
+    def without(self, clients: Sequence[str]) -> Run:
+        """The same run, for its other clients."""
+        return self.only([client for client in self.clients if client not in clients])
+
     def again(self) -> Run:
         """A later run that knows of this one only what is stored."""
-        warehouse = Warehouse(self.spark, str(self.warehouse.root))
-        return replace(self, warehouse=warehouse, hooks=self.hooks.copy(), stamp=now())
+        warehouse = Warehouse(self.spark, str(self.warehouse.root), self.warehouse.declarations)
+        return replace(self, warehouse=warehouse, hooks=self.hooks.for_clients(self.clients), stamp=now())
 
     def own(self, rows: DataFrame) -> DataFrame:
         """The rows of this run's clients."""
@@ -131,9 +135,9 @@ class Run:
         marks = consumed.groupBy("client").agg(F.expr("max(watermark_ts) AS watermark_ts"))
         self.warehouse.watermarks.merge(as_watermarks(marks, *stages))
 
-    def advance_marks(self, consumed: DataFrame, stage: str) -> None:
-        """Move a stage's marks up to the consumed `watermark_ts` and `delete_ts`."""
-        self.warehouse.watermarks.merge(as_watermarks(advance(self.marks(stage), consumed), stage))
+    def advance_marks(self, consumed: DataFrame, stage: str, *following: str) -> None:
+        """Move a stage's marks up to the consumed `watermark_ts` and `delete_ts`; `following` stages get the same."""
+        self.warehouse.watermarks.merge(as_watermarks(advance(self.marks(stage), consumed), stage, *following))
 
     def record_latest_gift(self, table_name: str, gifts: DataFrame) -> None:
         """Tell reports up to which day a table's gifts go. A client without gifts keeps its earlier date."""

@@ -2,7 +2,8 @@ WITH trimmed AS (SELECT trim(COLUMNS(* EXCLUDE (data_processed_at)), ' '), data_
 cells AS (
     SELECT * EXCLUDE (budg_fy, budg_fy_month, budg_quantity, budg_gifts, budg_ye_gifts, budg_revenue, budg_cost,
                       budg_ye_revenue),
-           try_cast(regexp_extract(COLUMNS(['budg_fy', 'budg_fy_month', 'budg_quantity', 'budg_gifts', 'budg_ye_gifts']),
+           try_cast(regexp_extract(COLUMNS(['budg_fy', 'budg_fy_month', 'budg_quantity', 'budg_gifts',
+                                            'budg_ye_gifts']),
                                    '^([+-]?\d{1,15})(\.\d+)?$', 1) AS BIGINT),
            try_cast(regexp_extract(COLUMNS(['budg_revenue', 'budg_cost', 'budg_ye_revenue']),
                                    '^[+-]?\d{1,15}(\.\d+)?$') AS DOUBLE)

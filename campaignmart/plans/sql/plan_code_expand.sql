@@ -20,5 +20,6 @@ expanded AS (
 )
 SELECT client, origin, upper(regexp_replace(code, '\.0+$', '')) AS source_code,
        if(campaign_code LIKE '%A', code[:11] || '___' || code[12:], code || '___') AS masked_code, campaign_code,
-       if(source_code[8:11] = 'LAND', 'LAND', package_code) AS package_code, rfm_code, campaign_name, mail_date, quantity
+       if(source_code[8:11] = 'LAND', 'LAND', package_code) AS package_code,
+       rfm_code, campaign_name, mail_date, quantity
 FROM expanded

@@ -7,5 +7,6 @@ SELECT client, 'unsourced fallbacks', 'UNSOURCED-FY' || coalesce(fy::TEXT, 'XXXX
        concat(upper(client), '_unsourced_FY', fy)
 FROM placeholder_years
 UNION
-SELECT client, 'inferred from trx', nullif(nullif(source_code, ''), 'NONE') AS code, concat(upper(client), '_trx_', code)
+SELECT client, 'inferred from trx', nullif(nullif(source_code, ''), 'NONE') AS code,
+       concat(upper(client), '_trx_', code)
 FROM dated ANTI JOIN listed USING (client, source_code)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from campaignmart.functions.numbers import MONEY_TOTAL, money_total, ratio, sheet_number
 from campaignmart.functions.text import drop_zero_fraction, match_key
 from campaignmart.operators.campaigns import answered_drops
-from campaignmart.operators.gifts import DONOR_KEY, first_gift, positive_gifts, usable_gifts
+from campaignmart.operators.gifts import BY_DONOR, first_gift, positive_gifts, usable_gifts
 from campaignmart.operators.joins import lookup_join
 from campaignmart.operators.mail_plan import CAMPAIGN_KEY, campaign_starts
 from campaignmart.sources.raw import RawTables
@@ -15,9 +15,8 @@ PACKAGE_KEY = (*CAMPAIGN_KEY, "package_code")
 EARLY_WEEKS = 4
 
 
-def summarize_campaigns(gifts: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per planned campaign: pieces and cost from the plan, returns from the gifts that carry its source codes."""
-    mailed = (
+def _mailing_costs(plan: DataFrame) -> DataFrame:
+    return (
         plan.where("campaign_code IS NOT NULL")
         .groupBy(*CAMPAIGN_KEY)
         .agg(
@@ -25,14 +24,22 @@ def summarize_campaigns(gifts: DataFrame, plan: DataFrame) -> DataFrame:
             F.expr("sum(zeroifnull(quantity) * (zeroifnull(package_cpp) + zeroifnull(list_cpp))) AS cost"),
         )
     )
+
+
+def summarize_campaigns(gifts: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per planned campaign: pieces and cost from the plan, returns from the gifts that carry its source codes."""
     returns = (
         answered_drops(gifts, plan, "campaign_code")
         .groupBy(*CAMPAIGN_KEY)
-        .agg(F.expr("count(*) AS gifts"), F.expr("count(DISTINCT donor_id) AS donors"), F.expr("sum(gift_amount) AS sum"))
+        .agg(
+            F.expr("count(*) AS gifts"),
+            F.expr("count(DISTINCT donor_id) AS donors"),
+            F.expr("sum(gift_amount) AS received"),
+        )
     )
-    revenue = F.zeroifnull("sum").cast(MONEY_TOTAL)
+    revenue = F.zeroifnull("received").cast(MONEY_TOTAL)
     return (
-        lookup_join(mailed, returns, CAMPAIGN_KEY)
+        lookup_join(_mailing_costs(plan), returns, CAMPAIGN_KEY)
         .fillna(0, ["gifts", "donors"])
         .select(
             *CAMPAIGN_KEY,
@@ -97,12 +104,12 @@ def package_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_lists(gifts: DataFrame) -> DataFrame:
     """Per address list and joining year: the donors it brought, and what they gave within one and two years."""
-    days = gifts.groupBy(*DONOR_KEY, F.expr("date(gift_date) AS day")).agg(
+    days = gifts.groupBy(*BY_DONOR, F.expr("date(gift_date) AS day")).agg(
         first_gift("list_code").alias("first"), F.expr("count(*) AS gifts"), F.expr("sum(gift_amount) AS amount")
     )
     donors = (
-        days.withColumn("age", F.datediff("day", F.min("day").over(Window.partitionBy(*DONOR_KEY))))
-        .groupBy(*DONOR_KEY)
+        days.withColumn("age", F.datediff("day", F.min("day").over(Window.partitionBy(*BY_DONOR))))
+        .groupBy(*BY_DONOR)
         .agg(
             F.expr("min_by(first, age) AS first"),
             F.expr("sum(gifts) FILTER (WHERE age <= 365) AS gifts_365"),
@@ -121,7 +128,7 @@ def value_lists(gifts: DataFrame) -> DataFrame:
 
 
 def acquisition_list_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge rented address lists by what the donors they brought gave in their first two years."""
+    """Rate rented address lists by what the donors they brought gave in their first two years."""
     return value_lists(positive_gifts(RawTables(spark, data_dir).gifts(), "list_code"))
 
 
@@ -208,3 +215,23 @@ def campaign_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     gifts = positive_gifts(raw.gifts(), "campaign_code")
     return project_campaigns(gifts, raw.mail_plan(), raw.read_optional("response_curve_bronze"))
+
+
+def payback(gifts: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per mailed campaign with a cost: the days from its start until its revenue first covered that cost."""
+    costs = lookup_join(campaign_starts(plan), _mailing_costs(plan).where("cost > 0"), CAMPAIGN_KEY, "inner")
+    so_far = F.sum("revenue").over(Window.partitionBy(*CAMPAIGN_KEY).orderBy("delay"))
+    returns = (
+        lookup_join(daily_returns(gifts, plan), costs.select(*CAMPAIGN_KEY, "cost"), CAMPAIGN_KEY, "inner")
+        .withColumn("covered", so_far >= F.col("cost"))
+        .groupBy(*CAMPAIGN_KEY)
+        .agg(F.expr("sum(revenue) AS revenue"), F.expr("min(delay) FILTER (WHERE covered) AS payback_days"))
+    )
+    revenue = F.zeroifnull("revenue").cast(MONEY_TOTAL)
+    return lookup_join(costs, returns, CAMPAIGN_KEY).withColumn("revenue", revenue).drop("quantity")
+
+
+def campaign_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days each campaign took to earn back its cost, and which never did."""
+    raw = RawTables(spark, data_dir)
+    return payback(usable_gifts(raw.gifts(), "campaign_code"), raw.mail_plan())

@@ -91,7 +91,7 @@ def suggest_codes(gifts: DataFrame, plan: DataFrame) -> DataFrame:
         .withColumn("gap", F.expr("explode(sequence(1, length(source_code)))"))
         .withColumn("rest", F.expr("overlay(source_code PLACING '' FROM gap FOR 1)"))
     )
-    pattern = ["client", "gap", "rest"]
+    pattern = ["rest", "gap", "client"]
     offers = (
         gapped.where("planned")
         .groupBy(*pattern)

@@ -120,3 +120,27 @@ def restatements(raw_gifts: DataFrame, closing_days: int = CLOSING_DAYS) -> Data
 def late_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late gifts and corrections changed each month's revenue after the month was closed."""
     return restatements(RawTables(spark, data_dir).gifts())
+
+
+def delivery_lags(raw_gifts: DataFrame) -> DataFrame:
+    """Per client and gift year: the days from a gift to its first stamped delivery, and how many were sent anew."""
+    first = "min_by(struct(client, gift_date), update_ts) AS first"
+    records = (
+        raw_gifts.where("update_ts IS NOT NULL")
+        .groupBy(GIFT_KEY)
+        .agg(F.expr(first), F.expr("min(update_ts) AS arrived"), F.expr("max(update_ts) AS settled"))
+        .where(is_real_date("first.gift_date"))
+        .withColumn("lag", F.datediff("arrived", "first.gift_date"))
+    )
+    return records.groupBy("first.client", F.year("first.gift_date").alias("gift_cy")).agg(
+        F.expr("count(*) AS records"),
+        F.expr("median(lag) AS median_days"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag) AS p95_days"),
+        F.expr("max(lag) AS max_days"),
+        F.expr("count_if(settled > arrived) AS revised"),
+    )
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each client's gifts arrive, to decide when a month can be closed."""
+    return delivery_lags(RawTables(spark, data_dir).gifts())

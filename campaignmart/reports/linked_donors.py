@@ -18,7 +18,7 @@ _GROUP_KEY = ("client", "group_id")
 
 def moved_gift_links(raw_gifts: DataFrame) -> DataFrame:
     """Link every id that a record has carried to the smallest of them: as good as all pairs, and far fewer."""
-    record = ["client", GIFT_KEY]
+    record = [GIFT_KEY, "client"]
     carried = clean_text(raw_gifts.select(GIFT_KEY, *DONOR_KEY)).where("donor_id IS NOT NULL")
     moved = (
         carried.groupBy(*record)

@@ -49,11 +49,11 @@ def rfm_scores(gifts: DataFrame) -> DataFrame:
     )
     ranked = total_before(values, ["client", "measure"], ["value"], "count", "worse")
     bars = {
-        f"{name}_{step}": F.expr(f"min(value) FILTER (WHERE measure = '{name}' AND {SCORES} * worse >= {step} * donors)")
+        f"{name}_{step}": F.expr(f"min(value) FILTER (WHERE measure = '{name}' AND {SCORES} * worse >= {step} * n)")
         for name in measures
         for step in range(1, SCORES)
     }
-    rows = with_client_totals(donors, with_client_totals(ranked, donors, donors=F.count("*")), **bars)
+    rows = with_client_totals(donors, with_client_totals(ranked, donors, n=F.count("*")), **bars)
     scores = (
         " + ".join(["1", *(f"if({value} >= {name}_{step}, 1, 0)" for step in range(1, SCORES))]) + f" AS {name}"
         for name, value in measures.items()

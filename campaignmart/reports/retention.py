@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import month_number, month_start
 from campaignmart.functions.numbers import MONEY_TOTAL, gift_level, money_total, ratio
-from campaignmart.operators.gifts import DONOR_KEY, giving_order, positive_gifts, with_fiscal_year
+from campaignmart.operators.gifts import BY_DONOR, giving_order, positive_gifts, with_fiscal_year
 from campaignmart.operators.joins import with_client_totals, with_settings
 from campaignmart.sources.raw import RawTables
 
@@ -18,23 +18,24 @@ def donor_years(gifts: DataFrame, config: DataFrame) -> DataFrame:
     """Per donor and fiscal year with gifts: `gifts`, `total` and `largest`, and the last two a year earlier."""
     years = (
         with_fiscal_year(gifts, config)
-        .groupBy(*DONOR_KEY, "fy")
+        .groupBy(*BY_DONOR, "fy")
         .agg(F.expr("count(*) AS gifts"), F.expr("sum(gift_amount) AS total"), F.expr("max(gift_amount) AS largest"))
     )
-    history = Window.partitionBy(*DONOR_KEY).orderBy("fy")
+    history = Window.partitionBy(*BY_DONOR).orderBy("fy")
     renewed = F.lag("fy").over(history) == F.col("fy") - 1
-    return years.withColumns({f"prior_{name}": F.when(renewed, F.lag(name).over(history)) for name in ("total", "largest")})
+    prior = {f"prior_{name}": F.when(renewed, F.lag(name).over(history)) for name in ("total", "largest")}
+    return years.withColumns(prior)
 
 
 def _donor_months(gifts: DataFrame) -> DataFrame:
-    return gifts.groupBy(*DONOR_KEY, month_number("gift_date").alias("month")).agg(
+    return gifts.groupBy(*BY_DONOR, month_number("gift_date").alias("month")).agg(
         F.expr("count(*) AS gifts"), F.expr("sum(gift_amount) AS total")
     )
 
 
 def lifecycle(gifts: DataFrame, config: DataFrame) -> DataFrame:
     """Per fiscal year: the new, retained, reactivated and lapsed donors, with this and last year's giving."""
-    history = Window.partitionBy(*DONOR_KEY).orderBy("fy")
+    history = Window.partitionBy(*BY_DONOR).orderBy("fy")
     status = "CASE WHEN earlier_fy IS NULL THEN 'new' WHEN earlier_fy = fy - 1 THEN 'retained' ELSE 'reactivated' END"
     this_and_next_year = f"""inline(array(
         struct(fy, {status} AS status, gifts, total, prior_total),
@@ -68,7 +69,7 @@ def cohorts(gifts: DataFrame, config: DataFrame) -> DataFrame:
     """Per joining year and every year since: how many of its donors gave, and what each has been worth so far."""
     active = (
         donor_years(gifts, config)
-        .withColumn("join_fy", F.min("fy").over(Window.partitionBy(*DONOR_KEY)))
+        .withColumn("join_fy", F.min("fy").over(Window.partitionBy(*BY_DONOR)))
         .groupBy("client", "join_fy", F.expr("fy - join_fy AS age"))
         .agg(F.expr("count(*) AS donors"), F.expr("sum(total) AS total"))
         .withColumn("latest_fy", F.expr("max(join_fy + age) OVER (PARTITION BY client)"))
@@ -100,11 +101,11 @@ def second_gifts(gifts: DataFrame) -> DataFrame:
     Spark applies the limit of two gifts per donor before the shuffle, and the exact median counts each
     distinct number of days once, so neither grows with a large donor or group.
     """
-    place = F.row_number().over(Window.partitionBy(*DONOR_KEY).orderBy(*giving_order()))
+    place = F.row_number().over(Window.partitionBy(*BY_DONOR).orderBy(*giving_order()))
     donors = (
         gifts.withColumn("place", place)
         .where("place <= 2")
-        .groupBy(*DONOR_KEY)
+        .groupBy(*BY_DONOR)
         .agg(
             F.expr("year(min(gift_date)) AS join_cy"),
             F.expr("min_by(gift_channel, place) AS join_channel"),
@@ -147,8 +148,8 @@ def streaks(gifts: DataFrame) -> DataFrame:
     """Each donor's runs of consecutive months with a gift; `active` if one reaches the client's last two months."""
     months = _donor_months(gifts)
     runs = (
-        months.withColumn("run", F.col("month") - F.row_number().over(Window.partitionBy(*DONOR_KEY).orderBy("month")))
-        .groupBy(*DONOR_KEY, "run")
+        months.withColumn("run", F.col("month") - F.row_number().over(Window.partitionBy(*BY_DONOR).orderBy("month")))
+        .groupBy(*BY_DONOR, "run")
         .agg(
             month_start(F.min("month")).alias("start_month"),
             month_start(F.max("month")).alias("end_month"),
@@ -172,7 +173,7 @@ def active_file(gifts: DataFrame) -> DataFrame:
     A month with gifts keeps its donor counted until it expires or the donor's next such month takes over.
     Each of these spans is a step up and a step down, and the counts are the running sums of the steps.
     """
-    history = Window.partitionBy(*DONOR_KEY).orderBy("month")
+    history = Window.partitionBy(*BY_DONOR).orderBy("month")
     spans = (
         _donor_months(gifts)
         .withColumns({"earlier": F.lag("month").over(history), "later": F.lead("month").over(history)})

@@ -60,7 +60,8 @@ def year_to_date(gifts: DataFrame, config: DataFrame) -> DataFrame:
         )
     )
     year_before = Window.partitionBy("client", "fiscal_month").orderBy("fy").rangeBetween(-1, -1)
-    return totals.withColumns({f"prior_{name}": F.max(name).over(year_before) for name in ("ytd_revenue", "ytd_donors")})
+    prior = {f"prior_{name}": F.max(name).over(year_before) for name in ("ytd_revenue", "ytd_donors")}
+    return totals.withColumns(prior)
 
 
 def fiscal_ytd_compare(spark: SparkSession, data_dir: str) -> DataFrame:

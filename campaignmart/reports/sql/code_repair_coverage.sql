@@ -7,7 +7,8 @@ judged AS (
     SELECT client, gift_amount, CASE
         WHEN coalesce(source_code, 'NONE') = 'NONE' THEN 'uncoded'
         WHEN source_code IN (SELECT p.source_code FROM sourcecode_bronze p WHERE p.client = g.client) THEN 'exact'
-        WHEN repaired IN (SELECT upper(p.source_code) FROM sourcecode_bronze p WHERE p.client = g.client) THEN 'repaired'
+        WHEN repaired IN (SELECT upper(p.source_code)
+                          FROM sourcecode_bronze p WHERE p.client = g.client) THEN 'repaired'
         WHEN repaired IN (SELECT p.campaign_code || unnest([p.package_code, 'LAND']) || 'XXX'
                           FROM sourcecode_bronze p WHERE p.client = g.client) THEN 'catch_all'
         ELSE 'unlisted' END AS coverage

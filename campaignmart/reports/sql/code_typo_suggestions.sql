@@ -1,5 +1,7 @@
 WITH carried AS (SELECT client, source_code, count(*) AS gifts FROM newest WHERE source_code IS NOT NULL GROUP BY ALL),
-unplanned AS (SELECT *, split(source_code, '') AS letters FROM carried ANTI JOIN first_drops USING (client, source_code)),
+unplanned AS (
+    SELECT *, split(source_code, '') AS letters FROM carried ANTI JOIN first_drops USING (client, source_code)
+),
 planned AS (
     SELECT client, source_code, coalesce(gifts, 0) AS gifts, split(source_code, '') AS letters
     FROM first_drops LEFT JOIN carried USING (client, source_code)

@@ -1,5 +1,6 @@
 WITH kept AS (
-    SELECT *, [donor_id, gift_date::TEXT, gift_amount::TEXT, source_code] AS tracked FROM (SELECT DISTINCT * FROM gift_bronze)
+    SELECT *, [donor_id, gift_date::TEXT, gift_amount::TEXT, source_code] AS tracked
+    FROM (SELECT DISTINCT * FROM gift_bronze)
     QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY gift_bronze_sk ORDER BY update_ts NULLS FIRST)
 )
 SELECT gift_bronze_sk, (row_number() OVER record)::INT AS version_no, donor_id, gift_date, gift_amount, source_code,

@@ -1,7 +1,8 @@
 WITH years AS (
     SELECT *, list_max([bound FOR bound IN level_bounds IF bound <= largest]) AS reached
-    FROM (SELECT client, donor_id, fy, max(gift_amount) AS largest, sum(gift_amount) AS total FROM positive GROUP BY ALL)
-    LEFT JOIN client_config USING (client)
+    FROM (
+        SELECT client, donor_id, fy, max(gift_amount) AS largest, sum(gift_amount) AS total FROM positive GROUP BY ALL
+    ) LEFT JOIN client_config USING (client)
 )
 SELECT y.client, y.fy, p.reached AS prior_level, y.reached AS gift_level, count(*) AS donors,
        count(*) FILTER (y.largest > p.largest) AS upgraded, count(*) FILTER (y.largest < p.largest) AS downgraded,

@@ -4,7 +4,8 @@ WITH versions AS (
     FROM gift_bronze
 ),
 judged AS (
-    SELECT *, NOT EXISTS (FROM versions n WHERE n.gift_bronze_sk = v.gift_bronze_sk AND n.stamp > v.stamp) AS is_current,
+    SELECT *,
+           NOT EXISTS (FROM versions n WHERE n.gift_bronze_sk = v.gift_bronze_sk AND n.stamp > v.stamp) AS is_current,
            stamp < closing AND NOT EXISTS (
                FROM versions n WHERE n.gift_bronze_sk = v.gift_bronze_sk AND n.stamp > v.stamp AND n.stamp < v.closing
            ) AS at_close

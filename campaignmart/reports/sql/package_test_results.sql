@@ -7,12 +7,14 @@ packages AS (
     SELECT client, campaign_code, package_code, quantity, count(DISTINCT donor_id) AS responders,
            responders / quantity AS response_rate
     FROM mailed LEFT JOIN (
-        SELECT client, p.campaign_code, package_code, donor_id FROM positive JOIN first_drops p USING (client, source_code)
+        SELECT client, p.campaign_code, package_code, donor_id
+        FROM positive JOIN first_drops p USING (client, source_code)
     ) USING (client, campaign_code, package_code)
     GROUP BY client, campaign_code, package_code, quantity
 ),
 controls AS (
-    FROM packages QUALIFY row_number() OVER (PARTITION BY client, campaign_code ORDER BY quantity DESC, package_code) = 1
+    FROM packages
+    QUALIFY row_number() OVER (PARTITION BY client, campaign_code ORDER BY quantity DESC, package_code) = 1
 )
 SELECT * EXCLUDE (pooled) FROM (
     SELECT p.*, c.package_code AS control_package, (p.responders + c.responders) / (p.quantity + c.quantity) AS pooled,

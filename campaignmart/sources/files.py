@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -35,11 +36,12 @@ class SharedPath:
         """Bytes in the file, or in all files under the folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, none if it is absent."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that fit a glob pattern, none if it is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle))
+        names = [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
+        return sorted(fnmatch.filter(names, pattern))
 
     def make_folder(self) -> None:
         """Create the folder unless it is there."""

@@ -54,9 +54,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def foreign_folders(spark: SparkSession) -> list[str]:
-    """Scratch folders of other processes: ones that are still running, or that were killed.
+    """Temporary folders of other processes: ones that are still running, or that were killed.
 
     They are only listed, because nothing here can tell the two apart.
     """
     root = shared_folder(spark)
-    return [str(root / name) for name in root.names() if name.startswith(_PREFIX) and not name.startswith(_PROCESS)]
+    return [str(root / name) for name in root.names(f"{_PREFIX}-*-temporary-*") if not name.startswith(_PROCESS)]

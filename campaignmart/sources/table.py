@@ -12,7 +12,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,13 @@ from pyspark.sql.types import StructType
 
 from campaignmart.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
 from campaignmart.operators.columns import compare_schemas, conform, empty_frame
+from campaignmart.operators.joins import lookup_join
 from campaignmart.sources.files import SharedPath
 
 REMOVED = "is_removed"
-MAX_LAYERS = 8
+MAX_LAYERS = 12
+# Merged layers are folded into the rest of the table once they have this share of its size.
+MAX_MERGED_SHARE = 0.25
 
 Narrowing = Callable[[DataFrame], DataFrame]
 Scope = Mapping[str, Sequence[str]]
@@ -56,15 +59,19 @@ class Table:
         self.key = list(key)
         self._declaration = schema
         self._spark = path.spark
+        self._last_seen = _Commit()
         self._writing = threading.RLock()
 
     def exists(self) -> bool:
         return self._latest().number > 0
 
+    def declares(self, column: str) -> bool:
+        return bool(self._declaration) and column in self._declared_schema.names
+
     def schema_changed(self) -> bool:
         """Whether the table was written under another schema than the one declared now."""
         stored = self._latest().schema
-        return bool(stored and self._declaration and compare_schemas(stored, self._declared_schema()))
+        return bool(stored and self._declaration and compare_schemas(stored, self._declared_schema))
 
     def read(self, narrow: Narrowing | None = None) -> DataFrame:
         """The table's rows; none if it is declared but not written yet.
@@ -93,7 +100,7 @@ class Table:
             raise SchemaMismatchError(f"Rows merged into {self.path} must carry its key {self.key}.")
         if self.schema_changed():
             raise SchemaMismatchError(f"The declared schema of {self.path} has changed; load it in full.")
-        if self._declaration and (retyped := compare_schemas(self._declared_schema(), rows.schema).retyped):
+        if self._declaration and (retyped := compare_schemas(self._declared_schema, rows.schema).retyped):
             raise SchemaMismatchError(f"Rows merged into {self.path} have other types than declared: {retyped}.")
         self._write(rows, keep=list, supersedes_keys=True)
 
@@ -124,53 +131,72 @@ class Table:
         used = {layer.folder for layer in self._latest().layers}
         return [str(self.path / "layers" / name) for name in (self.path / "layers").names() if name not in used]
 
+    @cached_property
     def _declared_schema(self) -> StructType:
         if self._declaration is None:
             raise MissingTableError(f"The table {self.path} has not been written.")
         return StructType.fromDDL(f"{self._declaration}, {REMOVED} boolean" if self.key else self._declaration)
 
+    def _commit_file(self, number: int) -> SharedPath:
+        return self.path / "commits" / f"{number:010d}.json"
+
     def _latest(self) -> _Commit:
-        names = [name for name in (self.path / "commits").names() if name.endswith(".json")]
-        if not names:
-            return _Commit()
-        saved = json.loads((self.path / "commits" / names[-1]).read_text())
-        layers = [_Layer(**layer) for layer in saved["layers"]]
-        return _Commit(saved["number"], StructType.fromJson(saved["schema"]), layers)
+        """The newest commit. The folder is listed only if someone else has written since this object last looked."""
+        known = self._last_seen
+        if known.number and not self._commit_file(known.number + 1).exists():
+            return known
+        if names := (self.path / "commits").names("*.json"):
+            saved = json.loads((self.path / "commits" / names[-1]).read_text())
+            layers = [_Layer(**layer) for layer in saved["layers"]]
+            self._last_seen = known = _Commit(saved["number"], StructType.fromJson(saved["schema"]), layers)
+        return known
 
     def _rows(self, commit: _Commit, narrow: Narrowing | None = None) -> DataFrame:
         parts, later_keys = [], []
         if not commit.layers:
-            parts.append(empty_frame(self._spark, commit.schema or self._declared_schema()))
+            parts.append(empty_frame(self._spark, commit.schema or self._declared_schema))
         for place, layer in enumerate(commit.layers):
             part = self._spark.read.schema(commit.schema).parquet(str(self.path / "layers" / layer.folder))
             if place and layer.supersedes_keys:
-                later_keys.append(part.select(F.struct(*self.key).alias("_key"), F.lit(place).alias("_later")))
+                later_keys.append(part.selectExpr(*self.key, f"{place} AS _later"))
             for scope in layer.deleted:
                 part = part.where(~_within(scope))
             parts.append(part.withColumn("_layer", F.lit(place)))
-        rows = reduce(DataFrame.unionByName, parts)
+        rows = reduce(DataFrame.union, parts)
         if narrow:
             rows = narrow(rows)
         if later_keys:
-            superseded = (F.struct(*self.key) == F.col("_key")) & F.expr("_layer < _later")
-            rows = rows.join(reduce(DataFrame.unionByName, later_keys), superseded, "left_anti")
+            rows = lookup_join(rows, reduce(DataFrame.union, later_keys), self.key, "left_anti", "_layer < _later")
         return rows.drop("_layer")
 
     def _write(self, rows: DataFrame, keep: Callable[[list], list], supersedes_keys: bool = False) -> None:
         """Write the rows as a new layer on top of the stored layers that `keep` leaves."""
         if self.key:
-            flag = F.coalesce(REMOVED, F.lit(False)) if REMOVED in rows.columns else F.lit(False)
-            rows = rows.withColumn(REMOVED, flag)
+            rows = rows.withColumn(REMOVED, F.expr(f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"))
         if self._declaration:
-            rows = conform(rows, self._declared_schema())
+            rows = conform(rows, self._declared_schema)
         with self._writing:
             latest = self._latest()
             layers = keep(latest.layers)
-            if layers and (len(layers) >= MAX_LAYERS or compare_schemas(latest.schema, rows.schema)):
-                kept = conform(self._rows(replace(latest, layers=layers)), rows.schema)
-                layers = [_Layer(self._write_layer(kept.hint("rebalance")))]
+            if layers and compare_schemas(latest.schema, rows.schema):
+                layers = [self._fold(replace(latest, layers=layers), rows.schema)]
+            elif len(layers) >= MAX_LAYERS:
+                start = self._first_to_fold(layers)
+                layers = [*layers[:start], self._fold(replace(latest, layers=layers[start:]), rows.schema)]
             self._commit(latest, rows.schema, [*layers, _Layer(self._write_layer(rows), supersedes_keys)])
 
+    def _first_to_fold(self, layers: list[_Layer]) -> int:
+        """While the latest merges are small they are folded only into each other, and the table is not rewritten."""
+        start = len(layers)
+        while start > 1 and layers[start - 1].supersedes_keys and not layers[start - 1].deleted:
+            start -= 1
+        sizes = [(self.path / "layers" / layer.folder).size() for layer in layers]
+        return start if len(layers) - start > 1 and sum(sizes[start:]) < MAX_MERGED_SHARE * sum(sizes) else 0
+
+    def _fold(self, part: _Commit, schema: StructType) -> _Layer:
+        rows = conform(self._rows(part), schema).hint("rebalance")
+        return _Layer(self._write_layer(rows), part.layers[0].supersedes_keys)
+
     def _write_layer(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.write.parquet(str(self.path / "layers" / folder))
@@ -181,8 +207,9 @@ class Table:
         content = {"number": number, "schema": schema.jsonValue(), "layers": [asdict(layer) for layer in layers]}
         draft = self.path / "commits" / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(content))
-        if not draft.move_to(self.path / "commits" / f"{number:010d}.json"):
+        if not draft.move_to(self._commit_file(number)):
             raise ConcurrentWriteError(f"Another job wrote to {self.path} first; this write was not applied.")
+        self._last_seen = _Commit(number, schema, layers)
 
 
 def _within(scope: Scope) -> Column:

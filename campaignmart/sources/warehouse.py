@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from campaignmart.sources.files import SharedPath
@@ -12,7 +14,7 @@ from campaignmart.sources.table import Table
 # When a row first reached the table and when a load last changed it. `update_ts` is always the source's stamp.
 INGESTED = "ingest_ts"
 MODIFIED = "modify_ts"
-_AUDIT = f"{INGESTED} timestamp_ntz, {MODIFIED} timestamp_ntz"
+AUDIT = f"{INGESTED} timestamp_ntz, {MODIFIED} timestamp_ntz"
 
 GIFT = f"""
     gift_bronze_sk bigint, client string, gift_id string, gift_id_bkup string, donor_id string,
@@ -24,23 +26,27 @@ GIFT = f"""
     list_cpp decimal(10,4), sc_key_curated string, match_method string, tracked_campaign boolean,
     donor_gift_number bigint, first_gift_date timestamp_ntz, donor_group string, gift_history string,
     gift_level int, join_level int, gift_amount_flag string,
-    data_processed_at timestamp_ntz, update_ts timestamp_ntz, {_AUDIT}"""
+    data_processed_at timestamp_ntz, update_ts timestamp_ntz, {AUDIT}"""
 
-TRANSACTIONS = f"{GIFT}, gift_note string"
+# Leaner gift tables, for jobs that run without the mail plan and the clients' settings.
+CORE_GIFT = f"""
+    gift_bronze_sk bigint, client string, donor_id string, gift_date timestamp_ntz, gift_amount decimal(18,2),
+    source_code string, campaign_code string, update_ts timestamp_ntz, {AUDIT}"""
+NUMBERED_GIFT = f"{CORE_GIFT}, donor_gift_number bigint"
 
 DONOR = f"""
-    client string, donor_id string, donor_type string, donor_level int, donor_segment string,
+    client string, donor_id string, donor_type string,
     first_gift_date timestamp_ntz, join_gift_amount decimal(18,2), join_source_code string,
     join_campaign_code string, join_gift_channel string, join_month bigint, join_cy bigint, join_fy bigint,
     last_gift_date date, last_gift_time timestamp_ntz, state_last_gift string, zip_code_last_gift string,
     gifts bigint, gift_total decimal(28,2), min_gift_amount decimal(18,2), max_gift_amount decimal(18,2),
     donor_average_gift double, min_major_gift_date date, max_major_gift_date date, major_gift_definition int,
-    lifespan double, core_donor string, data_processed_at timestamp_ntz, {_AUDIT}"""
+    lifespan double, core_donor string, data_processed_at timestamp_ntz, {AUDIT}"""
 
 SOURCE_CODE_MISSING = f"""
     client string, source string, source_code string, source_code_key bigint, campaign_code string,
     campaign_name string, campaign_group string, client_campaign string, mail_date timestamp_ntz, fy bigint,
-    data_processed_at timestamp_ntz, {_AUDIT}"""
+    data_processed_at timestamp_ntz, {AUDIT}"""
 
 SOURCE_CODE = f"""
     sc_key_curated string, {SOURCE_CODE_MISSING}, masked_code string, package_code string, package_name string,
@@ -63,19 +69,29 @@ RUN_LOG = "client string, run_ts timestamp_ntz, step string, succeeded boolean,
 MAX_GIFT_DATES = "client string, table_name string, max_gift_date timestamp_ntz"
 
 
+@dataclass(frozen=True)
+class Declarations:
+    """The schemas, as DDL, of the tables that hooks can add columns to. Undeclared columns are not stored."""
+
+    gift: str = GIFT
+    donor: str = DONOR
+    source_code: str = SOURCE_CODE
+
+
 class Warehouse:
     """Loaded, published and control tables under one folder. Reports should read the published ones."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, declarations: Declarations | None = None):
         self.root = SharedPath(spark, folder)
+        self.declarations = declared = declarations or Declarations()
         loaded, published, control = self.root / "loaded", self.root / "published", self.root / "control"
 
-        self.transactions = Table(loaded / "transactions", schema=TRANSACTIONS)
-        self.gift = Table(loaded / "gift", ["gift_bronze_sk"], GIFT)
-        self.donor = Table(loaded / "donor", ["client", "donor_id"], DONOR)
-        self.source_code = Table(loaded / "source_code", schema=SOURCE_CODE)
+        self.transactions = Table(loaded / "transactions", schema=f"{declared.gift}, gift_note string")
+        self.gift = Table(loaded / "gift", ["gift_bronze_sk"], declared.gift)
+        self.donor = Table(loaded / "donor", ["client", "donor_id"], declared.donor)
+        self.source_code = Table(loaded / "source_code", schema=declared.source_code)
         self.source_code_missing = Table(loaded / "source_code_missing", schema=SOURCE_CODE_MISSING)
-        self.budget = Table(loaded / "budget", schema=f"{BUDGET_LINES}, {_AUDIT}")
+        self.budget = Table(loaded / "budget", schema=f"{BUDGET_LINES}, {AUDIT}")
         self.response_curve = Table(loaded / "response_curve")
         self.rejected_gifts = Table(loaded / "rejected_gifts")
 
@@ -93,10 +109,10 @@ class Warehouse:
         self.run_log = Table(control / "run_log", schema=RUN_LOG)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, declarations: Declarations | None = None) -> Warehouse:
         """An empty warehouse in the shared checkpoint folder that lasts until the process ends."""
-        return cls(spark, str(new_folder(spark, "warehouse")))
+        return cls(spark, str(new_folder(spark, "warehouse")), declarations)
 
-    def table(self, name: str, *key: str) -> Table:
-        """A further loaded table that takes the columns written to it."""
-        return Table(self.root / "loaded" / name, key)
+    def table(self, name: str, *key: str, schema: str | None = None) -> Table:
+        """A further loaded table."""
+        return Table(self.root / "loaded" / name, key, schema)

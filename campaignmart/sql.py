@@ -11,9 +11,14 @@ def has_sql(job: Callable) -> bool:
 
 
 def sql_for(job: Callable) -> str:
-    """The statement in `sql/<job name>.sql` of the job's package, preceded by the steps that all of them share."""
+    """The statement in `sql/<job name>.sql` of the job's package, ready to run."""
+    return with_shared_steps(_sql_file(job).read_text(encoding="utf-8"))
+
+
+def with_shared_steps(statement: str) -> str:
+    """Let the statement use the steps that most jobs start with, such as `newest` and `usable`."""
     shared = (files("campaignmart.operators") / "sql" / "shared_steps.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{_sql_file(job).read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{statement})"
 
 
 def _sql_file(job: Callable) -> Traversable:

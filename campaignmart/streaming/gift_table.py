@@ -21,7 +21,7 @@ from campaignmart.operators.changes import (
     with_orphans,
 )
 from campaignmart.operators.donors import donor_totals
-from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY
+from campaignmart.operators.gifts import CORE_COLUMNS, DONOR_KEY, GIFT_KEY
 from campaignmart.operators.watermarks import gift_deletes
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.scratch import materialize, temporary_data
@@ -30,13 +30,32 @@ from campaignmart.sources.warehouse import Warehouse
 from campaignmart.streaming.files import replay
 from campaignmart.streaming.totals import BATCH, add_to_totals
 
-GIFT_COLUMNS = (GIFT_KEY, *DONOR_KEY, "gift_date", "gift_amount", "source_code", "campaign_code", "update_ts")
-WEEK_KEY = ("client", "campaign_code", "week_start")
+GIFT_COLUMNS = (GIFT_KEY, "client", *CORE_COLUMNS)
 
 # Takes a batch's changes and its number, while the gift table still holds the rows from before the batch.
 Follower = Callable[[DataFrame, int], None]
 
 
+def streamed_gifts(warehouse: Warehouse) -> Table:
+    schema = """
+        gift_bronze_sk bigint, client string, donor_id string, gift_date timestamp_ntz, gift_amount decimal(18,2),
+        source_code string, campaign_code string, update_ts timestamp_ntz"""
+    return warehouse.table("streamed_gift", GIFT_KEY, schema=schema)
+
+
+def streamed_donors(warehouse: Warehouse) -> Table:
+    schema = """
+        client string, donor_id string, gifts bigint, gift_total decimal(28,2), max_gift_amount decimal(18,2),
+        first_gift_date timestamp_ntz, last_gift_date timestamp_ntz"""
+    return warehouse.table("streamed_donor", *DONOR_KEY, schema=schema)
+
+
+def streamed_returns(warehouse: Warehouse) -> Table:
+    schema = f"""
+        client string, campaign_code string, week_start date, gifts bigint, revenue decimal(28,2), {BATCH} bigint"""
+    return warehouse.table("weekly_returns", "client", "campaign_code", "week_start", schema=schema)
+
+
 def with_deletes(gifts: DataFrame, delete_log: DataFrame) -> DataFrame:
     """Add each delete as an empty version that is newer than any other, so a deleted key never returns."""
     final = gift_deletes(delete_log).selectExpr(GIFT_KEY, "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999' AS update_ts")
@@ -52,10 +71,9 @@ def merge_into(gifts: DataFrame, table: Table, *followers: Follower) -> DataStre
 
     def merge_batch(batch: DataFrame, number: int) -> None:
         keys = batch.select(GIFT_KEY)
-        changes = gift_versions(batch, *GIFT_COLUMNS)
-        stored = table.read_with_removed(lambda rows: rows.join(keys, GIFT_KEY, "left_semi")) if table.exists() else changes.limit(0)
+        stored = table.read_with_removed(lambda rows: rows.join(keys, GIFT_KEY, "left_semi"))
         with temporary_data(batch.sparkSession):
-            changes = materialize(newer_versions(changes, stored))
+            changes = materialize(newer_versions(gift_versions(batch, *CORE_COLUMNS), stored))
             for follow in followers:
                 follow(changes, number)
             table.merge(changes.drop("previous"))
@@ -67,10 +85,9 @@ def donor_follower(gift_table: Table, donor_table: Table) -> Follower:
     """Recomputes the affected donors from all their gifts; a largest gift or first date can't be taken back."""
 
     def follow(changes: DataFrame, number: int) -> None:
-        donors, gifts = affected_donors(changes), arrivals(changes)
-        if gift_table.exists():
-            gifts = gifts.unionByName(untouched(gift_table.read(lambda rows: gifts_of(rows, donors)), changes))
-        donor_table.merge(with_orphans(donor_totals(gifts), donors))
+        donors = affected_donors(changes)
+        earlier = untouched(gift_table.read(lambda rows: gifts_of(rows, donors)), changes)
+        donor_table.merge(with_orphans(donor_totals(arrivals(changes).unionByName(earlier)), donors))
 
     return follow
 
@@ -94,16 +111,16 @@ def weekly_returns_follower(returns_table: Table) -> Follower:
 
 def stream_gift_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gift table current from streams of gift changes and deletes."""
-    table = Warehouse.scratch(spark).table("streamed_gift", GIFT_KEY)
+    table = streamed_gifts(Warehouse.scratch(spark))
     sources = {"gift_bronze": GIFT_COLUMNS, "delete_lookup": ("effective_pk", "table_name")}
     replay(RawTables(spark, data_dir), sources, lambda gifts, log: merge_into(with_deletes(gifts, log), table))
-    return table.read().select(GIFT_KEY, *DONOR_KEY, "gift_date", "gift_amount", "source_code", "update_ts")
+    return table.read().drop("campaign_code")
 
 
 def stream_donor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep donor totals current while gifts and corrections stream in."""
     warehouse = Warehouse.scratch(spark)
-    table, donors = warehouse.table("streamed_gift", GIFT_KEY), warehouse.table("streamed_donor", *DONOR_KEY)
+    table, donors = streamed_gifts(warehouse), streamed_donors(warehouse)
     follower = donor_follower(table, donors)
     replay(RawTables(spark, data_dir), {"gift_bronze": GIFT_COLUMNS}, lambda gifts: merge_into(gifts, table, follower))
     return donors.read()
@@ -112,7 +129,7 @@ def stream_donor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_campaign_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly returns per campaign current, by gift date, while late gifts and corrections stream in."""
     warehouse = Warehouse.scratch(spark)
-    table, returns = warehouse.table("streamed_gift", GIFT_KEY), warehouse.table("weekly_returns", *WEEK_KEY)
+    table, returns = streamed_gifts(warehouse), streamed_returns(warehouse)
     follower = weekly_returns_follower(returns)
     replay(RawTables(spark, data_dir), {"gift_bronze": GIFT_COLUMNS}, lambda gifts: merge_into(gifts, table, follower))
     return returns.read().drop(BATCH)

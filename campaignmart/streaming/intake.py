@@ -16,10 +16,23 @@ from campaignmart.sources.warehouse import Warehouse
 from campaignmart.streaming.files import replay
 from campaignmart.streaming.totals import BATCH, add_to_totals
 
-DAY_KEY = ("client", "load_day")
 _VERSION = (GIFT_KEY, "update_ts", "client")
 
 
+def delivery_counts(warehouse: Warehouse) -> Table:
+    schema = f"""
+        client string, load_day date, versions bigint, dated bigint, missing_donor_ids bigint,
+        missing_gift_ids bigint, {BATCH} bigint"""
+    return warehouse.table("delivery_counts", "client", "load_day", schema=schema)
+
+
+def unlisted_codes(warehouse: Warehouse) -> Table:
+    schema = f"""
+        client string, source_code string, versions bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,
+        {BATCH} bigint"""
+    return warehouse.table("unlisted_codes", *CODE_KEY, schema=schema)
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """In update mode: each distinct row of the stream, once, in the batch that first brings it.
 
@@ -55,8 +68,11 @@ def watch_unlisted_codes(gifts: DataFrame, plan: DataFrame, table: Table) -> Dat
     planned = planned_codes(merge_twin_codes(plan))
 
     def record_batch(versions: DataFrame, number: int) -> None:
-        sightings = versions.selectExpr(*CODE_KEY, "1L AS versions", "update_ts AS first_seen", "update_ts AS last_seen")
-        codes = sightings.groupBy(*CODE_KEY).agg(*(total.alias(name) for name, total in totals.items()))
+        codes = versions.groupBy(*CODE_KEY).agg(
+            F.expr("count(*) AS versions"),
+            F.expr("min(update_ts) AS first_seen"),
+            F.expr("max(update_ts) AS last_seen"),
+        )
         add_to_totals(table, lookup_join(codes, planned, CODE_KEY, "left_anti"), number, totals)
 
     versions = first_arrivals(gifts.where(~is_uncoded("source_code")).select(*_VERSION, "source_code"))
@@ -65,7 +81,7 @@ def watch_unlisted_codes(gifts: DataFrame, plan: DataFrame, table: Table) -> Dat
 
 def stream_intake_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the volume and id checks of each day's deliveries as they arrive, ignoring redelivered rows."""
-    table = Warehouse.scratch(spark).table("intake_counts", *DAY_KEY)
+    table = delivery_counts(Warehouse.scratch(spark))
     sources = {"gift_bronze": (*_VERSION, "gift_date", "donor_id", "gift_id")}
     replay(RawTables(spark, data_dir), sources, lambda gifts: count_deliveries(gifts, table))
     return table.read().drop(BATCH).withColumn("warning", F.expr("missing_donor_ids > 0 OR missing_gift_ids > 0"))
@@ -73,7 +89,7 @@ def stream_intake_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report source codes that arrive on gifts but are missing from the mail plan, as soon as they appear."""
-    raw, table = RawTables(spark, data_dir), Warehouse.scratch(spark).table("unlisted_codes", *CODE_KEY)
+    raw, table = RawTables(spark, data_dir), unlisted_codes(Warehouse.scratch(spark))
     sources = {"gift_bronze": (*_VERSION, "source_code")}
     replay(raw, sources, lambda gifts: watch_unlisted_codes(gifts, raw.mail_plan(), table))
     return table.read().drop(BATCH)

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignmart.operators.joins import lookup_join
+from campaignmart.sources.scratch import materialize, temporary_data
 from campaignmart.sources.table import REMOVED, Table
 
 BATCH = "last_batch"
@@ -19,10 +21,14 @@ def add_to_totals(
     stored row names the last batch that it includes, which is how a repeated batch is recognised. So a table
     belongs to one stream checkpoint: a new checkpoint counts batches from 0 again and needs a new table.
     """
-    rows = steps.withColumn(BATCH, F.lit(None).cast("bigint"))
-    if table.exists():
-        rows = rows.unionByName(table.read_with_removed().drop(REMOVED))
-    due = F.expr(f"bool_or({BATCH} IS NULL) AND coalesce(max({BATCH}) < {batch}, true) AS is_due")
-    combined = rows.groupBy(*table.key).agg(*(total.alias(name) for name, total in totals.items()), due)
+    aggregates = [total.alias(name) for name, total in totals.items()]
     stamps = {BATCH: F.lit(batch).cast("bigint"), REMOVED: F.lit(False) if is_empty is None else is_empty}
-    table.merge(combined.where("is_due").drop("is_due").withColumns(stamps))
+    with temporary_data(steps.sparkSession):
+        touched = materialize(steps.groupBy(*table.key).agg(*aggregates))
+        stored = table.read_with_removed(lambda rows: lookup_join(rows, touched, table.key, "left_semi"))
+        combined = (
+            touched.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*table.key)
+            .agg(*aggregates, F.max(BATCH).alias(BATCH))
+        )
+        table.merge(combined.where(f"{BATCH} IS NULL OR {BATCH} < {batch}").withColumns(stamps))
