@@ -50,7 +50,7 @@ class Hook:
 
 @dataclass(frozen=True)
 class HookFailure:
-    """An optional hook that failed for a client."""
+    """A hook that failed for a client without stopping its load."""
 
     client: str
     hook: Hook
@@ -61,7 +61,7 @@ class Hooks:
     """The registered hooks. They run in the order of registration.
 
     A required hook that fails raises `ClientError` for its clients. An optional one leaves the rows as they
-    were and is noted in `failures`.
+    were and is noted in `failures`, as is any hook after publication, when there is nothing left to stop.
     """
 
     def __init__(self, hooks: Iterable[Hook] = ()):
@@ -87,10 +87,13 @@ class Hooks:
         groups = self._clients_by_chain(stage)
         if not groups:
             return rows
-        hooked = [client for clients in groups.values() for client in clients]
-        branches = (partial(self._apply_chain, chain, clients, rows, context) for chain, clients in groups.items())
-        parts = [rows.where(~F.col("client").isin(hooked)), *concurrently(rows.sparkSession, *branches)]
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        parts = _split(rows, list(groups.values()))
+        branches = (
+            partial(self._apply_chain, chain, clients, own, context)
+            for (chain, clients), own in zip(groups.items(), parts[1:], strict=True)
+        )
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(union, concurrently(rows.sparkSession, *branches), parts[0])
 
     def notify(self, stage: Stage, warehouse: Warehouse, clients: Collection[str]) -> None:
         """Call the hooks that the given clients have at a stage without rows."""
@@ -112,7 +115,7 @@ class Hooks:
     def _apply_chain(
         self, chain: Iterable[Hook], clients: list[str], rows: DataFrame, context: Iterable[DataFrame]
     ) -> DataFrame:
-        rows, *context = (frame.where(F.col("client").isin(clients)) for frame in (rows, *context))
+        context = [frame.where(F.col("client").isin(clients)) for frame in context]
         for hook in chain:
             try:
                 result = hook.function(rows, *context)
@@ -123,7 +126,19 @@ class Hooks:
         return rows
 
     def _fail(self, hook: Hook, clients: Collection[str], error: Exception) -> None:
-        if not hook.optional:
+        if not (hook.optional or hook.stage is Stage.PUBLISHED):
             raise ClientError(clients, f"hook {hook.name} failed: {describe(error)}") from error
         log.warning("Optional hook %s failed for %s: %s", hook.name, ", ".join(clients), describe(error))
         self.failures.extend(HookFailure(client, hook, describe(error)) for client in clients)
+
+
+def _split(rows: DataFrame, groups: list[list[str]]) -> list[DataFrame]:
+    """The rows of all other clients, then those of each group of clients.
+
+    Every part would compute or scan all the rows. With several groups it is cheaper to file them by part first.
+    """
+    numbers = (F.when(F.col("client").isin(clients), number) for number, clients in enumerate(groups, 1))
+    tagged = rows.withColumn("_part", F.coalesce(*numbers, F.lit(0)))
+    if len(groups) > 1:
+        tagged = materialize(tagged, partition_by="_part")
+    return [tagged.where(f"_part = {number}").drop("_part") for number in range(len(groups) + 1)]

@@ -71,14 +71,14 @@ def source_code_checks(source_codes: DataFrame) -> DataFrame:
     measures = (
         source_codes.groupBy("client", "source_code")
         .agg(
-            F.expr(f"bool_or(source != '{INFERRED}') AS is_known"),
+            F.expr(f"bool_or(source NOT IN ('{INFERRED}', '{PLACEHOLDER}')) AS is_listed"),
             F.expr(f"bool_or(source = '{PLACEHOLDER}') AS is_placeholder"),
         )
         .groupBy("client")
-        .agg(F.expr("count_if(is_known AND source_code != '') AS codes"), F.expr("count_if(is_placeholder) AS years"))
+        .agg(F.expr("count_if(is_listed AND source_code != '') AS codes"), F.expr("count_if(is_placeholder) AS years"))
     )
     checks = [
-        Check("Source Codes populated", ERROR, "codes", "codes = 0", "codes || ' planned and placeholder codes'"),
+        Check("Source Codes populated", ERROR, "codes + years", "codes + years = 0", "codes || ' planned codes'"),
         Check("Placeholders populated", ERROR, "years", "years = 0", "years || ' placeholder codes'"),
     ]
     return evaluate(measures, SOURCE_CODE, checks)

@@ -4,7 +4,7 @@ The choice is an aggregate. Each input partition is reduced to one row per key b
 with a great many rows costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +17,25 @@ def recency(stamp: ColumnOrName) -> Column:
     return F.coalesce(stamp, F.expr("TIMESTAMP_NTZ '-9999-01-01 00:00:00'"))
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], stamp: str = "update_ts") -> DataFrame:
-    """Each key's row with the greatest stamp; a null stamp is the oldest."""
-    return _one_per_key(rows, keys, F.max_by, recency(stamp))
+def newest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The keys and `columns`, by default all, of each key's row with the greatest `update_ts`; null is the oldest."""
+    return _one_per_key(rows, keys, columns or rows.columns, F.max_by, recency("update_ts"), {})
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, **totals: Column) -> DataFrame:
     """Each key's row with the least `order`. `totals` are aggregates that replace or add columns."""
-    return _one_per_key(rows, keys, F.min_by, order, **totals)
+    return _one_per_key(rows, keys, rows.columns, F.min_by, order, totals)
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], choose: Callable[..., Column], order: ColumnOrName, **totals: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    choose: Callable[..., Column],
+    order: ColumnOrName,
+    totals: Mapping[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys and name not in totals]
+    others = [name for name in dict.fromkeys(columns) if name not in keys and name not in totals]
     aggregates = [total.alias(name) for name, total in totals.items()]
     # Keys run from the general to the particular, and Spark sorts fastest with the particular one first.
     chosen = rows.groupBy(*reversed(keys)).agg(choose(F.struct(*others), order).alias("_row"), *aggregates)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from campaignmart.functions.dates import fiscal_year
 from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY, giving_order
 from campaignmart.operators.joins import with_settings
-from campaignmart.operators.ordered import number_rows
+from campaignmart.operators.ordered import Groups
 
 MAJOR_GIFT = 10000
 CORE_DONOR_YEARS = 2
@@ -22,7 +22,7 @@ DETAIL_COLUMNS = ("donor_type", "state", "zip_code")
 
 def number_gifts(gifts: DataFrame) -> DataFrame:
     """Add `donor_gift_number`: the gift's place, from 1, in its donor's history."""
-    return number_rows(gifts, DONOR_KEY, giving_order(), "donor_gift_number")
+    return Groups.sized_by(gifts, BY_DONOR, GIFT_KEY).number(gifts, giving_order(), "donor_gift_number")
 
 
 def donor_totals(gifts: DataFrame, *more: Column) -> DataFrame:

@@ -18,11 +18,11 @@ CORE_COLUMNS = ("donor_id", "gift_date", "gift_amount", "source_code", "campaign
 
 
 def newest_gifts(raw: DataFrame, *columns: str) -> DataFrame:
-    """Each record's newest version, unchanged: its key, its client and the named columns."""
-    wanted = list(dict.fromkeys((GIFT_KEY, "client", *columns)))
-    versions = raw.selectExpr(*dict.fromkeys((*wanted, "update_ts")))
-    newest = newest_per_key(versions, [GIFT_KEY])
-    return newest if "update_ts" in wanted else newest.drop("update_ts")
+    """Each record's newest version, unchanged: its key, its client and the named columns.
+
+    Only these columns are read and shuffled, and every branch of a plan that uses the result shares that shuffle.
+    """
+    return newest_per_key(raw, [GIFT_KEY], ["client", *columns])
 
 
 def dated_gifts(raw: DataFrame, *columns: str) -> DataFrame:
@@ -47,8 +47,9 @@ def positive_gifts(raw: DataFrame, *columns: str) -> DataFrame:
 
 def clean_text(gifts: DataFrame) -> DataFrame:
     """Take the trailing '.0' off donor ids, then make null of all text that only spells a missing value."""
-    texts = [name for name, kind in gifts.dtypes if kind == "string" and name != "client"]
-    return gifts.withColumn("donor_id", drop_point_zero("donor_id")).replace(list(MISSING_TEXT), None, texts)
+    texts = [name for name, kind in gifts.dtypes if kind == "string" and name not in DONOR_KEY]
+    cleaned = gifts.withColumn("donor_id", null_if_missing(drop_point_zero("donor_id")))
+    return cleaned.replace(list(MISSING_TEXT), None, texts) if texts else cleaned
 
 
 def defect() -> Column:

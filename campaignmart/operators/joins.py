@@ -15,6 +15,11 @@ _MIN_ROWS_PER_PIECE = 512
 _MAX_SALTED_KEYS = 256
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_settings(rows: DataFrame, settings: DataFrame, *columns: str) -> DataFrame:
     """Add columns from a settings table with one row per client; they are null for a client without a row.
 
@@ -57,7 +62,8 @@ def lookup_join(
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
     """`lookup_join` for tables of single gifts, which deals the rows of the largest keys over many tasks.
 
-    Rows of such a key get a salt from their `row_key`, and only its lookup row is copied once per salt.
+    Rows of such a key get a salt from their `row_key`, and only its lookup row is copied once per salt. All other
+    keys are joined unsalted, so the result is the same whichever keys are picked.
     """
     pieces = F.coalesce(F.try_element_at(_pieces_per_key(rows, keys, row_key), F.xxhash64(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), pieces))
@@ -65,22 +71,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key
     return lookup_join(salted, copies.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str], row_key: str) -> Column:
-    """A map from the hashes of the largest keys to the number of salts that each needs.
+def estimate_key_sizes(rows: DataFrame, keys: Sequence[str], *row_key: str) -> DataFrame:
+    """The `key_hash` and rough `size` of every key but the small ones, to steer partitioning and nothing else.
 
-    The sizes are estimates that only steer the partitioning. They come from a hash of the row key and not from
-    a random draw, so both sides of the join, and any retried task, see the same map.
+    The rows counted are picked by a hash of `row_key`, not at random, so every evaluation gives the same sizes.
     """
-    most_pieces = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = f"int(least(count(*) * {_SAMPLE_ONE_IN} div {_MIN_ROWS_PER_PIECE}, {most_pieces}))"
+    counted = rows.where(F.xxhash64(*row_key).between(0, 2**64 // _SAMPLE_ONE_IN))
+    return counted.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.expr(f"count(*) * {_SAMPLE_ONE_IN} AS size"))
+
+
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str], row_key: str) -> Column:
+    """A map from the hashes of the largest keys to the number of salts that each needs."""
+    pieces = f"int(least(size div {_MIN_ROWS_PER_PIECE}, {4 * shuffle_partitions(rows)}))"
     return (
-        rows.where(F.xxhash64(row_key).between(0, 2**64 // _SAMPLE_ONE_IN))
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.expr(f"{pieces} AS pieces"), F.expr("count(*) AS size"))
-        .where("pieces > 1")
+        estimate_key_sizes(rows, keys, row_key)
+        .where(f"{pieces} > 1")
         .orderBy(F.desc("size"), "key_hash")
         .limit(_MAX_SALTED_KEYS)
-        .selectExpr("map_from_entries(collect_list(struct(key_hash, pieces)))")
+        .selectExpr(f"map_from_entries(collect_list(struct(key_hash, {pieces})))")
         .scalar()
     )
 

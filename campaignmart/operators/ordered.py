@@ -1,67 +1,94 @@
 """Running values over ordered groups of any size.
 
-A plain window sorts a whole group in one task. Here the rows are cut into evenly sized ranges of
-(group, order), the window runs inside each range, and the few groups that cross a range's end carry one
-value into the next. That holds even if a third of the table has the same donor, day and amount.
+A plain window sorts a whole group in one task. Where a group may be too large for that, the rows are cut into
+evenly sized ranges of (group, order), the window runs inside each range, and the few groups that cross a
+range's end carry one value into the next. That holds even if a third of the table has one donor, day and amount.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignmart.functions import ColumnOrName, column
-from campaignmart.operators.joins import lookup_join
+from campaignmart.operators.joins import estimate_key_sizes, lookup_join, shuffle_partitions
 from campaignmart.sources.scratch import materialize
 
+MAX_ROWS_PER_WINDOW = 50_000
+
 Order = Sequence[ColumnOrName]
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number each group's rows without gaps. The order must leave no ties."""
-    counted = total_before(rows, keys, order, F.lit(1), name)
-    return counted.withColumn(name, F.col(name) + start)
-
-
-def total_before(rows: DataFrame, keys: Sequence[str], order: Order, value: ColumnOrName, name: str) -> DataFrame:
-    """Add the sum of `value` over the group's earlier rows, 0 for the first."""
-    return _running(rows, keys, order, value, name, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
-
-
-def greatest_before(rows: DataFrame, keys: Sequence[str], order: Order, value: ColumnOrName, name: str) -> DataFrame:
-    """Add the greatest non-null `value` among the group's earlier rows.
-
-    For a struct that starts with the ordering columns, this is the previous row that has one: an as-of match.
-    """
-    return _running(rows, keys, order, value, name, F.max, F.greatest)
-
-
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    value: ColumnOrName,
-    name: str,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[str, str], Column],
-) -> DataFrame:
-    value = column(value)
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    # Range bounds are drawn anew for every job, so the ranges are fixed by writing them down.
-    ranges = materialize(
-        rows.withColumn("_group", F.xxhash64(*keys))
-        .repartitionByRange("_group", *keys, *order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn(name, aggregate(value).over(earlier.partitionBy("_group", "_range", *keys).orderBy(*order)))
-    )
-    # Both broadcasts hold at most one row per range: only the group at a range's end can go on in the next.
-    last_groups = ranges.groupBy("_range").agg(F.max("_group").alias("_group")).select("_group")
-    carried = (
-        ranges.join(F.broadcast(last_groups), "_group", "left_semi")
-        .groupBy("_range", *keys)
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate(F.col("_carried")).over(earlier.partitionBy(*keys).orderBy("_range")))
-        .where("_carried IS NOT NULL")
-    )
-    joined = lookup_join(ranges, F.broadcast(carried), ["_range", *keys])
-    return joined.withColumn(name, combine(name, "_carried")).drop("_group", "_range", "_carried")
+@dataclass(frozen=True)
+class Groups:
+    """The groups of rows that agree in `keys`. Unless `split` is off, none of them has to fit in one task."""
+
+    keys: Sequence[str]
+    split: bool = True
+
+    @classmethod
+    def sized_by(cls, rows: DataFrame, keys: Sequence[str], *row_key: str) -> Groups:
+        """Groups that are split only if `rows`, which `row_key` tells apart, has a large one. Runs a small job."""
+        large = estimate_key_sizes(rows, keys, *row_key).where(f"size > {MAX_ROWS_PER_WINDOW}")
+        return cls(keys, split=not large.isEmpty())
+
+    def number(self, rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+        """Number each group's rows without gaps. Only rows that are equal throughout may tie in the order."""
+        return self.total_before(rows, order, F.lit(1), name).withColumn(name, F.col(name) + start)
+
+    def total_before(self, rows: DataFrame, order: Order, value: ColumnOrName, name: str) -> DataFrame:
+        """Add the sum of `value` over the group's earlier rows, 0 for the first."""
+        totals = self._running(rows, order, column(value), name, F.sum, _add)
+        return totals.withColumn(name, F.zeroifnull(name))
+
+    def greatest_before(self, rows: DataFrame, order: Order, value: ColumnOrName, name: str) -> DataFrame:
+        """Add the greatest non-null `value` among the group's earlier rows.
+
+        For a struct that starts with the ordering columns, this is the previous row that has one: an as-of match.
+        """
+        return self._running(rows, order, column(value), name, F.max, F.greatest)
+
+    def next_value(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the next greater of a column's values, which must be distinct within a group; null is the least."""
+        return self._running(rows, [F.desc(value)], F.col(value), name, F.min, F.least)
+
+    def _running(
+        self,
+        rows: DataFrame,
+        order: Order,
+        value: Column,
+        name: str,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[str, str], Column],
+    ) -> DataFrame:
+        keys, earlier = self.keys, Window.rowsBetween(Window.unboundedPreceding, -1)
+        if not self.split:
+            return rows.withColumn(name, aggregate(value).over(earlier.partitionBy(*keys).orderBy(*order)))
+
+        # Left to itself, the window would hash several ranges into one task. And range bounds are drawn anew for
+        # every job, so the ranges are fixed by writing them down.
+        ranges = materialize(
+            rows.withColumn("_group", F.xxhash64(*keys))
+            .repartitionByRange("_group", *keys, *order)
+            .withColumn("_range", F.spark_partition_id())
+            .repartitionById(shuffle_partitions(rows), "_range")
+            .withColumn(name, aggregate(value).over(earlier.partitionBy("_group", "_range", *keys).orderBy(*order)))
+        )
+        # Both broadcasts hold at most one row per range: only the group at a range's end can go on in the next.
+        last_groups = ranges.groupBy("_range").agg(F.max("_group").alias("_group")).select("_group")
+        carried = (
+            ranges.join(F.broadcast(last_groups), "_group", "left_semi")
+            .groupBy("_range", *keys)
+            .agg(aggregate(value).alias("_carried"))
+            .withColumn("_carried", aggregate(F.col("_carried")).over(earlier.partitionBy(*keys).orderBy("_range")))
+            .where("_carried IS NOT NULL")
+        )
+        joined = lookup_join(ranges, F.broadcast(carried), ["_range", *keys])
+        return joined.withColumn(name, combine(name, "_carried")).drop("_group", "_range", "_carried")
+
+
+def _add(near: str, far: str) -> Column:
+    return F.zeroifnull(near) + F.zeroifnull(far)

@@ -15,7 +15,7 @@ from campaignmart.functions.text import null_if_missing
 from campaignmart.operators.dedupe import most_frequent
 from campaignmart.operators.joins import lookup_join, salted_join, with_client_totals, with_settings
 from campaignmart.operators.mail_plan import CAMPAIGN_KEY, CODE_KEY, PLAN_KEY, planned_codes
-from campaignmart.operators.ordered import number_rows
+from campaignmart.operators.ordered import Groups
 
 # Values of the `source` column.
 LISTED = "load_source_codes"
@@ -37,8 +37,8 @@ def code_usage(gifts: DataFrame) -> DataFrame:
 
 def with_code_keys(plan: DataFrame) -> DataFrame:
     """Add `source_code_key`: the code's place, from 0, among its client's distinct codes, null first."""
-    distinct = plan.select(*CODE_KEY).distinct()
-    numbered = number_rows(distinct, ["client"], ["source_code"], "source_code_key", start=0)
+    clients = Groups.sized_by(plan, ["client"], *CODE_KEY)
+    numbered = clients.number(plan.select(*CODE_KEY).distinct(), ["source_code"], "source_code_key", start=0)
     return salted_join(plan, numbered, CODE_KEY, PLAN_KEY)
 
 
@@ -119,7 +119,8 @@ def inferred_codes(usage: DataFrame, plan: DataFrame) -> DataFrame:
     )
     identity = ["source_code", "campaign_code", "campaign_name", "mail_date"]
     distinct = lookup_join(rows, first_replies, mailing, "inner").select("client", *identity, "fy").distinct()
-    numbered = number_rows(with_campaign_groups(distinct, plan), ["client"], identity, "source_code_key")
+    clients = Groups.sized_by(usage, ["client"], *USAGE_KEY)
+    numbered = clients.number(with_campaign_groups(distinct, plan), identity, "source_code_key")
     return numbered.withColumns({"source": F.lit(INFERRED), "client_campaign": inferred_campaign_label()})
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import moment
@@ -27,12 +27,17 @@ def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def client_names(rows: DataFrame) -> tuple[str, ...]:
-    """The distinct clients in the rows. More than `MAX_CLIENTS` can only mean a corrupt column."""
-    names = rows.select("client").distinct().orderBy("client").take(MAX_CLIENTS + 1)
-    if len(names) > MAX_CLIENTS:
+def collect_per_client(rows: DataFrame) -> list[Row]:
+    """Collect a frame with one row per client. More than `MAX_CLIENTS` can only mean a corrupt column."""
+    collected = rows.orderBy("client").take(MAX_CLIENTS + 1)
+    if len(collected) > MAX_CLIENTS:
         raise ValueError(f"The client column holds more than {MAX_CLIENTS} different values.")
-    return tuple(row.client for row in names)
+    return collected
+
+
+def client_names(rows: DataFrame) -> tuple[str, ...]:
+    """The distinct clients in the rows."""
+    return tuple(row.client for row in collect_per_client(rows.select("client").distinct()))
 
 
 @dataclass(frozen=True)
@@ -112,6 +117,10 @@ class Run:
         else:
             table.replace(self.own(rows), client=self.clients)
 
+    def clear(self, table: Table, **scope: Sequence[str]) -> None:
+        """Delete this run's clients' rows from the table, or those of them that are in `scope`."""
+        table.delete(**scope, **({} if self.clients is None else {"client": self.clients}))
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """`put` with audit stamps. Returns the rows as written."""
         self.put(table, self.stamped(rows))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from campaignmart.functions.codes import ANY_SEGMENT, LANDING_PACKAGE, is_uncoded, padded_code
 from campaignmart.functions.numbers import money_total, ratio
 from campaignmart.functions.text import drop_zero_fraction
-from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY, newest_gifts, positive_gifts, usable_gifts
+from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY, newest_gifts, positive_gifts, usable_gifts
 from campaignmart.operators.joins import lookup_join, with_client_totals
 from campaignmart.operators.mail_plan import CODE_KEY
-from campaignmart.operators.ordered import greatest_before
+from campaignmart.operators.ordered import Groups
 from campaignmart.sources.raw import RawTables
 
 MATCHBACK_DAYS = 90
@@ -54,7 +54,8 @@ def match_back(gifts: DataFrame, days: int = MATCHBACK_DAYS) -> DataFrame:
     flagged = gifts.select(GIFT_KEY, *DONOR_KEY, "gift_date", "source_code", is_uncoded("source_code").alias("uncoded"))
     candidate = F.expr(f"if(uncoded, NULL, struct(gift_date, {GIFT_KEY}, source_code))")
     return (
-        greatest_before(flagged, DONOR_KEY, ["gift_date", "uncoded", GIFT_KEY], candidate, "coded")
+        Groups.sized_by(gifts, BY_DONOR, GIFT_KEY)
+        .greatest_before(flagged, ["gift_date", "uncoded", GIFT_KEY], candidate, "coded")
         .where("uncoded")
         .withColumn("coded", F.expr(f"if(datediff(gift_date, coded.gift_date) <= {days}, coded, NULL)"))
         .selectExpr(

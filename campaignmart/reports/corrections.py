@@ -1,12 +1,12 @@
 """Mistakes and corrections in the gift records: double entries, reversals and late changes."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import is_real_date
 from campaignmart.functions.numbers import MONEY_TOTAL, money_total
-from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY, positive_gifts, usable_gifts
-from campaignmart.operators.ordered import greatest_before
+from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY, positive_gifts, usable_gifts
+from campaignmart.operators.ordered import Groups
 from campaignmart.sources.raw import RawTables
 
 DOUBLE_ENTRY_DAYS = 3
@@ -21,7 +21,8 @@ def find_double_entries(gifts: DataFrame, days: int = DOUBLE_ENTRY_DAYS) -> Data
     entries = gifts.select(GIFT_KEY, *alike, "gift_date", "gift_id")
     entry = F.struct("gift_date", GIFT_KEY, "gift_id")
     return (
-        greatest_before(entries, alike, ["gift_date", GIFT_KEY], entry, "previous")
+        Groups.sized_by(entries, [*BY_DONOR, "gift_amount"], GIFT_KEY)
+        .greatest_before(entries, ["gift_date", GIFT_KEY], entry, "previous")
         .selectExpr(
             GIFT_KEY,
             *alike,
@@ -41,12 +42,13 @@ def suspected_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_reversals(gifts: DataFrame) -> DataFrame:
     """For each negative gift, the donor's latest gift of the opposite amount up to the end of that day."""
     entries = gifts.selectExpr(
-        GIFT_KEY, *DONOR_KEY, "gift_date", "gift_amount", "source_code", "abs(gift_amount) AS size"
+        GIFT_KEY, *DONOR_KEY, "gift_date", "gift_amount", "source_code", "abs(gift_amount) AS magnitude"
     )
     order = [F.expr("date(gift_date)"), F.expr("gift_amount < 0"), GIFT_KEY]
     candidate = F.expr(f"if(gift_amount > 0, struct(gift_date, {GIFT_KEY}, source_code), NULL)")
     return (
-        greatest_before(entries, [*DONOR_KEY, "size"], order, candidate, "original")
+        Groups.sized_by(entries, [*BY_DONOR, "magnitude"], GIFT_KEY)
+        .greatest_before(entries, order, candidate, "original")
         .where("gift_amount < 0")
         .selectExpr(
             GIFT_KEY,
@@ -64,28 +66,24 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_reversals(usable_gifts(RawTables(spark, data_dir).gifts(), "source_code"))
 
 
-def _deliveries() -> WindowSpec:
-    """A record's distinct versions in order: at most one per load, however often they were delivered."""
-    return Window.partitionBy(GIFT_KEY).orderBy("update_ts")
+def _distinct_versions(raw_gifts: DataFrame, *columns: str) -> tuple[DataFrame, Groups]:
+    versions = raw_gifts.select(GIFT_KEY, "update_ts", *columns).distinct()
+    return versions, Groups.sized_by(versions, [GIFT_KEY], GIFT_KEY, "update_ts")
 
 
 def version_history(raw_gifts: DataFrame) -> DataFrame:
     """One row per version that changed one of `TRACKED_COLUMNS`, valid until the next such version."""
-    deliveries, tracked = _deliveries(), F.struct(*TRACKED_COLUMNS)
-    valid_to = F.lead("update_ts").over(deliveries)
-    return (
-        raw_gifts.select(GIFT_KEY, "update_ts", *TRACKED_COLUMNS)
-        .distinct()
-        .withColumn("unchanged", F.lag(tracked).over(deliveries).eqNullSafe(tracked))
-        .where("NOT unchanged")
-        .select(
-            GIFT_KEY,
-            F.row_number().over(deliveries).alias("version_no"),
-            *TRACKED_COLUMNS,
-            F.col("update_ts").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
-        )
+    versions, records = _distinct_versions(raw_gifts, *TRACKED_COLUMNS)
+    tracked = F.struct(*TRACKED_COLUMNS)
+    compared = records.greatest_before(versions, ["update_ts"], F.struct("update_ts", tracked.alias("was")), "before")
+    kept = records.number(compared.where(~tracked.eqNullSafe(F.col("before.was"))), ["update_ts"], "place")
+    return records.next_value(kept, "update_ts", "valid_to").selectExpr(
+        GIFT_KEY,
+        "int(place) AS version_no",
+        *TRACKED_COLUMNS,
+        "update_ts AS valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 
@@ -97,10 +95,9 @@ def gift_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatements(raw_gifts: DataFrame, closing_days: int = CLOSING_DAYS) -> DataFrame:
     """Per month: its gifts as they stood when its books closed, and as they stand now."""
     at_close = "(update_ts IS NULL OR update_ts < close) AND (replaced IS NULL OR replaced >= close)"
+    versions, records = _distinct_versions(raw_gifts, "client", "gift_date", "gift_amount")
     return (
-        raw_gifts.select(GIFT_KEY, "update_ts", "client", "gift_date", "gift_amount")
-        .distinct()
-        .withColumn("replaced", F.lead("update_ts").over(_deliveries()))
+        records.next_value(versions, "update_ts", "replaced")
         .where(is_real_date("gift_date") & F.expr("gift_amount != 0"))
         .withColumn("month_start", F.expr("trunc(date(gift_date), 'month')"))
         .withColumn("close", F.expr(f"CAST(add_months(month_start, 1) + {closing_days} AS timestamp_ntz)"))

@@ -7,7 +7,7 @@ from campaignmart.functions.numbers import MONEY_TOTAL, money_total, ratio
 from campaignmart.operators.donors import MAJOR_GIFT, donor_totals
 from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY, first_gift, giving_order, positive_gifts, usable_gifts
 from campaignmart.operators.joins import salted_join, with_client_totals
-from campaignmart.operators.ordered import total_before
+from campaignmart.operators.ordered import Groups
 from campaignmart.reports.retention import donor_years
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.scratch import materialize
@@ -47,7 +47,7 @@ def rfm_scores(gifts: DataFrame) -> DataFrame:
         .groupBy("client", "measure", "value")
         .count()
     )
-    ranked = total_before(values, ["client", "measure"], ["value"], "count", "worse")
+    ranked = Groups(["client", "measure"]).total_before(values, ["value"], "count", "worse")
     bars = {
         f"{name}_{step}": F.expr(f"min(value) FILTER (WHERE measure = '{name}' AND {SCORES} * worse >= {step} * n)")
         for name in measures
@@ -76,7 +76,7 @@ def concentration(gifts: DataFrame) -> DataFrame:
     Donors with equal totals are ranked as one block, which is then shared out among the bands that it covers.
     """
     blocks = donor_totals(gifts).groupBy("client", "gift_total").count()
-    ranked = total_before(blocks, ["client"], [F.negative("gift_total")], "count", "ahead")
+    ranked = Groups(["client"]).total_before(blocks, [F.negative("gift_total")], "count", "ahead")
     bands = "sequence((100 * (ahead + 1) + n - 1) div n, (100 * (ahead + count) + n - 1) div n)"
     in_band = "least(ahead + count, band * n div 100) - greatest(ahead, (band - 1) * n div 100)"
     client = Window.partitionBy("client")

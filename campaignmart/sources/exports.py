@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campaignmart.operators.columns import conform, parse_date_columns, standardize_columns
-from campaignmart.operators.ordered import number_rows
+from campaignmart.operators.ordered import Groups
 from campaignmart.sources.raw import SCHEMAS
 
 # Per raw table, the normalised headers of the usual exports that stand for a column of another name.
@@ -40,4 +40,4 @@ def as_raw_table(
     if first_key is None:
         raise ValueError(f"The export has no {key} column; say from which number its rows get their keys.")
     content = rows.drop(key)
-    return conform(number_rows(content, ["client"], content.columns, key, start=first_key), schema)
+    return conform(Groups(["client"]).number(content, content.columns, key, start=first_key), schema)

@@ -42,14 +42,14 @@ def temporary_data(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back from Parquet, in a folder per value of `partition_by`.
 
     This cuts the lineage, lets later steps read single columns, and tells Spark the true size.
     """
     spark = rows.sparkSession
     path = str((_temporary_folder.get() or new_folder(spark, "result")) / uuid.uuid4().hex)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -21,13 +21,17 @@ GIFT = f"""
     gift_date timestamp_ntz, gift_amount decimal(18,2), gift_month bigint, gift_cy bigint, gift_fy int,
     gift_type string, gift_channel string, is_recurring boolean, donor_type string, state string, zip_code string,
     source_code string, masked_code string, campaign_code string, campaign_name string, package_id string,
-    list_code string, package_code string, package_name string, rfm_code string, campaign_group string,
-    report_channel string, mail_date timestamp_ntz, raw_quantity bigint, package_cpp decimal(10,4),
-    list_cpp decimal(10,4), sc_key_curated string, match_method string, tracked_campaign boolean,
+    list_code string, sc_key_curated string, match_method string, tracked_campaign boolean,
     donor_gift_number bigint, first_gift_date timestamp_ntz, donor_group string, gift_history string,
     gift_level int, join_level int, gift_amount_flag string,
     data_processed_at timestamp_ntz, update_ts timestamp_ntz, {AUDIT}"""
 
+# What transactions hold besides the gift's columns. Gifts reach the plan's through `sc_key_curated`.
+TRANSACTION_EXTRAS = """
+    gift_note string, package_code string, package_name string, rfm_code string, campaign_group string,
+    report_channel string, mail_date timestamp_ntz, raw_quantity bigint, package_cpp decimal(10,4),
+    list_cpp decimal(10,4)"""
+
 # Leaner gift tables, for jobs that run without the mail plan and the clients' settings.
 CORE_GIFT = f"""
     gift_bronze_sk bigint, client string, donor_id string, gift_date timestamp_ntz, gift_amount decimal(18,2),
@@ -74,6 +78,7 @@ class Declarations:
     """The schemas, as DDL, of the tables that hooks can add columns to. Undeclared columns are not stored."""
 
     gift: str = GIFT
+    transaction_extras: str = TRANSACTION_EXTRAS
     donor: str = DONOR
     source_code: str = SOURCE_CODE
 
@@ -86,7 +91,7 @@ class Warehouse:
         self.declarations = declared = declarations or Declarations()
         loaded, published, control = self.root / "loaded", self.root / "published", self.root / "control"
 
-        self.transactions = Table(loaded / "transactions", schema=f"{declared.gift}, gift_note string")
+        self.transactions = Table(loaded / "transactions", schema=f"{declared.gift}, {declared.transaction_extras}")
         self.gift = Table(loaded / "gift", ["gift_bronze_sk"], declared.gift)
         self.donor = Table(loaded / "donor", ["client", "donor_id"], declared.donor)
         self.source_code = Table(loaded / "source_code", schema=declared.source_code)

@@ -58,7 +58,7 @@ def streamed_returns(warehouse: Warehouse) -> Table:
 
 def with_deletes(gifts: DataFrame, delete_log: DataFrame) -> DataFrame:
     """Add each delete as an empty version that is newer than any other, so a deleted key never returns."""
-    final = gift_deletes(delete_log).selectExpr(GIFT_KEY, "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999' AS update_ts")
+    final = gift_deletes(delete_log).selectExpr(GIFT_KEY, "TIMESTAMP_NTZ '+10000-01-01 00:00:00' AS update_ts")
     return gifts.unionByName(final, allowMissingColumns=True)
 
 
