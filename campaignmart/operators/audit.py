@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.text import MISSING_TEXT
-from campaignmart.operators.dedupe import newest_per_key
-from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY, clean_text, delivered_id, with_outcome
+from campaignmart.operators.gifts import (
+    BY_DONOR,
+    DONOR_KEY,
+    GIFT_KEY,
+    clean_text,
+    delivered_id,
+    newest_gifts,
+    with_outcome,
+)
 from campaignmart.operators.joins import lookup_join
 from campaignmart.operators.mail_plan import CODE_KEY, PLAN_KEY
 from campaignmart.operators.rules import RULE_COLUMNS, flag_suppressed
@@ -71,13 +78,12 @@ def account_for_rows(raw_gifts: DataFrame, rules: DataFrame) -> DataFrame:
     All copies of a version but one are a 'repeat'. That one is 'superseded' by a newer version, or else has the
     outcome of the load's own screening.
     """
-    version = [GIFT_KEY, "update_ts"]
-    described = ["client", "gift_id", "donor_id", "gift_date", "gift_amount"]
-    counted = raw_gifts.withColumn("gift_id", delivered_id()).groupBy(*version, *described, *RULE_COLUMNS).count()
-    newest = with_outcome(clean_text(flag_suppressed(newest_per_key(counted, [GIFT_KEY]), rules)))
-    outcomes = newest.select(F.struct(*version).alias("version"), "outcome")
+    described = [GIFT_KEY, "update_ts", "client", "donor_id", "gift_date", "gift_amount"]
+    identified = raw_gifts.withColumn("gift_id", delivered_id())
+    newest = flag_suppressed(newest_gifts(identified, *described, "gift_id", *RULE_COLUMNS), rules)
+    outcomes = with_outcome(clean_text(newest)).selectExpr(GIFT_KEY, "update_ts AS newest_ts", "outcome")
     kinds = """inline(array(
-        struct(coalesce(outcome, 'superseded') AS outcome, 1L AS copies),
+        struct(if(update_ts <=> newest_ts, outcome, 'superseded') AS outcome, 1L AS copies),
         struct('repeat' AS outcome, count - 1 AS copies)))"""
-    judged = counted.join(outcomes, F.struct(*version) == F.col("version"), "left")
-    return judged.selectExpr(*version, *described, kinds).where("copies > 0")
+    versions = raw_gifts.groupBy(*described).count().join(outcomes, GIFT_KEY)
+    return versions.selectExpr(*described, kinds).where("copies > 0")

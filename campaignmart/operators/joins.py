@@ -13,6 +13,7 @@ MAX_SETTINGS_BYTES = 8 * 1024 * 1024
 _SAMPLE_ONE_IN = 64
 _MIN_ROWS_PER_PIECE = 512
 _MAX_SALTED_KEYS = 256
+_SALTS_PER_PARTITION = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -81,14 +82,19 @@ def estimate_key_sizes(rows: DataFrame, keys: Sequence[str], *row_key: str) -> D
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str], row_key: str) -> Column:
-    """A map from the hashes of the largest keys to the number of salts that each needs."""
-    pieces = f"int(least(size div {_MIN_ROWS_PER_PIECE}, {4 * shuffle_partitions(rows)}))"
+    """A map from the hashes of the largest keys to their numbers of salts.
+
+    The keys share a few salts per shuffle partition by size, so a small lookup stays small with its copies.
+    """
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    pieces = f"int(least(key.size div {_MIN_ROWS_PER_PIECE}, ceil({salts} * (key.size / total))))"
     return (
         estimate_key_sizes(rows, keys, row_key)
-        .where(f"{pieces} > 1")
+        .where(f"size >= {2 * _MIN_ROWS_PER_PIECE}")
         .orderBy(F.desc("size"), "key_hash")
         .limit(_MAX_SALTED_KEYS)
-        .selectExpr(f"map_from_entries(collect_list(struct(key_hash, {pieces})))")
+        .selectExpr("collect_list(struct(key_hash, size)) AS largest", "sum(size) AS total")
+        .selectExpr(f"map_from_entries(transform(largest, key -> struct(key.key_hash, {pieces})))")
         .scalar()
     )
 

@@ -75,15 +75,19 @@ def compare_packages(gifts: DataFrame, plan: DataFrame) -> DataFrame:
         .groupBy(*PACKAGE_KEY)
         .agg(F.expr("count(DISTINCT donor_id) AS responders"))
     )
-    control = F.expr("min(struct(-quantity, package_code, quantity, responders, response_rate))")
+    rated = (
+        lookup_join(packages, responders, PACKAGE_KEY)
+        .fillna({"responders": 0})
+        .withColumn("response_rate", ratio("responders", "quantity"))
+    )
+    controls = rated.groupBy(*CAMPAIGN_KEY).agg(
+        F.expr("min(struct(-quantity, package_code, quantity, responders, response_rate)) AS control")
+    )
     z_score = """CASE WHEN package_code != control.package_code AND pooled > 0 AND pooled < 1
                       THEN (response_rate - control.response_rate)
                            / sqrt(pooled * (1 - pooled) * (1 / quantity + 1 / control.quantity)) END"""
     return (
-        lookup_join(packages, responders, PACKAGE_KEY)
-        .fillna({"responders": 0})
-        .withColumn("response_rate", ratio("responders", "quantity"))
-        .withColumn("control", control.over(Window.partitionBy(*CAMPAIGN_KEY)))
+        lookup_join(rated, controls, CAMPAIGN_KEY)
         .withColumn("pooled", F.expr("(responders + control.responders) / (quantity + control.quantity)"))
         .selectExpr(
             *PACKAGE_KEY,

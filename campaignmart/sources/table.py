@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campaignmart.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
-from campaignmart.operators.columns import compare_schemas, conform, empty_frame
+from campaignmart.operators.columns import compare_schemas, conform, empty_frame, quoted
 from campaignmart.operators.joins import lookup_join
 from campaignmart.sources.files import SharedPath
 
@@ -52,11 +52,13 @@ class Table:
     Rows written to a keyed table may carry the flag `is_removed`. Such a row takes its key out of the table
     but is remembered, so that a load can tell a key that was dropped from one that it has never seen.
     Without a declared schema the table takes the columns of its latest write. One job writes at a time.
+    With `by_client`, each client's rows lie in a folder of their own, so reading one client skips the others.
     """
 
-    def __init__(self, path: SharedPath, key: Sequence[str] = (), schema: str | None = None):
+    def __init__(self, path: SharedPath, key: Sequence[str] = (), schema: str | None = None, by_client: bool = False):
         self.path = path
         self.key = list(key)
+        self._by_client = by_client
         self._declaration = schema
         self._spark = path.spark
         self._last_seen = _Commit()
@@ -156,7 +158,7 @@ class Table:
         if not commit.layers:
             parts.append(empty_frame(self._spark, commit.schema or self._declared_schema))
         for place, layer in enumerate(commit.layers):
-            part = self._spark.read.schema(commit.schema).parquet(str(self.path / "layers" / layer.folder))
+            part = self._read_layer(layer, commit.schema)
             if place and layer.supersedes_keys:
                 later_keys.append(part.selectExpr(*self.key, f"{place} AS _later"))
             for scope in layer.deleted:
@@ -197,9 +199,17 @@ class Table:
         rows = conform(self._rows(part), schema).hint("rebalance")
         return _Layer(self._write_layer(rows), part.layers[0].supersedes_keys)
 
+    def _read_layer(self, layer: _Layer, schema: StructType) -> DataFrame:
+        rows = self._spark.read.schema(schema).parquet(str(self.path / "layers" / layer.folder))
+        if not self._by_client:
+            return rows
+        # A partition column comes back last, and null where it was empty.
+        columns = ("coalesce(client, '') AS client" if name == "client" else quoted(name) for name in schema.names)
+        return rows.selectExpr(*columns)
+
     def _write_layer(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet(str(self.path / "layers" / folder))
+        rows.write.parquet(str(self.path / "layers" / folder), partitionBy="client" if self._by_client else None)
         return folder
 
     def _commit(self, previous: _Commit, schema: StructType, layers: list[_Layer]) -> None:

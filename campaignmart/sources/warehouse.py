@@ -92,7 +92,7 @@ class Warehouse:
         loaded, published, control = self.root / "loaded", self.root / "published", self.root / "control"
 
         self.transactions = Table(loaded / "transactions", schema=f"{declared.gift}, {declared.transaction_extras}")
-        self.gift = Table(loaded / "gift", ["gift_bronze_sk"], declared.gift)
+        self.gift = Table(loaded / "gift", ["gift_bronze_sk"], declared.gift, by_client=True)
         self.donor = Table(loaded / "donor", ["client", "donor_id"], declared.donor)
         self.source_code = Table(loaded / "source_code", schema=declared.source_code)
         self.source_code_missing = Table(loaded / "source_code_missing", schema=SOURCE_CODE_MISSING)
@@ -100,8 +100,8 @@ class Warehouse:
         self.response_curve = Table(loaded / "response_curve")
         self.rejected_gifts = Table(loaded / "rejected_gifts")
 
-        self.published_gift = Table(published / "gift", self.gift.key)
-        self.published_donor = Table(published / "donor", self.donor.key)
+        self.published_gift = Table(published / "gift", self.gift.key, by_client=True)
+        self.published_donor = Table(published / "donor", self.donor.key, by_client=True)
         self.published_source_code = Table(published / "source_code")
         self.published_budget = Table(published / "budget")
         self.published_response_curve = Table(published / "response_curve")

@@ -1,15 +1,24 @@
 """Folders of raw files as streams, and the replay of a stored table through a streaming job."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from campaignmart.sources.files import SharedPath
 from campaignmart.sources.raw import SCHEMAS, RawTables
 from campaignmart.sources.scratch import new_folder
 
 REPLAY_DELIVERIES = 3
+# Spark can't merge the small partitions of a stateful stream, so a replay sizes them by its input.
+REPLAY_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 def stream_table(spark: SparkSession, table: str, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -20,9 +29,25 @@ def stream_table(spark: SparkSession, table: str, folder: str, max_files_per_bat
     return reader.parquet(folder)
 
 
-def drain(job: DataStreamWriter, checkpoint: str) -> None:
-    """Resume the job from its checkpoint, process the files that have arrived, and stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None) -> StreamingQuery:
+    """Start or resume the job, with at most `partitions` shuffle partitions.
+
+    State grows with the gifts, so it is kept in RocksDB, off the heap, unless the session names another store.
+    A stream copies the session's settings when it starts; the caller's are put back afterwards.
+    """
+    with _starting:
+        earlier = {name: spark.conf.get(name, None) for name in (_STATE_STORE, _PARTITIONS)}
+        try:
+            spark.conf.set(_STATE_STORE, earlier[_STATE_STORE] or _ROCKS_DB)
+            if partitions:
+                spark.conf.set(_PARTITIONS, min(partitions, int(spark.conf.get(_PARTITIONS))))
+            return job.start(checkpointLocation=checkpoint)
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def replay(
@@ -35,7 +60,10 @@ def replay(
 
     All rows are dealt into deliveries regardless of their stamps. The job stops after each and resumes for the next.
     """
-    spark, folder = raw.spark, new_folder(raw.spark, "replay")
+    spark = raw.spark
+    size = sum(SharedPath(spark, raw.path(table)).size() for table in columns)
+    partitions = max(spark.sparkContext.defaultParallelism, size // REPLAY_BYTES_PER_PARTITION)
+    folder = new_folder(spark, "replay")
     try:
         for table, names in columns.items():
             dealt = raw.read(table).select(*names, (F.monotonically_increasing_id() % deliveries).alias("delivery"))
@@ -46,6 +74,7 @@ def replay(
                 delivery.make_folder()
                 delivery.move_to(folder / "arrived" / table / str(number))
             streams = [stream_table(spark, table, str(folder / "arrived" / table)) for table in columns]
-            drain(job(*streams), str(folder / "checkpoint"))
+            until_caught_up = job(*streams).trigger(availableNow=True)
+            start(spark, until_caught_up, str(folder / "checkpoint"), partitions).awaitTermination()
     finally:
         folder.remove()

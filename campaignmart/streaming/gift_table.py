@@ -70,7 +70,7 @@ def merge_into(gifts: DataFrame, table: Table, *followers: Follower) -> DataStre
     """
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        keys = batch.select(GIFT_KEY)
+        keys = batch.select(GIFT_KEY).distinct()
         stored = table.read_with_removed(lambda rows: rows.join(keys, GIFT_KEY, "left_semi"))
         with temporary_data(batch.sparkSession):
             changes = materialize(newer_versions(gift_versions(batch, *CORE_COLUMNS), stored))

@@ -5,13 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.warehouse import Warehouse
 from campaignmart.streaming import gift_table, intake
-from campaignmart.streaming.files import stream_table
+from campaignmart.streaming.files import start, stream_table
 
 
 def start_streams(
     raw: RawTables, warehouse: Warehouse, interval: str | None = None, max_files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
-    """Start or resume the jobs. The raw gift table, and the delete log if there is one, must be folders.
+    """Start or resume the jobs. The raw gifts must be a folder, and so must a delete log, from the first start on.
 
     They look for files every `interval`, such as "5 minutes"; without one they stop when they have caught up.
     Their checkpoints lie in the warehouse, beside the tables that they belong to.
@@ -32,4 +32,4 @@ def start_streams(
     }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoints = warehouse.root / "control" / "stream_checkpoints"
-    return [job.trigger(**trigger).start(checkpointLocation=str(checkpoints / name)) for name, job in jobs.items()]
+    return [start(raw.spark, job.trigger(**trigger), str(checkpoints / name)) for name, job in jobs.items()]

@@ -1,6 +1,7 @@
 """Stored tables, scratch folders and the reading of raw tables."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from campaignmart.plans.planning import budget_load, response_curve_load
 from campaignmart.sources import scratch
 from campaignmart.sources.files import OwnFolder, SharedPath
 from campaignmart.sources.table import Table
-from tests.support import at, deliver, frame, rows
+from tests.support import at, deliver, executed_plan, frame, rows
 
 SCHEMA = "id int, client string, value int"
 
@@ -76,6 +77,15 @@ def test_a_key_that_moved_does_not_return_when_its_new_client_is_deleted(spark,
     assert rows(table.read()) == [(2, None, 2)]
 
 
+def test_client_folders_keep_odd_names_and_are_skipped_when_not_asked_for(spark, tmp_path):
+    table = Table(SharedPath(spark, tmp_path), ["id"], SCHEMA, by_client=True)
+    values = [(key, client, key) for key, client in enumerate(["", "007", "a/b", "x=y %", "O'Neil", "_under", " é"])]
+    table.overwrite(frame(spark, SCHEMA, values))
+    table.merge(frame(spark, SCHEMA, []))
+    assert rows(table.read()) == values
+    assert re.search(r"PartitionFilters: \[[^\]]*007", executed_plan(table.read().where("client = '007'")))
+
+
 def test_readers_see_neither_failed_nor_later_writes(spark, table):
     table.overwrite(frame(spark, SCHEMA, [(1, "a", 1)]))
     before = table.read()
