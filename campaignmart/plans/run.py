@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +92,11 @@ class Run:
 
     def own(self, rows: DataFrame) -> DataFrame:
         """The rows of this run's clients."""
-        return rows if self.clients is None else rows.where(F.col("client").isin(*self.clients))
+        return rows if self.clients is None else rows.where(self._is_own)
+
+    @cached_property
+    def _is_own(self) -> Column:
+        return F.col("client").isin(*self.clients)
 
     def client_rows(self) -> DataFrame:
         """One row per client of this run; the configured clients if it runs over whole tables."""
