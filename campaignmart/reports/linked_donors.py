@@ -20,13 +20,14 @@ def moved_gift_links(raw_gifts: DataFrame) -> DataFrame:
     """Link every id that a record has carried to the smallest of them: as good as all pairs, and far fewer."""
     record = [GIFT_KEY, "client"]
     carried = clean_text(raw_gifts.select(GIFT_KEY, *DONOR_KEY)).where("donor_id IS NOT NULL")
-    moved = (
+    # Few records ever move. Once their number is known, Spark can usually look them up without a second shuffle.
+    moved = materialize(
         carried.groupBy(*record)
         .agg(F.expr("min(donor_id) AS group_id"), F.expr("max(donor_id) AS largest"))
         .where("group_id != largest")
         .drop("largest")
     )
-    linked = lookup_join(carried.distinct(), moved, record, "inner").where("donor_id != group_id")
+    linked = lookup_join(carried, moved, record, "inner").where("donor_id != group_id")
     return linked.select(*DONOR_KEY, "group_id").distinct()
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import fnmatch
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -40,8 +39,8 @@ class SharedPath:
         """The sorted names in the folder that fit a glob pattern, none if it is absent."""
         if not self.exists():
             return []
-        names = [entry.getPath().getName() for entry in self._system.listStatus(self._handle)]
-        return sorted(fnmatch.filter(names, pattern))
+        fits = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._handle, fits))
 
     def make_folder(self) -> None:
         """Create the folder unless it is there."""

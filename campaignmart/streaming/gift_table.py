@@ -37,6 +37,7 @@ Follower = Callable[[DataFrame, int], None]
 
 
 def streamed_gifts(warehouse: Warehouse) -> Table:
+    """The gift table that `merge_into` keeps."""
     schema = """
         gift_bronze_sk bigint, client string, donor_id string, gift_date timestamp_ntz, gift_amount decimal(18,2),
         source_code string, campaign_code string, update_ts timestamp_ntz"""
@@ -44,6 +45,7 @@ def streamed_gifts(warehouse: Warehouse) -> Table:
 
 
 def streamed_donors(warehouse: Warehouse) -> Table:
+    """The donor totals that `donor_follower` keeps."""
     schema = """
         client string, donor_id string, gifts bigint, gift_total decimal(28,2), max_gift_amount decimal(18,2),
         first_gift_date timestamp_ntz, last_gift_date timestamp_ntz"""
@@ -51,6 +53,7 @@ def streamed_donors(warehouse: Warehouse) -> Table:
 
 
 def streamed_returns(warehouse: Warehouse) -> Table:
+    """The totals per campaign and week that `weekly_returns_follower` keeps."""
     schema = f"""
         client string, campaign_code string, week_start date, gifts bigint, revenue decimal(28,2), {BATCH} bigint"""
     return warehouse.table("weekly_returns", "client", "campaign_code", "week_start", schema=schema)
@@ -72,8 +75,10 @@ def merge_into(gifts: DataFrame, table: Table, *followers: Follower) -> DataStre
     def merge_batch(batch: DataFrame, number: int) -> None:
         keys = batch.select(GIFT_KEY).distinct()
         stored = table.read_with_removed(lambda rows: rows.join(keys, GIFT_KEY, "left_semi"))
+        changes = newer_versions(gift_versions(batch, *CORE_COLUMNS), stored)
         with temporary_data(batch.sparkSession):
-            changes = materialize(newer_versions(gift_versions(batch, *CORE_COLUMNS), stored))
+            if followers:
+                changes = materialize(changes)
             for follow in followers:
                 follow(changes, number)
             table.merge(changes.drop("previous"))

@@ -20,6 +20,7 @@ _VERSION = (GIFT_KEY, "update_ts", "client")
 
 
 def delivery_counts(warehouse: Warehouse) -> Table:
+    """The table that `count_deliveries` keeps."""
     schema = f"""
         client string, load_day date, versions bigint, dated bigint, missing_donor_ids bigint,
         missing_gift_ids bigint, {BATCH} bigint"""
@@ -27,6 +28,7 @@ def delivery_counts(warehouse: Warehouse) -> Table:
 
 
 def unlisted_codes(warehouse: Warehouse) -> Table:
+    """The table that `watch_unlisted_codes` keeps."""
     schema = f"""
         client string, source_code string, versions bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,
         {BATCH} bigint"""
