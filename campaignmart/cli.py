@@ -19,14 +19,16 @@ from campaignmart.streaming.service import start_streams
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("campaignmart").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    if options.verbose:
+        logging.getLogger("campaignmart").setLevel(logging.INFO)
     return options.command(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="campaignmart", description=__doc__)
+    parser.add_argument("-v", "--verbose", action="store_true", help="also show what goes into the run log")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command) -> argparse.ArgumentParser:

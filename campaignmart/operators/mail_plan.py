@@ -29,7 +29,8 @@ def merge_twin_codes(plan: DataFrame) -> DataFrame:
 def first_drops(plan: DataFrame, *columns: str) -> DataFrame:
     """The row that stands for each source code, the one with the lowest key, with the named columns."""
     coded = plan.where("source_code IS NOT NULL").select(PLAN_KEY, *CODE_KEY, *columns)
-    return first_per_key(coded, CODE_KEY, F.expr(f"struct({PLAN_KEY} IS NULL, {', '.join((PLAN_KEY, *columns))})"))
+    # Rows that a hook added have no key. They come last, in the order of their values.
+    return first_per_key(coded, CODE_KEY, F.struct(F.isnull(PLAN_KEY), PLAN_KEY, *columns))
 
 
 def planned_codes(plan: DataFrame) -> DataFrame:

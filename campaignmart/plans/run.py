@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
@@ -18,6 +19,8 @@ from campaignmart.sources.raw import RawTables
 from campaignmart.sources.table import Table
 from campaignmart.sources.warehouse import INGESTED, MODIFIED, Declarations, Warehouse
 
+log = logging.getLogger(__name__)
+
 # The run time of the self-contained jobs. It is fixed so that they return the same rows whenever they run.
 FIXED_RUN_TIME = datetime(2025, 4, 1)
 MAX_CLIENTS = 10_000
@@ -138,7 +141,11 @@ class Run:
     def record(self, step: str, outcomes: DataFrame, succeeded: Column, detail: Column) -> None:
         """Add a line to the run log for each row, that is each client, of `outcomes`."""
         line = {"run_ts": moment(self.stamp), "step": F.lit(step), "succeeded": succeeded, "detail": detail}
-        self.warehouse.run_log.append(outcomes.withColumns(line))
+        lines = outcomes.withColumns(line)
+        self.warehouse.run_log.append(lines)
+        if log.isEnabledFor(logging.INFO):
+            for client, text in collect_per_client(lines.select("client", "detail")):
+                log.info("%s, %s: %s", client, step, text)
 
     def marks(self, stage: str) -> DataFrame:
         """The stored marks of this run's clients at a stage."""

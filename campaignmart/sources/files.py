@@ -61,10 +61,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def move_to(self, target: SharedPath) -> bool:
-        """Rename in one step. False if the target is taken."""
+    def move_to(self, target: SharedPath) -> None:
+        """Rename in one step. Raises `FileExistsError` if the target is taken."""
         self._system.mkdirs(target._handle.getParent())
-        return not target.exists() and self._system.rename(self._handle, target._handle)
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            error = FileExistsError if target.exists() else OSError
+            raise error(f"Could not move {self} to {target}.")
 
 
 class OwnFolder(SharedPath):

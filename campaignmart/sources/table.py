@@ -217,8 +217,10 @@ class Table:
         content = {"number": number, "schema": schema.jsonValue(), "layers": [asdict(layer) for layer in layers]}
         draft = self.path / "commits" / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(content))
-        if not draft.move_to(self._commit_file(number)):
-            raise ConcurrentWriteError(f"Another job wrote to {self.path} first; this write was not applied.")
+        try:
+            draft.move_to(self._commit_file(number))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another job wrote to {self.path} first; this write is void.") from error
         self._last_seen = _Commit(number, schema, layers)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignmart.operators import checks
+from campaignmart.operators.source_codes import giving_periods, placeholder_codes
 from campaignmart.plans import incremental
 from campaignmart.plans.publishing import publish_changes
 from campaignmart.plans.run import Run
@@ -124,6 +125,13 @@ def test_replacing_inferred_codes_twice_changes_nothing(spark, run):
         assert rows(table.read()) == [("acorn", "NEW", 4, "inferred from trx"), stored[0]]
 
 
+def test_an_extra_placeholder_covers_a_fiscal_year_that_has_just_begun(spark):
+    gifts = frame(spark, "client string, gift_date timestamp_ntz", [("acorn", at("2023-08-01"))])
+    config = frame(spark, "client string, first_month int", [("acorn", 7)])
+    placeholders = placeholder_codes(giving_periods(config, gifts, at(LATER)), config, extra_years=1)
+    assert rows(placeholders, "source_code_key", "fy") == [(0, 2022), (1, 2023), (2, 2024), (3, None)]
+
+
 def test_placeholders_fall_back_to_stored_gifts_and_then_to_the_run_date(spark, run, tmp_path):
     deliver(tmp_path, client_config=[settings(client) for client in ("acorn", "birch", "cedar")])
     stored = [(1, "acorn", at("2001-01-01")), (2, "birch", at("2010-01-01"))]

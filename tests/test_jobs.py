@@ -41,3 +41,10 @@ def test_job_returns_what_its_sql_states(results, folders, name, tables):
 
 def test_every_job_says_what_it_is_for():
     assert all(job.__doc__ for job in all_jobs().values())
+
+
+def test_the_coverage_of_campaign_groups_is_reported(spark, messy_dir, caplog):
+    with caplog.at_level("INFO", logger="campaignmart"):
+        own = EXACT_JOBS["campaign_group_backfill"](spark, messy_dir).where("client = 'birch'")
+    codes, grouped = own.selectExpr("count(*)", "count(campaign_group)").first()
+    assert f"birch, missing source codes: {codes} not in the mail plan, {grouped} of them" in caplog.text

@@ -55,6 +55,7 @@ def test_streams_end_up_right(spark, tmp_path, monkeypatch, failing):
         for stream in start_streams(raw, warehouse):
             stream.awaitTermination()
 
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert rows(gift_table.streamed_gifts(warehouse).read(), "gift_bronze_sk", "gift_amount") == [(3, 3), (4, 4)]
     donors = gift_table.streamed_donors(warehouse).read()
     assert rows(donors, "donor_id", "gifts", "gift_total", "max_gift_amount") == [("kept", 2, 7, 4)]
