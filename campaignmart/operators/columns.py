@@ -104,7 +104,7 @@ def quoted(name: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame without rows, which the optimizer prunes from unions and joins."""
-    return conform(spark.range(0).limit(0).drop("id"), schema)
+    return conform(spark.range(1).where("false").drop("id"), schema)
 
 
 def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -26,8 +26,9 @@ def add_to_totals(
     with temporary_data(steps.sparkSession):
         touched = materialize(steps.groupBy(*table.key).agg(*aggregates))
         stored = table.read_with_removed(lambda rows: lookup_join(rows, touched, table.key, "left_semi"))
+        # Starting from the stored rows runs this in the table's session; a stateful stream's own can't adapt plans.
         combined = (
-            touched.unionByName(stored, allowMissingColumns=True)
+            stored.unionByName(touched, allowMissingColumns=True)
             .groupBy(*table.key)
             .agg(*aggregates, F.max(BATCH).alias(BATCH))
         )

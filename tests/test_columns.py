@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from campaignmart.operators import columns
 from campaignmart.sources.exports import as_raw_table
 from campaignmart.sources.raw import SCHEMAS
-from tests.support import frame, rows
+from tests.support import executed_plan, frame, rows
 
 
 def export(spark, headers, *values):
@@ -30,6 +30,11 @@ def test_conform_never_fails(spark):
     assert rows(conformed) == [(datetime(2024, 1, 2), None, None, None)]
 
 
+def test_an_empty_frame_vanishes_from_joins(spark):
+    empty = columns.empty_frame(spark, StructType.fromDDL("id bigint"))
+    assert "Join" not in executed_plan(empty.join(spark.range(5), "id", "left"))
+
+
 def test_schemas_are_compared_without_regard_to_order(spark):
     old, new = StructType.fromDDL("a int, b int, c int"), StructType.fromDDL("d int, c string, a int")
     assert columns.compare_schemas(old, new) == columns.SchemaDifference(["d"], ["b"], {"c": ("int", "string")})
