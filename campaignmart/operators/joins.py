@@ -1,19 +1,18 @@
 """Joins that stay balanced when one key, such as the anonymous donor or a blank code, holds much of a table."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.sources.files import SharedPath
-
 MAX_SETTINGS_BYTES = 8 * 1024 * 1024
 
 _SAMPLE_ONE_IN = 64
 _MIN_ROWS_PER_PIECE = 512
 _MAX_SALTED_KEYS = 256
 _SALTS_PER_PARTITION = 8
+# The hash column that `lookup_join` adds can at most double a lookup's size.
+_KEY_HASH_ALLOWANCE = 2
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -21,14 +20,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the frame's size, from the sizes of the files behind it. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def with_settings(rows: DataFrame, settings: DataFrame, *columns: str) -> DataFrame:
     """Add columns from a settings table with one row per client; they are null for a client without a row.
 
-    The settings are broadcast if the files behind them are small, and joined by a shuffle otherwise.
+    The settings are broadcast if they are small, and joined by a shuffle otherwise.
     """
     lookup = settings.select("client", *columns)
-    sizes = [SharedPath(rows.sparkSession, unquote(name)).size() for name in lookup.inputFiles()]
-    if sizes and sum(sizes) <= MAX_SETTINGS_BYTES:
+    if estimated_bytes(lookup) <= MAX_SETTINGS_BYTES:
         return rows.join(F.broadcast(lookup), "client", "left")
     return lookup_join(rows, lookup, ["client"])
 
@@ -64,8 +67,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key
     """`lookup_join` for tables of single gifts, which deals the rows of the largest keys over many tasks.
 
     Rows of such a key get a salt from their `row_key`, and only its lookup row is copied once per salt. All other
-    keys are joined unsalted, so the result is the same whichever keys are picked.
+    keys are joined unsalted, so the result is the same whichever keys are picked. A lookup that Spark will
+    broadcast needs no salt at all.
     """
+    if estimated_bytes(lookup) * _KEY_HASH_ALLOWANCE <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return lookup_join(rows, lookup, keys, how)
     pieces = F.coalesce(F.try_element_at(_pieces_per_key(rows, keys, row_key), F.xxhash64(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), pieces))
     copies = lookup.withColumn("_pieces", pieces).withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))"))

@@ -1,4 +1,4 @@
-"""Every exact job against its SQL, on the sample tables and on messy ones."""
+"""Every exact job against its SQL: on the sample tables, and on messy ones with the joins that large tables get."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,9 +20,11 @@ def folders(sample_dir, messy_dir):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected jobs, started side by side: on small tables each mostly waits for Spark to plan."""
+    sessions = {"sample": spark, "messy": spark.newSession()}
+    sessions["messy"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, tables: str):
-        return EXACT_JOBS[name](spark, folders[tables]).toArrow()
+        return EXACT_JOBS[name](sessions[tables], folders[tables]).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
