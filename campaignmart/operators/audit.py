@@ -13,7 +13,7 @@ from campaignmart.operators.gifts import (
     newest_gifts,
     with_outcome,
 )
-from campaignmart.operators.joins import lookup_join
+from campaignmart.operators.joins import lookup_join, salted_join
 from campaignmart.operators.mail_plan import CODE_KEY, PLAN_KEY
 from campaignmart.operators.rules import RULE_COLUMNS, flag_suppressed
 
@@ -85,5 +85,5 @@ def account_for_rows(raw_gifts: DataFrame, rules: DataFrame) -> DataFrame:
     kinds = """inline(array(
         struct(if(update_ts <=> newest_ts, outcome, 'superseded') AS outcome, 1L AS copies),
         struct('repeat' AS outcome, count - 1 AS copies)))"""
-    versions = raw_gifts.groupBy(*described).count().join(outcomes, GIFT_KEY)
+    versions = salted_join(raw_gifts.groupBy(*described).count(), outcomes, [GIFT_KEY], "update_ts", "inner")
     return versions.selectExpr(*described, kinds).where("copies > 0")

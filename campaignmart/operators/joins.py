@@ -11,8 +11,6 @@ _SAMPLE_ONE_IN = 64
 _MIN_ROWS_PER_PIECE = 512
 _MAX_SALTED_KEYS = 256
 _SALTS_PER_PARTITION = 8
-# The hash column that `lookup_join` adds can at most double a lookup's size.
-_KEY_HASH_ALLOWANCE = 2
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -70,7 +68,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key
     keys are joined unsalted, so the result is the same whichever keys are picked. A lookup that Spark will
     broadcast needs no salt at all.
     """
-    if estimated_bytes(lookup) * _KEY_HASH_ALLOWANCE <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if _will_be_broadcast(lookup):
         return lookup_join(rows, lookup, keys, how)
     pieces = F.coalesce(F.try_element_at(_pieces_per_key(rows, keys, row_key), F.xxhash64(*keys)), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), pieces))
@@ -78,6 +76,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key
     return lookup_join(salted, copies.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
+def distinct_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of an inner `lookup_join`. Copies of a row are folded before they could meet in one task."""
+    if _will_be_broadcast(lookup):
+        return lookup_join(rows, lookup, keys, "inner").distinct()
+    return lookup_join(rows.distinct(), lookup, keys, "inner")
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether the lookup stays under Spark's threshold with the hash column, which can at most double it."""
+    return 2 * estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def estimate_key_sizes(rows: DataFrame, keys: Sequence[str], *row_key: str) -> DataFrame:
     """The `key_hash` and rough `size` of every key but the small ones, to steer partitioning and nothing else.
 

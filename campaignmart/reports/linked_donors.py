@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY, clean_text
-from campaignmart.operators.joins import lookup_join, salted_join
+from campaignmart.operators.joins import distinct_matches, lookup_join, salted_join
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def moved_gift_links(raw_gifts: DataFrame) -> DataFrame:
         .where("group_id != largest")
         .drop("largest")
     )
-    linked = lookup_join(carried, moved, record, "inner").where("donor_id != group_id")
+    linked = distinct_matches(carried, moved, record).where("donor_id != group_id")
     return linked.select(*DONOR_KEY, "group_id").distinct()
 
 
