@@ -62,7 +62,7 @@ def lookup_join(
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:
-    """`lookup_join` for tables of single gifts, which deals the rows of the largest keys over many tasks.
+    """`lookup_join` for rows that may crowd on a few keys. It deals the rows of the largest keys over many tasks.
 
     Rows of such a key get a salt from their `row_key`, and only its lookup row is copied once per salt. All other
     keys are joined unsalted, so the result is the same whichever keys are picked. A lookup that Spark will
