@@ -4,16 +4,18 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Sequence
+from pathlib import Path
 
 from campaignmart.catalog import all_jobs
 from campaignmart.hooks import Hooks
 from campaignmart.operators.exports import FULL, INCREMENTAL
+from campaignmart.plans.imports import import_lines
 from campaignmart.plans.loads import run_load
 from campaignmart.plans.run import Run
 from campaignmart.session import build_session
-from campaignmart.sources.exports import USUAL_RENAMES, as_raw_table
+from campaignmart.sources.exports import KINDS, as_files_and_lines
 from campaignmart.sources.raw import RawTables
-from campaignmart.sources.warehouse import Warehouse
+from campaignmart.sources.warehouse import Declarations, Warehouse
 from campaignmart.streaming.service import start_streams
 
 
@@ -42,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mode", choices=[FULL, INCREMENTAL], help="by default, chosen per client")
     load.add_argument("--client", action="append", help="load only this client; may be repeated")
     load.add_argument("--hooks", type=pkgutil.resolve_name, metavar="MODULE:NAME", help="a Hooks object")
-    load.add_argument("--declarations", type=pkgutil.resolve_name, metavar="MODULE:NAME", help="a Declarations object")
+    load.add_argument("--declarations", type=Path, metavar="FILE", help="further columns to store, as JSON")
 
     stream = add("stream", _stream)
     stream.add_argument("raw", help="folder of the raw tables, into which files arrive")
@@ -51,12 +53,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
 
     export = add("import", _import)
-    export.add_argument("table", choices=list(USUAL_RENAMES))
+    export.add_argument("table", choices=list(KINDS))
     export.add_argument("client")
     export.add_argument("export", help="the client's file or folder")
     export.add_argument("raw", help="folder of the raw tables")
+    export.add_argument("warehouse", help="where lines with unreadable cells are kept")
+    export.add_argument("--first-line", type=int, required=True, help="a number above all lines and keys in use")
     export.add_argument("--format", default="csv", choices=["csv", "parquet", "json", "orc"])
-    export.add_argument("--first-key", type=int, help="for an export without row keys: a number above all keys in use")
+    export.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"), help="database names")
 
     job = add("job", _job)
     job.add_argument("name", choices=list(all_jobs()), metavar="name")
@@ -70,19 +74,17 @@ def _parser() -> argparse.ArgumentParser:
 def _load(options: argparse.Namespace) -> int:
     """Load, check and publish the reporting tables. The status is 1 if any client was not published."""
     spark = build_session()
-    run = Run(
-        RawTables(spark, options.raw),
-        Warehouse(spark, options.warehouse, options.declarations),
-        hooks=options.hooks or Hooks(),
-        clients=options.client and tuple(options.client),
-    )
-    report = run_load(run, options.mode)
+    declarations = options.declarations and Declarations.from_json(options.declarations.read_text(encoding="utf-8"))
+    warehouse = Warehouse(spark, options.warehouse, declarations)
+    run = Run(RawTables(spark, options.raw), warehouse, hooks=options.hooks or Hooks())
+    report = run_load(run.only(options.client) if options.client else run, options.mode)
     for client in report.published:
         print(f"{client}: published")
     for client in report.blocked:
         print(f"{client}: loaded, but blocked by its checks")
-    for client, reason in report.failed.items():
-        print(f"{client}: failed: {reason}")
+    for reason, clients in report.failed.items():
+        for client in clients:
+            print(f"{client}: failed: {reason}")
     return int(bool(report.blocked or report.failed))
 
 
@@ -101,12 +103,17 @@ def _stream(options: argparse.Namespace) -> int:
 
 
 def _import(options: argparse.Namespace) -> int:
-    """Append a client's export, whatever its headers, to a raw table."""
-    reader = build_session().read.format(options.format)
+    """Append a client's export, whatever its headers, to a raw table. Importing it again adds nothing."""
+    spark, kind = build_session(), KINDS[options.table]
+    reader = spark.read.format(options.format)
     if options.format == "csv":
         reader = reader.options(header=True, multiLine=True, escape='"')
-    rows = as_raw_table(reader.load(options.export), options.table, options.client, first_key=options.first_key)
-    rows.write.mode("append").parquet(f"{options.raw}/{options.table}.parquet")
+    export = reader.load(options.export)
+    files, lines = as_files_and_lines(export, kind, options.client, options.first_line, dict(options.rename))
+    run = Run(RawTables(spark, options.raw), Warehouse(spark, options.warehouse)).only([options.client])
+    import_lines(run, kind, files, lines)
+    for row in run.own(run.warehouse.unreadable_cells.read()).toLocalIterator():
+        print(f"{row.table_name}.{row.column_name}: {row.cells} unreadable cells so far")
     return 0
 
 

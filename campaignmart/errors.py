@@ -1,6 +1,19 @@
 """Errors that callers of the loads are expected to handle."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+
+from pyspark import errors
+
+# What bad values cause, in a load's own steps or a hook's. Anything else is no fault of a client's.
+DATA_ERRORS = (
+    ArithmeticError,
+    errors.ArithmeticException,
+    errors.ArrayIndexOutOfBoundsException,
+    errors.DateTimeException,
+    errors.NumberFormatException,
+    errors.PythonException,
+    errors.SparkRuntimeException,
+)
 
 
 class MissingTableError(FileNotFoundError):
@@ -18,10 +31,10 @@ class ConcurrentWriteError(RuntimeError):
 class ClientError(RuntimeError):
     """A load cannot go on for some clients; the other clients are not affected."""
 
-    def __init__(self, clients: Iterable[str], reason: str):
-        self.clients = tuple(clients)
+    def __init__(self, clients: Collection[str], reason: str):
+        self.clients = clients
         self.reason = reason
-        super().__init__(f"{', '.join(self.clients)}: {reason}")
+        super().__init__(f"{clients}: {reason}")
 
 
 def describe(error: BaseException) -> str:

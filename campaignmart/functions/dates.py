@@ -1,6 +1,6 @@
 """Calendar arithmetic. No result depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from campaignmart.functions import ColumnOrName, column
 
 
+def now() -> datetime:
+    """The current time in UTC, without a zone like every timestamp in the tables."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: datetime) -> Column:
     """A timestamp literal without a time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
@@ -30,6 +35,14 @@ def sheet_date(text: ColumnOrName) -> Column:
     return F.regexp_extract(iso, r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
 
 
+def export_timestamp(text: ColumnOrName) -> Column:
+    """A valid yyyy-MM-dd or M/d/yyyy date with an optional time of day to the microsecond; else null."""
+    day = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})"
+    time = r"([ T]([01][0-9]|2[0-3])(:[0-5][0-9]){2}(\.[0-9]{1,6})?)?"
+    iso = F.regexp_replace(text, r"^([0-9]+)/([0-9]+)/([0-9]{4})", "$3-$1-$2")
+    return F.when(column(text).rlike(rf"^{day}{time}\z"), iso.try_cast("timestamp_ntz"))
+
+
 def whole_seconds(timestamp: ColumnOrName) -> Column:
     """The timestamp without its fraction of a second."""
     return column(timestamp) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), timestamp) % 1)

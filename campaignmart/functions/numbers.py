@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType
 
 from campaignmart.functions import ColumnOrName, column
 
 MONEY_TOTAL = "decimal(28,2)"
 
 _SHEET_NUMBER = r"^[+-]?[0-9]{1,15}(\.[0-9]+)?\z"
+_DIGITS = r"([0-9]+|[0-9]{1,3}(,[0-9]{3}){1,5})"
 _INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
 
 
@@ -23,6 +24,20 @@ def sheet_count(text: ColumnOrName) -> Column:
     return F.when(column(text).rlike(_SHEET_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
+def export_count(text: ColumnOrName) -> Column:
+    """Up to 15 digits, with or without commas between thousands; else null."""
+    digits = F.replace(text, F.lit(","))
+    return F.when(column(text).rlike(rf"^{_DIGITS}\z") & (F.length(digits) <= 15), digits.try_cast("bigint"))
+
+
+def export_amount(text: ColumnOrName, data_type: DecimalType) -> Column:
+    """Money such as '12.5' or '-$1,250.00' that the type holds without rounding; else null."""
+    plain = F.translate(text, "$,", "")
+    well_formed = column(text).rlike(rf"^-?\$?{_DIGITS}(\.[0-9]{{1,{data_type.scale}}})?\z")
+    too_long = plain.rlike(f"[0-9]{{{data_type.precision - data_type.scale + 1}}}")
+    return F.when(well_formed & ~too_long, plain.try_cast(data_type))
+
+
 def strict_integer(text: ColumnOrName, data_type: DataType | str) -> Column:
     """An optional sign and digits within the type's range; null for anything else, '17.0' included."""
     text = column(text)

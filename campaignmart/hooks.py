@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignmart.clients import Clients
 from campaignmart.errors import ClientError, describe
 from campaignmart.session import concurrently
 from campaignmart.sources.scratch import materialize
@@ -44,15 +45,15 @@ class Hook:
     name: str
     stage: Stage
     function: Callable
-    clients: tuple[str, ...]
+    clients: Clients
     optional: bool = False
 
 
 @dataclass(frozen=True)
 class HookFailure:
-    """A hook that failed for a client without stopping its load."""
+    """A hook that failed for some clients without stopping their load."""
 
-    client: str
+    clients: Clients
     hook: Hook
     error: str
 
@@ -72,25 +73,22 @@ class Hooks:
         self, name: str, stage: Stage, function: Callable, clients: Iterable[str], optional: bool = False
     ) -> Hooks:
         """Add a hook and return the registry."""
-        self._hooks.append(Hook(name, stage, function, tuple(clients), optional))
+        self._hooks.append(Hook(name, stage, function, Clients.of(clients), optional))
         return self
 
     def for_clients(self, clients: Collection[str] | None) -> Hooks:
         """A registry without failures in which only these clients, or all if None, have their hooks."""
-        return Hooks(
-            replace(hook, clients=tuple(client for client in hook.clients if clients is None or client in clients))
-            for hook in self._hooks
-        )
+        return Hooks(hook if clients is None else replace(hook, clients=hook.clients & clients) for hook in self._hooks)
 
     def apply(self, stage: Stage, rows: DataFrame, *context: DataFrame) -> DataFrame:
         """Pass each client's rows through its hooks. Columns that a hook adds are null for the other clients."""
         groups = self._clients_by_chain(stage)
         if not groups:
             return rows
-        parts = _split(rows, list(groups.values()))
+        parts = _split(rows, [clients for _, clients in groups])
         branches = (
             partial(self._apply_chain, chain, clients, own, context)
-            for (chain, clients), own in zip(groups.items(), parts[1:], strict=True)
+            for (chain, clients), own in zip(groups, parts[1:], strict=True)
         )
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(union, concurrently(rows.sparkSession, *branches), parts[0])
@@ -104,18 +102,20 @@ class Hooks:
                 except Exception as error:
                     self._fail(hook, hook.clients, error)
 
-    def _clients_by_chain(self, stage: Stage) -> dict[tuple[Hook, ...], list[str]]:
+    def _clients_by_chain(self, stage: Stage) -> list[tuple[list[Hook], Clients]]:
         """Clients with the same hooks share a branch of the plan."""
-        groups: dict[tuple[Hook, ...], list[str]] = {}
-        hooks = [hook for hook in self._hooks if hook.stage is stage]
-        for client in sorted({client for hook in hooks for client in hook.clients}):
-            groups.setdefault(tuple(hook for hook in hooks if client in hook.clients), []).append(client)
+        hooks = [hook for hook in self._hooks if hook.stage is stage and hook.clients]
+        groups = [([], reduce(Clients.__or__, (hook.clients for hook in hooks)))] if hooks else []
+        for hook in hooks:
+            with_hook = [([*chain, hook], clients & hook.clients) for chain, clients in groups]
+            without_hook = [(chain, clients - hook.clients) for chain, clients in groups]
+            groups = [(chain, clients) for chain, clients in with_hook + without_hook if clients]
         return groups
 
     def _apply_chain(
-        self, chain: Iterable[Hook], clients: list[str], rows: DataFrame, context: Iterable[DataFrame]
+        self, chain: Iterable[Hook], clients: Clients, rows: DataFrame, context: Iterable[DataFrame]
     ) -> DataFrame:
-        context = [frame.where(F.col("client").isin(clients)) for frame in context]
+        context = [clients.keep(frame) for frame in context]
         for hook in chain:
             try:
                 result = hook.function(rows, *context)
@@ -125,20 +125,21 @@ class Hooks:
                 self._fail(hook, clients, error)
         return rows
 
-    def _fail(self, hook: Hook, clients: Collection[str], error: Exception) -> None:
+    def _fail(self, hook: Hook, clients: Clients, error: Exception) -> None:
         if not (hook.optional or hook.stage is Stage.PUBLISHED):
             raise ClientError(clients, f"hook {hook.name} failed: {describe(error)}") from error
-        log.warning("Optional hook %s failed for %s: %s", hook.name, ", ".join(clients), describe(error))
-        self.failures.extend(HookFailure(client, hook, describe(error)) for client in clients)
+        log.warning("Optional hook %s failed for %s: %s", hook.name, clients, describe(error))
+        self.failures.append(HookFailure(clients, hook, describe(error)))
 
 
-def _split(rows: DataFrame, groups: list[list[str]]) -> list[DataFrame]:
+def _split(rows: DataFrame, groups: list[Clients]) -> list[DataFrame]:
     """The rows of all other clients, then those of each group of clients.
 
     Every part would compute or scan all the rows. With several groups it is cheaper to file them by part first.
     """
-    numbers = (F.when(F.col("client").isin(clients), number) for number, clients in enumerate(groups, 1))
-    tagged = rows.withColumn("_part", F.coalesce(*numbers, F.lit(0)))
+    tagged = rows.withColumn("_part", F.lit(0))
+    for number, clients in enumerate(groups, 1):
+        tagged = clients.flag(tagged, "_own").withColumn("_part", F.expr(f"if(_own, {number}, _part)")).drop("_own")
     if len(groups) > 1:
         tagged = materialize(tagged, partition_by="_part")
     return [tagged.where(f"_part = {number}").drop("_part") for number in range(len(groups) + 1)]

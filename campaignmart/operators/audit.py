@@ -73,7 +73,7 @@ def conflicting_drops(plan: DataFrame) -> DataFrame:
 
 
 def account_for_rows(raw_gifts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every delivered version with its `outcome`; `copies` says for how many raw rows a row stands.
+    """Every delivered version, whole, with its `outcome`; `copies` says for how many raw rows a row stands.
 
     All copies of a version but one are a 'repeat'. That one is 'superseded' by a newer version, or else has the
     outcome of the load's own screening.
@@ -85,5 +85,5 @@ def account_for_rows(raw_gifts: DataFrame, rules: DataFrame) -> DataFrame:
     kinds = """inline(array(
         struct(if(update_ts <=> newest_ts, outcome, 'superseded') AS outcome, 1L AS copies),
         struct('repeat' AS outcome, count - 1 AS copies)))"""
-    versions = salted_join(raw_gifts.groupBy(*described).count(), outcomes, [GIFT_KEY], "update_ts", "inner")
-    return versions.selectExpr(*described, kinds).where("copies > 0")
+    versions = salted_join(raw_gifts.groupBy(*raw_gifts.columns).count(), outcomes, [GIFT_KEY], "update_ts", "inner")
+    return versions.selectExpr(*raw_gifts.columns, kinds).where("copies > 0")

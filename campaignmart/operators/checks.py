@@ -16,6 +16,7 @@ TRANSACTIONS = "Transactions"
 SOURCE_CODE = "Source Code"
 GIFT = "Gift"
 DONOR = "Donor"
+DONOR_REPORT = "Donor Report"
 WARNING = "warning"
 ERROR = "error"
 
@@ -117,20 +118,33 @@ def amount_checks(compared: DataFrame) -> DataFrame:
     return evaluate(compared, GIFT, checks)
 
 
-def donor_checks(donors: DataFrame, gifts: DataFrame) -> DataFrame:
-    """Every donor must have an id and one row, and both tables as many donors. Null is one id."""
+def field_checks(unavailable: DataFrame) -> DataFrame:
+    """Warn of each report field, a `column_name`, that a client requires and that can't be made."""
+    check = Check("Report field available", WARNING, "1", "true", "column_name || ' cannot be made'")
+    return evaluate(unavailable, DONOR_REPORT, [check])
+
+
+def donor_standing(donors: DataFrame, gifts: DataFrame) -> DataFrame:
+    """Per donor of either table: the number of its `donor_rows`, and whether it `has_gifts`. Null is one id."""
     sides = donors.selectExpr("client", "donor_id", "true AS is_donor").unionByName(
         gifts.selectExpr("client", "donor_id", "false AS is_donor")
     )
-    measures = (
-        sides.groupBy("client", "donor_id")
-        .agg(F.expr("count_if(is_donor) AS donor_rows"), F.expr("bool_or(NOT is_donor) AS has_gifts"))
-        .groupBy("client")
-        .agg(
-            F.expr("sum(if(donor_id IS NULL, donor_rows, 0)) AS unnamed"),
-            F.expr("sum(donor_rows) - count_if(donor_rows > 0) AS repeats"),
-            F.expr("count_if(donor_rows > 0) - count_if(has_gifts) AS surplus"),
-        )
+    return sides.groupBy("client", "donor_id").agg(
+        F.expr("count_if(is_donor) AS donor_rows"), F.expr("bool_or(NOT is_donor) AS has_gifts")
+    )
+
+
+def donor_findings(donors: DataFrame, gifts: DataFrame) -> DataFrame:
+    """The `donor_standing` of the donors who count against a check."""
+    return donor_standing(donors, gifts).where("donor_id IS NULL OR donor_rows != 1 OR NOT has_gifts")
+
+
+def donor_checks(standing: DataFrame) -> DataFrame:
+    """Every donor must have an id and one row, and both tables as many donors. Sound donors may be left out."""
+    measures = standing.groupBy("client").agg(
+        F.expr("zeroifnull(sum(if(donor_id IS NULL, donor_rows, 0))) AS unnamed"),
+        F.expr("zeroifnull(sum(donor_rows)) - count_if(donor_rows > 0) AS repeats"),
+        F.expr("count_if(donor_rows > 0) - count_if(has_gifts) AS surplus"),
     )
     checks = [
         Check("Missing donor_ids", WARNING, "unnamed", "unnamed != 0", "unnamed || ' donor rows without an id'"),

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campaignmart.functions.dates import sheet_date
 from campaignmart.functions.headers import database_name
 from campaignmart.functions.numbers import strict_integer
 
@@ -73,7 +72,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     casts = {
         field.name: _cast(F.col(quoted(field.name)), found[field.name.lower()], field.dataType)
         for field in schema
-        if found.get(field.name.lower(), field.dataType) != field.dataType
+        if found.get(field.name.lower(), field.dataType).simpleString() != field.dataType.simpleString()
     }
     return (rows.withColumns(casts) if casts else rows).selectExpr(
         *(
@@ -158,14 +157,3 @@ def rename_columns(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 def standardize_columns(rows: DataFrame, prefix: str, renames: Mapping[str, str]) -> DataFrame:
     """Normalise an export's headers, merge twins, strip the client's prefix and apply the renames."""
     return rename_columns(strip_prefix(normalize_headers(rows), prefix), renames)
-
-
-def parse_date_columns(rows: DataFrame) -> DataFrame:
-    """Turn text columns with 'date' in their name into timestamps; blank and unreadable cells become null."""
-    names = [name for name, kind in rows.dtypes if kind == "string" and "date" in name.lower()]
-    return rows.withColumns({name: _timestamp(F.col(quoted(name))) for name in names})
-
-
-def _timestamp(text: Column) -> Column:
-    day = sheet_date(text)
-    return F.when(day.isNotNull(), F.coalesce(text.try_cast("timestamp_ntz"), day.cast("timestamp_ntz")))

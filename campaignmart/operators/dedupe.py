@@ -18,8 +18,12 @@ def recency(stamp: ColumnOrName) -> Column:
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """The keys and `columns`, by default all, of each key's row with the greatest `update_ts`; null is the oldest."""
-    return _one_per_key(rows, keys, columns or rows.columns, F.max_by, recency("update_ts"), {})
+    """The keys and `columns`, by default all, of each key's row with the greatest `update_ts`; null is the oldest.
+
+    Imported rows may differ under one stamp. Of those, the one from the latest line counts.
+    """
+    order = F.struct(recency("update_ts"), "line_no") if "line_no" in rows.columns else recency("update_ts")
+    return _one_per_key(rows, keys, columns or rows.columns, F.max_by, order, {})
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, **totals: Column) -> DataFrame:

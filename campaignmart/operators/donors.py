@@ -4,6 +4,8 @@ First and last gifts are the least and greatest of a struct, so they are found b
 pass as the counts and sums, and no donor's gifts ever meet in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +39,16 @@ def donor_totals(gifts: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def donor_profiles(gifts: DataFrame, config: DataFrame, major_gift: int = MAJOR_GIFT) -> DataFrame:
+def donor_profiles(
+    gifts: DataFrame, config: DataFrame, major_gift: int = MAJOR_GIFT, join_columns: Sequence[str] = JOIN_COLUMNS
+) -> DataFrame:
     """Per donor: the totals, how the donor joined, the last address, major-gift dates and the lifespan in years."""
-    joined_with = [name for name in JOIN_COLUMNS if name in gifts.columns]
+    joined_with = [name for name in join_columns if name in gifts.columns]
+    first = F.struct("gift_date", F.negative("gift_amount"), "gift_id", GIFT_KEY, F.struct(*joined_with).alias("gift"))
     major_day = F.expr(f"if(gift_amount >= {major_gift}, date(gift_date), NULL)")
     totals = donor_totals(
         gifts,
-        F.min(F.struct("gift_date", F.negative("gift_amount"), "gift_id", GIFT_KEY, *joined_with)).alias("first"),
+        F.min(first).alias("first"),
         F.max(F.struct("gift_date", "gift_amount", "gift_id", GIFT_KEY, "state", "zip_code")).alias("last"),
         F.min("gift_amount").alias("min_gift_amount"),
         F.min(major_day).alias("min_major_gift_date"),
@@ -51,7 +56,7 @@ def donor_profiles(gifts: DataFrame, config: DataFrame, major_gift: int = MAJOR_
     )
     lifespan = F.expr("(datediff(last_gift_date, first_gift_date) + 1) / 365")
     derived = {
-        **{f"join_{name}": F.col(f"first.{name}") for name in joined_with},
+        **{f"join_{name}": F.col(f"first.gift.{name}") for name in joined_with},
         "join_month": F.expr("bigint(month(first_gift_date))"),
         "join_cy": F.expr("bigint(year(first_gift_date))"),
         "join_fy": fiscal_year("first_gift_date").cast("bigint"),

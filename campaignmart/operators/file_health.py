@@ -1,5 +1,8 @@
 """The fields by which the donor ("file health") report slices gifts."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from campaignmart.operators.donors import MAJOR_GIFT
 from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, GIFT_KEY
 from campaignmart.operators.joins import salted_join, with_settings
 
-# Report fields and the columns that hold them. Every client with a donor report gets the standard ones.
+# The report fields that every gift has, and the columns that hold them.
 STANDARD_FIELDS = {
     "DonorGroup": "donor_group",
     "GiftLevel": "gift_level",
@@ -17,10 +20,6 @@ STANDARD_FIELDS = {
     "GiftHistory": "gift_history",
     "GiftAmountFlag": "gift_amount_flag",
     "JoinLevel": "join_level",
-}
-OPTIONAL_FIELDS = {
-    "JoinFiscalYear": "join_fy",
-    "Region": "region",
     "Giving Channel": "gift_channel",
     "DonorType": "donor_type",
 }
@@ -37,19 +36,48 @@ _DONOR_FLAGS = (
 _JOIN_AMOUNT = "min_by(gift_amount, struct(gift_date, -gift_amount)) AS _join_amount"
 
 
+@dataclass(frozen=True)
+class ReportField:
+    """A field that clients can ask for by `name`. `add` takes gifts with their history columns and adds `column`.
+
+    One that is made `from_history` is made anew when the donor's other gifts change.
+    """
+
+    name: str
+    column: str
+    add: Callable[[DataFrame], DataFrame]
+    from_history: bool = False
+
+
+def join_year_field(config: DataFrame) -> ReportField:
+    """The fiscal year of the donor's first gift."""
+
+    def add(gifts: DataFrame) -> DataFrame:
+        dated = with_settings(gifts, config, "first_month")
+        return dated.withColumn("join_fy", fiscal_year("first_gift_date")).drop("first_month")
+
+    return ReportField("JoinFiscalYear", "join_fy", add, from_history=True)
+
+
+def region_field(regions: DataFrame) -> ReportField:
+    """The `region_name` that `regions` gives the gift's `state`; null for a state that it doesn't list."""
+    lookup = regions.where("state IS NOT NULL").selectExpr("state", "region_name AS region")
+    return ReportField("Region", "region", lambda gifts: salted_join(gifts.drop("region"), lookup, ["state"], GIFT_KEY))
+
+
 def with_donor_flags(gifts: DataFrame) -> DataFrame:
     """Add the donor's `first_gift_date`, and whether the donor has several records or several gift ids."""
-    return _with_donor_aggregates(gifts, *_DONOR_FLAGS)
+    return _with_donor_aggregates(gifts, gifts, *_DONOR_FLAGS)
 
 
 def with_levels(gifts: DataFrame, config: DataFrame) -> DataFrame:
     """Add the client's `gift_level` of each gift, and as `join_level` that of the donor's first gift."""
-    return _band(_with_donor_aggregates(gifts, _JOIN_AMOUNT), config)
+    return _band(_with_donor_aggregates(gifts, gifts, _JOIN_AMOUNT), config)
 
 
-def with_flags_and_levels(gifts: DataFrame, config: DataFrame) -> DataFrame:
-    """`with_donor_flags` and `with_levels` for the price of one."""
-    return _band(_with_donor_aggregates(gifts, *_DONOR_FLAGS, _JOIN_AMOUNT), config)
+def with_flags_and_levels(gifts: DataFrame, config: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """`with_donor_flags` and `with_levels` for the price of one. `of` may name a cheaper frame of the same gifts."""
+    return _band(_with_donor_aggregates(gifts, gifts if of is None else of, *_DONOR_FLAGS, _JOIN_AMOUNT), config)
 
 
 def amount_flag(major_gift: int = MAJOR_GIFT) -> Column:
@@ -58,21 +86,19 @@ def amount_flag(major_gift: int = MAJOR_GIFT) -> Column:
     return F.when(amount < 0, "Reversal").when(amount >= major_gift, "Major").otherwise("Regular")
 
 
-def with_configured_fields(gifts: DataFrame, config: DataFrame) -> DataFrame:
-    """Add all report fields; a field is null for the clients whose report doesn't have it."""
-    rows = with_settings(with_flags_and_levels(gifts, config), config, "first_month", "file_health_columns")
-    rows = rows.withColumns(
-        {
-            "gift_month": F.month("gift_date"),
-            "gift_amount_flag": amount_flag(),
-            "join_fy": fiscal_year("first_gift_date"),
-            "region": F.upper("state"),
-        }
-    )
-    shown = {column: F.isnotnull("file_health_columns") for column in STANDARD_FIELDS.values()}
-    shown |= {column: F.array_contains("file_health_columns", field) for field, column in OPTIONAL_FIELDS.items()}
-    masked = {column: F.when(wanted, F.col(column)) for column, wanted in shown.items()}
-    return rows.withColumns(masked).drop("first_month", "file_health_columns")
+def with_configured_fields(gifts: DataFrame, config: DataFrame, fields: Sequence[ReportField]) -> DataFrame:
+    """Add the fields; each is null for the clients whose report doesn't have it."""
+    for field in fields:
+        gifts = field.add(gifts)
+    wanted = {field.column: F.array_contains("file_health_columns", field.name) for field in fields}
+    masked = {column: F.when(is_wanted, F.col(column)) for column, is_wanted in wanted.items()}
+    return with_settings(gifts, config, "file_health_columns").withColumns(masked).drop("file_health_columns")
+
+
+def unavailable_fields(config: DataFrame, fields: Sequence[ReportField]) -> DataFrame:
+    """Each `client` and `column_name` that it requires and that is neither a standard field nor one of `fields`."""
+    known = [*STANDARD_FIELDS, *(field.name for field in fields)]
+    return required_columns(config).where(~F.col("column_name").isin(known))
 
 
 def required_columns(config: DataFrame) -> DataFrame:
@@ -81,8 +107,8 @@ def required_columns(config: DataFrame) -> DataFrame:
     return config.select("client", F.explode_outer(names).alias("column_name"))
 
 
-def _with_donor_aggregates(gifts: DataFrame, *aggregates: str) -> DataFrame:
-    return salted_join(gifts, gifts.groupBy(*BY_DONOR).agg(*map(F.expr, aggregates)), DONOR_KEY, GIFT_KEY)
+def _with_donor_aggregates(rows: DataFrame, gifts: DataFrame, *aggregates: str) -> DataFrame:
+    return salted_join(rows, gifts.groupBy(*BY_DONOR).agg(*map(F.expr, aggregates)), DONOR_KEY, GIFT_KEY)
 
 
 def _band(gifts: DataFrame, config: DataFrame) -> DataFrame:

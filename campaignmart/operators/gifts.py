@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import fiscal_year, is_real_date
 from campaignmart.functions.text import MISSING_TEXT, drop_point_zero, null_if_missing
-from campaignmart.operators.dedupe import newest_per_key
+from campaignmart.operators.dedupe import newest_per_key, recency
 from campaignmart.operators.joins import with_settings
 
 GIFT_KEY = "gift_bronze_sk"
@@ -13,9 +13,6 @@ DONOR_KEY = ("client", "donor_id")
 # The same key for steps that sort. Spark compares a prefix of the first column first, so the telling one leads.
 BY_DONOR = ("donor_id", "client")
 
-# Who gave what, when and for which mailing: what a gift table holds at the least, besides key and client.
-CORE_COLUMNS = ("donor_id", "gift_date", "gift_amount", "source_code", "campaign_code", "update_ts")
-
 
 def newest_gifts(raw: DataFrame, *columns: str) -> DataFrame:
     """Each record's newest version, unchanged: its key, its client and the named columns.
@@ -120,14 +117,19 @@ def fold_gift_ids(gifts: DataFrame) -> DataFrame:
 def with_outcome(gifts: DataFrame, fold_ids: bool = True) -> DataFrame:
     """Add `outcome` to cleaned gifts that carry `is_suppressed`: 'loaded', or the first reason to drop the gift.
 
-    With `fold_ids`, only the highest-keyed of a client's unsuppressed records with one `gift_id` stays.
+    With `fold_ids`, only the highest-keyed of a client's unsuppressed records with one `gift_id` stays; of
+    imported records, the newest.
     """
     outcome = F.when(F.col("is_suppressed"), "suppressed")
     if fold_ids:
+        winner = F.max(GIFT_KEY)
+        if "line_no" in gifts.columns:
+            imported_at = F.when(F.isnotnull("line_no"), recency("update_ts"))
+            winner = F.max_by(GIFT_KEY, F.struct(imported_at, "line_no", GIFT_KEY))
         kept = (
             gifts.where("NOT is_suppressed AND gift_id IS NOT NULL")
             .groupBy("client", "gift_id")
-            .agg(F.max(GIFT_KEY).alias("_kept"))
+            .agg(winner.alias("_kept"))
             .select("_kept")
         )
         gifts = gifts.join(kept, F.expr(f"{GIFT_KEY} = _kept"), "left")

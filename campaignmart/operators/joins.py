@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignmart.sources.scratch import materialize
+
 MAX_SETTINGS_BYTES = 8 * 1024 * 1024
 
 _SAMPLE_ONE_IN = 64
@@ -37,10 +39,12 @@ def with_settings(rows: DataFrame, settings: DataFrame, *columns: str) -> DataFr
 def with_client_totals(rows: DataFrame, source: DataFrame, **totals: Column) -> DataFrame:
     """Add aggregates over each client's rows in `source`.
 
-    They are broadcast: one short row per client, however many gifts there are.
+    They are joined like settings. Unless the size of `source` already shows them to be few, they are computed first.
     """
     per_client = source.groupBy("client").agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(F.broadcast(per_client), "client", "left")
+    if estimated_bytes(per_client) <= MAX_SETTINGS_BYTES:
+        return rows.join(F.broadcast(per_client), "client", "left")
+    return with_settings(rows, materialize(per_client), *totals)
 
 
 def lookup_join(

@@ -15,6 +15,8 @@ from campaignmart.operators.joins import with_client_totals, with_settings
 PLAN_KEY = "sourcecode_bronze_sk"
 CODE_KEY = ("client", "source_code")
 CAMPAIGN_KEY = ("client", "campaign_code")
+# The fiscal period to which the planners booked a mailing, as they wrote it. It may disagree with the mail date.
+OWN_FISCAL_COLUMNS = ("fy_sc", "fy_month_sc", "fy_quarter_sc")
 
 # Spreadsheets show an empty date cell as a day in or just before this year.
 SHEET_EPOCH_YEAR = 1900

@@ -1,6 +1,6 @@
 """Running values over ordered groups of any size.
 
-A plain window sorts a whole group in one task. Where a group may be too large for that, the rows are cut into
+A plain window sorts a whole group in one task. The rows of the groups that are too large for that are cut into
 evenly sized ranges of (group, order), the window runs inside each range, and the few groups that cross a
 range's end carry one value into the next. That holds even if a third of the table has one donor, day and amount.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from campaignmart.functions import ColumnOrName, column
@@ -18,22 +18,25 @@ from campaignmart.operators.joins import estimate_key_sizes, lookup_join, shuffl
 from campaignmart.sources.scratch import materialize
 
 MAX_ROWS_PER_WINDOW = 50_000
+# With more large groups than this, all groups are split.
+MAX_SINGLED_OUT = 1_000
 
 Order = Sequence[ColumnOrName]
 
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of rows that agree in `keys`. Unless `split` is off, none of them has to fit in one task."""
+    """The groups of rows that agree in `keys`. Those with the key hashes in `large` are split; by default all are."""
 
     keys: Sequence[str]
-    split: bool = True
+    large: Sequence[int] | None = None
 
     @classmethod
     def sized_by(cls, rows: DataFrame, keys: Sequence[str], *row_key: str) -> Groups:
-        """Groups that are split only if `rows`, which `row_key` tells apart, has a large one. Runs a small job."""
-        large = estimate_key_sizes(rows, keys, *row_key).where(f"size > {MAX_ROWS_PER_WINDOW}")
-        return cls(keys, split=not large.isEmpty())
+        """Groups that are split only where they are large in `rows`, which `row_key` tells apart. Runs a small job."""
+        sizes = estimate_key_sizes(rows, keys, *row_key).where(f"size > {MAX_ROWS_PER_WINDOW}")
+        large = [row.key_hash for row in sizes.orderBy("key_hash").take(MAX_SINGLED_OUT + 1)]
+        return cls(keys, large if len(large) <= MAX_SINGLED_OUT else None)
 
     def number(self, rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
         """Number each group's rows without gaps. Only rows that are equal throughout may tie in the order."""
@@ -64,30 +67,51 @@ class Groups:
         aggregate: Callable[[Column], Column],
         combine: Callable[[str, str], Column],
     ) -> DataFrame:
-        keys, earlier = self.keys, Window.rowsBetween(Window.unboundedPreceding, -1)
-        if not self.split:
-            return rows.withColumn(name, aggregate(value).over(earlier.partitionBy(*keys).orderBy(*order)))
-
-        # Left to itself, the window would hash several ranges into one task. And range bounds are drawn anew for
-        # every job, so the ranges are fixed by writing them down.
-        ranges = materialize(
-            rows.withColumn("_group", F.xxhash64(*keys))
-            .repartitionByRange("_group", *keys, *order)
-            .withColumn("_range", F.spark_partition_id())
-            .repartitionById(shuffle_partitions(rows), "_range")
-            .withColumn(name, aggregate(value).over(earlier.partitionBy("_group", "_range", *keys).orderBy(*order)))
-        )
-        # Both broadcasts hold at most one row per range: only the group at a range's end can go on in the next.
-        last_groups = ranges.groupBy("_range").agg(F.max("_group").alias("_group")).select("_group")
-        carried = (
-            ranges.join(F.broadcast(last_groups), "_group", "left_semi")
-            .groupBy("_range", *keys)
-            .agg(aggregate(value).alias("_carried"))
-            .withColumn("_carried", aggregate(F.col("_carried")).over(earlier.partitionBy(*keys).orderBy("_range")))
-            .where("_carried IS NOT NULL")
-        )
-        joined = lookup_join(ranges, F.broadcast(carried), ["_range", *keys])
-        return joined.withColumn(name, combine(name, "_carried")).drop("_group", "_range", "_carried")
+        def in_one_window(part: DataFrame) -> DataFrame:
+            return part.withColumn(name, aggregate(value).over(_earlier(self.keys, order)))
+
+        if self.large is None:
+            return _in_ranges(rows, self.keys, order, value, name, aggregate, combine)
+        if not self.large:
+            return in_one_window(rows)
+        is_large = F.xxhash64(*self.keys).isin(*self.large)
+        split = _in_ranges(rows.where(is_large), self.keys, order, value, name, aggregate, combine)
+        return in_one_window(rows.where(~is_large)).unionByName(split)
+
+
+def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: Column,
+    name: str,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[str, str], Column],
+) -> DataFrame:
+    # Left to itself, the window would hash several ranges into one task. And range bounds are drawn anew for
+    # every job, so the ranges are fixed by writing them down.
+    ranges = materialize(
+        rows.withColumn("_group", F.xxhash64(*keys))
+        .repartitionByRange("_group", *keys, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows), "_range")
+        .withColumn(name, aggregate(value).over(_earlier(["_group", "_range", *keys], order)))
+    )
+    # Both broadcasts hold at most one row per range: only the group at a range's end can go on in the next.
+    last_groups = ranges.groupBy("_range").agg(F.max("_group").alias("_group")).select("_group")
+    carried = (
+        ranges.join(F.broadcast(last_groups), "_group", "left_semi")
+        .groupBy("_range", *keys)
+        .agg(aggregate(value).alias("_carried"))
+        .withColumn("_carried", aggregate(F.col("_carried")).over(_earlier(keys, ["_range"])))
+        .where("_carried IS NOT NULL")
+    )
+    joined = lookup_join(ranges, F.broadcast(carried), ["_range", *keys])
+    return joined.withColumn(name, combine(name, "_carried")).drop("_group", "_range", "_carried")
 
 
 def _add(near: str, far: str) -> Column:

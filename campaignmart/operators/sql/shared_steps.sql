@@ -79,4 +79,60 @@ typed_headers AS (
         WHEN regexp_full_match(type_name, '(Long|Integer|Double|Float|Timestamp|TimestampNTZ|Date|Boolean|Decimal)Type')
         THEN type_name ELSE 'StringType' END AS type_name)
     FROM export_headers
+),
+-- The column that each place of an export file stands for, if the file is read as gifts or as a mail plan.
+export_names AS (
+    WITH RECURSIVE normalized AS (
+        SELECT file_id, kind, place, lower(client) || '_' AS prefix,
+               regexp_replace(if(kind = 'plan', replace(header, ' ', ''), header), '(.)([A-Z][a-z]+)', '\1_\2', 'g') AS a,
+               replace(lower(regexp_replace(a, '([a-z0-9])([A-Z])', '\1_\2', 'g')), '#', 'nmb') AS b,
+               rtrim(replace(regexp_replace(b, '[[:punct:] ·]', '_', 'g'), '__', '_'), '_') AS full_name,
+               kind = 'gift' AND starts_with(full_name, prefix) AS prefixed,
+               if(prefixed, full_name[length(prefix) + 1:], full_name) AS name
+        FROM (SELECT *, unnest(headers) AS header, generate_subscripts(headers, 1) AS place FROM export_files),
+             (VALUES ('gift'), ('plan')) kinds(kind)
+        WHERE header IS NOT NULL
+    ),
+    renamed(file_id, kind, place, name, step) AS (
+        SELECT file_id, kind, place, name, 0 FROM normalized
+        QUALIFY prefixed = bool_or(prefixed) OVER (PARTITION BY file_id, kind, name)
+        UNION ALL
+        SELECT file_id, kind, place, if(moves, new_name, name), step + 1
+        FROM (
+            SELECT r.*, renames[step + 1].new_name AS new_name,
+                   coalesce(name = renames[step + 1].old_name AND name <> new_name, false) AS moves
+            FROM renamed r JOIN export_files USING (file_id) WHERE step < len(renames)
+        )
+        QUALIFY NOT (moves AND bool_or(name = new_name) OVER (PARTITION BY file_id, kind))
+    )
+    SELECT r.* FROM renamed r JOIN export_files USING (file_id) WHERE step = coalesce(len(renames), 0)
+),
+export_cells AS (
+    SELECT kind, line_no, client, any_value(file_id) AS file_id, any_value(cells) AS cells,
+           map_from_entries(list((name, cell)) FILTER (name IS NOT NULL)) AS cell
+    FROM (
+        SELECT kind, line_no, client, file_id, cells, name,
+               arg_min(cells[place], place) FILTER (name <> 'gift_id' OR cells[place] <> 'nan') AS cell
+        FROM (SELECT *, 'gift' AS kind FROM gift_export UNION ALL SELECT *, 'plan' FROM plan_export)
+        JOIN export_files USING (file_id) LEFT JOIN export_names USING (file_id, kind) GROUP BY ALL
+    ) GROUP BY ALL
+),
+imported_gifts AS (
+    WITH trimmed AS (
+        SELECT *, [nullif(trim(cell[name], ' '), '') FOR name IN ['gift_date', 'update_ts', 'gift_amount']] AS texts
+        FROM export_cells WHERE kind = 'gift'
+    ),
+    typed AS (
+        SELECT *,
+               [if(regexp_full_match(t, '(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})([ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?)?')
+                       AND NOT regexp_matches(t, '^0000|/0000'),
+                   try_cast(regexp_replace(t, '^(\d+)/(\d+)/(\d+)', '\3-\1-\2') AS TIMESTAMP), NULL)
+                FOR t IN texts[1:2]] AS stamps,
+               if(regexp_full_match(texts[3], '-?\$?(\d{1,16}|\d{1,3}(,\d{3}){1,4}|\d(,\d{3}){5})(\.\d\d?)?'),
+                  try_cast(translate(texts[3], '$,', '') AS DECIMAL(18,2)), NULL) AS gift_amount
+        FROM trimmed
+    )
+    SELECT *, stamps[1] AS gift_date, stamps[2] AS update_ts, nullif(nullif(cell['gift_id'], ''), 'None') AS known_id,
+           (list_count(texts) - list_count(stamps) - (gift_amount IS NOT NULL)::INT)::INT AS unreadable_cells
+    FROM typed
 )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import moment
+from campaignmart.operators.dedupe import recency
 from campaignmart.operators.gifts import GIFT_KEY
 from campaignmart.operators.joins import with_settings
 
@@ -67,11 +68,27 @@ def gift_deletes(delete_log: DataFrame) -> DataFrame:
     return entries.selectExpr(f"effective_pk AS {GIFT_KEY}", "delete_ts")
 
 
+def unread_deletes(delete_log: DataFrame, marks: DataFrame, clients: DataFrame) -> DataFrame:
+    """The log without the entries that all the clients have consumed, as a filter that reaches the scan."""
+    own = with_settings(clients, marks, "delete_ts")
+    (least,) = own.selectExpr("if(count(delete_ts) = count(*), min(delete_ts), NULL)").first()
+    return delete_log if least is None else delete_log.where(F.col("delete_ts") > moment(least))
+
+
 def latest_deletes(delete_log: DataFrame) -> DataFrame:
     """One row per gift key in the log, with `deletion`: a struct of its latest `delete_ts`, which may be null."""
     return gift_deletes(delete_log).groupBy(GIFT_KEY).agg(F.expr("struct(max(delete_ts) AS delete_ts) AS deletion"))
 
 
+def flag_consumed_deletes(versions: DataFrame, delete_log: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add `is_deleted`: whether the key was deleted no earlier than this version and no later than the mark."""
+    bounds = {"_key": F.col(GIFT_KEY), "_since": recency("update_ts")}
+    rows = with_settings(versions, marks.withColumnRenamed("delete_ts", "_mark"), "_mark").withColumns(bounds)
+    in_time = F.col("delete_ts").between(F.col("_since").outer(), F.col("_mark").outer())
+    deletes = gift_deletes(delete_log).where((F.col(GIFT_KEY) == F.col("_key").outer()) & in_time)
+    return rows.withColumn("is_deleted", deletes.exists()).drop("_mark", *bounds)
+
+
 def flag_pending_deletes(rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Replace `deletion` by `is_deleted` and `delete_ts`, counting only deletes after the client's mark."""
     pending = "deletion IS NOT NULL AND (_mark IS NULL OR deletion.delete_ts > _mark) IS TRUE"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignmart.functions.codes import curated_key
-from campaignmart.hooks import Stage
 from campaignmart.operators import file_health
 from campaignmart.operators.campaigns import match_source_codes, side_by_side
 from campaignmart.operators.gifts import (
@@ -18,9 +17,10 @@ from campaignmart.operators.gifts import (
 )
 from campaignmart.operators.joins import salted_join
 from campaignmart.operators.mail_plan import CODE_KEY, PLAN_KEY
-from campaignmart.operators.rules import RULE_COLUMNS, code_white_mail, suppress
+from campaignmart.operators.rules import RULE_COLUMNS, code_white_mail, repair_gift_codes, suppress
 from campaignmart.operators.source_codes import USAGE_KEY, placeholder_codes
-from campaignmart.plans.transactions import configured_hooks
+from campaignmart.plans.run import Run
+from campaignmart.plans.transactions import field_warnings
 from campaignmart.sources.raw import RawTables
 
 
@@ -42,8 +42,7 @@ def gift_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the source codes on the gifts of the clients that ask for it; other gifts stay as they are."""
     raw = RawTables(spark, data_dir)
     gifts = newest_gifts(raw.gifts(), "source_code", "campaign_code", "list_code", "package_id")
-    unmasked = gifts.withColumn("masked_code", F.lit(None).cast("string"))
-    repaired = configured_hooks(raw.config()).apply(Stage.GIFT_CODES, unmasked)
+    repaired = repair_gift_codes(gifts, raw.config())
     return repaired.select(GIFT_KEY, *CODE_KEY, "masked_code", "list_code", "package_id")
 
 
@@ -68,12 +67,19 @@ def gift_level_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded.select(GIFT_KEY, *DONOR_KEY, "gift_level", "join_level")
 
 
-def client_file_health_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add to every gift the donor-report fields of its client; fields that the client doesn't use are null."""
-    raw = RawTables(spark, data_dir)
-    gifts = usable_gifts(raw.gifts(), "gift_id", "state", "gift_channel", "donor_type")
-    fields = [*file_health.STANDARD_FIELDS.values(), *file_health.OPTIONAL_FIELDS.values()]
-    return file_health.with_configured_fields(gifts, raw.config()).select(GIFT_KEY, *DONOR_KEY, *fields)
+def client_file_health_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add to every gift the standard donor-report fields and those that its client has configured.
+
+    A configured field that can't be made is recorded as a warning.
+    """
+    run = Run.scratch(spark, data_dir, warehouse_dir)
+    config, fields = run.raw.config(), run.report_fields()
+    run.record_checks(field_warnings(run))
+    gifts = usable_gifts(run.raw.gifts(), "gift_id", "state", "gift_channel", "donor_type")
+    standard = {"gift_month": F.month("gift_date"), "gift_amount_flag": file_health.amount_flag()}
+    gifts = file_health.with_flags_and_levels(gifts, config).withColumns(standard)
+    shown = [*file_health.STANDARD_FIELDS.values(), *(field.column for field in fields)]
+    return file_health.with_configured_fields(gifts, config, fields).select(GIFT_KEY, *DONOR_KEY, *shown)
 
 
 def gift_campaign_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,16 +26,16 @@ from campaignmart.sources.scratch import materialize
 _RESULT = ("check_level", "measure", "failed")
 
 
-def qa_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Record the volume and missing-id checks on each client's gifts."""
-    run = Run.scratch(spark, data_dir)
+    run = Run.scratch(spark, data_dir, warehouse_dir)
     run.record_checks(checks.transaction_checks(newest_gifts(run.raw.gifts(), "gift_date", "donor_id", "gift_id")))
     return run.warehouse.check_results.read().select("client", "check_name", "column_name", *_RESULT)
 
 
-def qa_source_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_source_codes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Record the checks that each client has planned codes and placeholders, and that its gifts carry codes."""
-    run = Run.scratch(spark, data_dir)
+    run = Run.scratch(spark, data_dir, warehouse_dir)
     config, gifts = run.raw.config(), dated_gifts(run.raw.gifts(), "source_code")
     listed = mailed_rows(run.raw.mail_plan(), config).select(*CODE_KEY, F.lit(LISTED).alias("source"))
     placeholders = placeholder_codes(giving_periods(config, gifts, run.run_time), config).select(*listed.columns)
@@ -44,22 +44,22 @@ def qa_source_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.check_results.read().select("client", "check_name", *_RESULT)
 
 
-def qa_gift_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_gift_amounts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Warn when less money reaches the gift table than was staged."""
-    run = Run.scratch(spark, data_dir)
+    run = Run.scratch(spark, data_dir, warehouse_dir)
     staged = cleaned_gifts(run.raw.gifts())
     compared = materialize(checks.compare_amounts(staged, staged.where(is_usable())))
     run.record_checks(checks.amount_checks(compared))
     return compared.withColumn("failed", F.expr("staged_total > loaded_total"))
 
 
-def qa_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_donors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Check the donors on all delivered gifts for missing ids, conflicts, and donors whose gifts were all deleted."""
-    run = Run.scratch(spark, data_dir)
+    run = Run.scratch(spark, data_dir, warehouse_dir)
     gifts = clean_text(newest_gifts(run.raw.gifts(), "donor_id", "donor_type"))
     donors = gifts.select(*DONOR_KEY, "donor_type").distinct()
     remaining = gifts.join(latest_deletes(run.raw.delete_log()), GIFT_KEY, "left_anti")
-    run.record_checks(checks.donor_checks(donors, remaining))
+    run.record_checks(checks.donor_checks(checks.donor_standing(donors, remaining)))
     return run.warehouse.check_results.read().select("client", "check_name", *_RESULT)
 
 
@@ -68,9 +68,9 @@ def gift_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_text(RawTables(spark, data_dir).gifts())
 
 
-def gift_reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_reject_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Account for every raw gift row as loaded or dropped for a reason, and store the dropped ones."""
-    run = Run.scratch(spark, data_dir)
+    run = Run.scratch(spark, data_dir, warehouse_dir)
     accounted = materialize(account_for_rows(run.raw.gifts(), run.raw.rules()))
     run.store(run.warehouse.rejected_gifts, accounted.where("outcome != 'loaded'"))
     return accounted.groupBy("client", "outcome").agg(

@@ -3,52 +3,51 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import UTC, datetime
-from functools import cached_property
+from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignmart.functions.dates import moment
+from campaignmart.clients import Clients
+from campaignmart.functions.dates import moment, now
 from campaignmart.hooks import Hooks
 from campaignmart.operators.donors import MAJOR_GIFT
+from campaignmart.operators.file_health import ReportField, join_year_field, region_field
+from campaignmart.operators.mail_plan import OWN_FISCAL_COLUMNS
 from campaignmart.operators.watermarks import advance, as_watermarks, stage_marks
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.table import Table
-from campaignmart.sources.warehouse import INGESTED, MODIFIED, Declarations, Warehouse
+from campaignmart.sources.warehouse import (
+    GIFT,
+    INGESTED,
+    MODIFIED,
+    TRANSACTION_EXTRAS,
+    Declarations,
+    Warehouse,
+    column_names,
+)
 
 log = logging.getLogger(__name__)
 
 # The run time of the self-contained jobs. It is fixed so that they return the same rows whenever they run.
 FIXED_RUN_TIME = datetime(2025, 4, 1)
-MAX_CLIENTS = 10_000
-
-
-def now() -> datetime:
-    """The current time in UTC, without a zone like every timestamp in the tables."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
-def collect_per_client(rows: DataFrame) -> list[Row]:
-    """Collect a frame with one row per client. More than `MAX_CLIENTS` can only mean a corrupt column."""
-    collected = rows.orderBy("client").take(MAX_CLIENTS + 1)
-    if len(collected) > MAX_CLIENTS:
-        raise ValueError(f"The client column holds more than {MAX_CLIENTS} different values.")
-    return collected
-
-
-def client_names(rows: DataFrame) -> tuple[str, ...]:
-    """The distinct clients in the rows."""
-    return tuple(row.client for row in collect_per_client(rows.select("client").distinct()))
 
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """Choices that are not in the clients' settings table. The `skip_` fields list clients."""
+    """Choices that are not in the clients' settings table. The `skip_` fields list clients.
+
+    With `keep_deleted`, deletes that earlier loads consumed also hold for rows that are read again. `report_fields` are
+    donor-report fields beyond the built-in ones; their columns must be declared for the gift table.
+    """
 
     fold_repeated_ids: bool = True
+    keep_deleted: bool = True
+    report_fields: Sequence[ReportField] = ()
     min_gift_volume: int = 0
     major_gift: int = MAJOR_GIFT
     skip_campaign_columns: Sequence[str] = ()
@@ -61,6 +60,7 @@ class Run:
     """A run over the given `clients`, or over whole tables if that is None.
 
     `run_time` stands in for missing times in the data. `stamp` is the clock time that marks written rows.
+    `unread` holds the raw gifts after all clients' marks, once they have been read.
     """
 
     raw: RawTables
@@ -68,25 +68,29 @@ class Run:
     run_time: datetime = field(default_factory=now)
     hooks: Hooks = field(default_factory=Hooks)
     options: LoadOptions = LoadOptions()
-    clients: tuple[str, ...] | None = None
+    clients: Clients | None = None
     stamp: datetime = field(default_factory=now)
+    unread: DataFrame | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str, declarations: Declarations | None = None) -> Run:
-        """A repeatable run from the raw tables in `data_dir` into an empty scratch warehouse."""
-        return cls(RawTables(spark, data_dir), Warehouse.scratch(spark, declarations), FIXED_RUN_TIME)
+    def scratch(
+        cls, spark: SparkSession, data_dir: str, folder: str | None = None, declarations: Declarations | None = None
+    ) -> Run:
+        """A repeatable run from the raw tables in `data_dir` into the warehouse in `folder`, or else a scratch one."""
+        warehouse = Warehouse(spark, folder, declarations) if folder else Warehouse.scratch(spark, declarations)
+        return cls(RawTables(spark, data_dir), warehouse, FIXED_RUN_TIME)
 
     @property
     def spark(self) -> SparkSession:
         return self.raw.spark
 
-    def only(self, clients: Sequence[str]) -> Run:
+    def only(self, clients: Iterable[str]) -> Run:
         """The same run, for these clients."""
-        return replace(self, clients=tuple(clients))
+        return replace(self, clients=Clients.of(clients))
 
-    def without(self, clients: Sequence[str]) -> Run:
+    def without(self, clients: Iterable[str]) -> Run:
         """The same run, for its other clients."""
-        return self.only([client for client in self.clients if client not in clients])
+        return self.only(self.clients - clients)
 
     def again(self) -> Run:
         """A later run that knows of this one only what is stored."""
@@ -95,18 +99,32 @@ class Run:
 
     def own(self, rows: DataFrame) -> DataFrame:
         """The rows of this run's clients."""
-        return rows if self.clients is None else rows.where(self._is_own)
-
-    @cached_property
-    def _is_own(self) -> Column:
-        return F.col("client").isin(*self.clients)
+        return rows if self.clients is None else self.clients.keep(rows)
 
     def client_rows(self) -> DataFrame:
         """One row per client of this run; the configured clients if it runs over whole tables."""
-        if self.clients is None:
-            return self.raw.config().select("client")
-        names = F.lit(list(self.clients)).cast("array<string>")
-        return self.spark.range(1, numPartitions=1).select(F.explode(names).alias("client"))
+        return self.config().select("client") if self.clients is None else self.clients.rows(self.spark)
+
+    def config(self) -> DataFrame:
+        """The clients' settings. Without the table, all count by calendar years and have no switch on."""
+        return self.raw.read_optional("client_config")
+
+    def raw_gifts(self) -> DataFrame:
+        """All clients' raw gifts with their own columns."""
+        derived = column_names(f"{GIFT}, {TRANSACTION_EXTRAS}")
+        return self.raw.read_whole("gift_bronze", self.warehouse.declarations.added("gift"), derived)
+
+    def raw_plan(self) -> DataFrame:
+        """This run's clients' mail plan with their own columns."""
+        wanted = [*OWN_FISCAL_COLUMNS, *self.warehouse.declarations.added("source_code")]
+        return self.own(self.raw.read_whole("sourcecode_bronze", wanted))
+
+    def report_fields(self) -> list[ReportField]:
+        """The donor-report fields that this run can make and store, beside the standard ones."""
+        fields = [join_year_field(self.config()), *self.options.report_fields]
+        if self.raw.has("state_regions"):
+            fields.insert(0, region_field(self.raw.read("state_regions")))
+        return [field for field in fields if self.warehouse.gift.declares(field.column)]
 
     def processed_at(self) -> Column:
         """A row's own processing time, or else the run time."""
@@ -122,12 +140,23 @@ class Run:
         """Replace all of this run's clients' rows in the table, leaving other clients' alone."""
         if self.clients is None:
             table.overwrite(rows)
+        elif self.clients.names is not None:
+            table.replace(rows, client=self.clients.names)
+        elif table.exists():
+            others = self.clients.drop(table.read_with_removed())
+            table.overwrite(self.own(rows).unionByName(others, allowMissingColumns=True))
         else:
-            table.replace(self.own(rows), client=self.clients)
+            table.overwrite(self.own(rows))
 
     def clear(self, table: Table, **scope: Sequence[str]) -> None:
         """Delete this run's clients' rows from the table, or those of them that are in `scope`."""
-        table.delete(**scope, **({} if self.clients is None else {"client": self.clients}))
+        if self.clients is None:
+            table.delete(**scope)
+        elif self.clients.names is not None:
+            table.delete(**scope, client=self.clients.names)
+        elif table.exists():
+            gone = reduce(operator.and_, (F.col(name).isin(*values) for name, values in scope.items()), F.col("_own"))
+            table.overwrite(self.clients.flag(table.read_with_removed(), "_own").where(~gone).drop("_own"))
 
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """`put` with audit stamps. Returns the rows as written."""
@@ -144,7 +173,7 @@ class Run:
         lines = outcomes.withColumns(line)
         self.warehouse.run_log.append(lines)
         if log.isEnabledFor(logging.INFO):
-            for client, text in collect_per_client(lines.select("client", "detail")):
+            for client, text in lines.select("client", "detail").toLocalIterator():
                 log.info("%s, %s: %s", client, step, text)
 
     def marks(self, stage: str) -> DataFrame:

@@ -9,16 +9,11 @@ described AS (
            first_value(reached) OVER (donor ORDER BY gift_date, gift_amount DESC) AS first_reached
     FROM levelled WINDOW donor AS (PARTITION BY client, donor_id)
 )
-SELECT gift_bronze_sk, client, donor_id,
-       if(wanted IS NULL, NULL, if(records > 1, 'Multi', 'Single')) AS donor_group,
-       if(wanted IS NULL, NULL, reached) AS gift_level,
-       if(wanted IS NULL, NULL, month(gift_date)::INT) AS gift_month,
-       if(wanted IS NULL, NULL, if(ids > 1, 'Multi', 'Single')) AS gift_history,
-       CASE WHEN wanted IS NULL THEN NULL WHEN gift_amount < 0 THEN 'Reversal' WHEN gift_amount >= 10000 THEN 'Major'
-            ELSE 'Regular' END AS gift_amount_flag,
-       if(wanted IS NULL, NULL, first_reached) AS join_level,
-       if(list_contains(wanted, 'JoinFiscalYear'), first_fy, NULL) AS join_fy,
-       if(list_contains(wanted, 'Region'), upper(state), NULL) AS region,
-       if(list_contains(wanted, 'Giving Channel'), gift_channel, NULL) AS gift_channel,
-       if(list_contains(wanted, 'DonorType'), donor_type, NULL) AS donor_type
-FROM described
+SELECT gift_bronze_sk, client, donor_id, if(records > 1, 'Multi', 'Single') AS donor_group, reached AS gift_level,
+       month(gift_date)::INT AS gift_month, if(ids > 1, 'Multi', 'Single') AS gift_history,
+       CASE WHEN gift_amount < 0 THEN 'Reversal' WHEN gift_amount >= 10000 THEN 'Major' ELSE 'Regular' END
+           AS gift_amount_flag,
+       first_reached AS join_level, gift_channel, donor_type,
+       if(list_contains(wanted, 'Region'), region_name, NULL) AS region,
+       if(list_contains(wanted, 'JoinFiscalYear'), first_fy, NULL) AS join_fy
+FROM described LEFT JOIN state_regions USING (state)

@@ -1,43 +1,162 @@
-"""Bring a client's own export, whatever its headers, into the form of a raw table."""
+"""Bring clients' own exports, whatever their headers, into the form of a raw table.
 
-from collections.abc import Mapping
+Exports come as two frames. *Files* have `file_id`, `client`, `table_name`, `headers` and `renames`; *lines* have a
+unique `line_no`, their `file_id` and their `cells` of text. Headers stay data throughout, so any number of files with
+different layouts go through one plan.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from campaignmart.operators.columns import conform, parse_date_columns, standardize_columns
+from campaignmart.functions.dates import export_timestamp
+from campaignmart.functions.headers import database_name_column, without_sheet_spaces
+from campaignmart.functions.numbers import export_amount, export_count
+from campaignmart.functions.text import is_missing
+from campaignmart.operators.joins import salted_join
 from campaignmart.operators.ordered import Groups
-from campaignmart.sources.raw import SCHEMAS
+from campaignmart.sources.raw import OWN_COLUMNS, SCHEMAS
 
-# Per raw table, the normalised headers of the usual exports that stand for a column of another name.
-USUAL_RENAMES = {
-    "gift_bronze": {"_update_ts": "update_ts", "dm_acquisition_list": "list_code"},
-    "sourcecode_bronze": {},
-    "budget_bronze": {"budg_client_camp_code": "budg_client_campcode"},
+# How a cell's trimmed text is read as each type. What can't be read is null.
+_READERS: Mapping[type, Callable[[Column, T.DataType], Column]] = {
+    T.TimestampNTZType: lambda text, _: export_timestamp(text),
+    T.DecimalType: export_amount,
+    T.LongType: lambda text, _: export_count(text),
+    T.BooleanType: lambda text, kind: text.try_cast(kind),
 }
 
 
-def as_raw_table(
-    export: DataFrame, table: str, client: str, renames: Mapping[str, str] | None = None, first_key: int | None = None
-) -> DataFrame:
-    """The export as the client's rows of a raw table; `renames` maps further normalised headers to its columns.
+@dataclass(frozen=True)
+class ExportKind:
+    """The raw `table` that files of one `table_name` go to, and the renames that most of them need."""
+
+    table_name: str
+    table: str
+    key: str | None = None
+    usual_renames: Mapping[str, str] = field(default_factory=dict)
+
+
+GIFTS = ExportKind(
+    "gift", "gift_bronze", "gift_bronze_sk", {"_update_ts": "update_ts", "dm_acquisition_list": "list_code"}
+)
+MAIL_PLAN = ExportKind("sourcecode", "sourcecode_bronze", "sourcecode_bronze_sk")
+BUDGET = ExportKind("budget", "budget_bronze", usual_renames={"budg_client_camp_code": "budg_client_campcode"})
+KINDS = {kind.table: kind for kind in (GIFTS, MAIL_PLAN, BUDGET)}
+
+
+def as_files_and_lines(
+    export: DataFrame, kind: ExportKind, client: str, first_line: int, renames: Mapping[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A frame with one client's headers as one file, whose id is `first_line`, and its rows numbered from there."""
+    pairs = [list(pair) for pair in {**kind.usual_renames, **(renames or {})}.items()]
+    files = export.sparkSession.range(first_line, first_line + 1, numPartitions=1).select(
+        F.col("id").alias("file_id"),
+        F.lit(client).alias("client"),
+        F.lit([header.strip() for header in export.columns]).alias("headers"),
+        F.transform(
+            F.lit(pairs).cast("array<array<string>>"),
+            lambda pair: F.struct(pair[0].alias("old_name"), pair[1].alias("new_name")),
+        ).alias("renames"),
+    )
+    places = [f"_{place}" for place in range(len(export.columns))]
+    lines = export.toDF(*places).select(
+        F.lit(first_line).cast("long").alias("file_id"),
+        F.array(*(F.col(place).cast("string") for place in places)).alias("cells"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    return files, Groups(["file_id"]).number(lines, ["place"], "line_no", start=first_line).drop("place")
+
+
+def column_names(kind: ExportKind) -> Column:
+    """For a file, the column that each cell belongs to, or null.
+
+    Headers take their database names. In gift files, a name prefixed with the client's loses that and replaces its
+    namesake. Then the renames apply in order; where the target exists already, it wins and the other column goes.
+    """
+    table_name = F.lit(kind.table_name)
+    names = F.transform("headers", lambda header: database_name_column(without_sheet_spaces(header, table_name)))
+    if kind is GIFTS:
+        names = F.transform(F.array(names), _without_client_prefix)[0]
+
+    def renamed(current: Column, rename: Column) -> Column:
+        target = F.when(~F.array_contains(F.array_compact(current), rename.new_name), rename.new_name)
+        applies = rename.old_name != rename.new_name
+        return F.transform(current, lambda name: F.when(applies & (name == rename.old_name), target).otherwise(name))
+
+    return F.coalesce(F.aggregate("renames", names.cast("array<string>"), renamed), names)
+
+
+def _without_client_prefix(names: Column) -> Column:
+    prefix = F.concat(F.lower("client"), F.lit("_"))
+
+    def plain(name: Column) -> Column:
+        replaced = F.array_contains(F.array_compact(names), F.concat(prefix, name))
+        return F.when(F.startswith(name, prefix), F.substr(name, F.length(prefix) + 1)).when(~replaced, name)
+
+    return F.transform(names, plain)
+
+
+def read_lines(lines: DataFrame, files: DataFrame, kind: ExportKind) -> DataFrame:
+    """Every line with the raw table's columns but its key, typed, and the client's other columns as a map of text.
+
+    Cells of one name merge to the leftmost that isn't null. `unreadable` lists the columns whose text was not blank
+    and could not be read. A line without a file has no `client`.
+    """
+    schema = T.StructType.fromDDL(SCHEMAS[kind.table])
+    types = {column.name: column.dataType for column in schema if column.name not in (kind.key, "client")}
+
+    def places(name: Column) -> Column:
+        return F.array_compact(F.transform("names", lambda found, place: F.when(found == name, place)))
+
+    own_names = F.array_except(F.array_compact("names"), F.lit(list(types)))
+    layouts = files.withColumn("names", column_names(kind)).select(
+        "file_id",
+        "client",
+        F.struct(*(places(F.lit(name)).alias(name) for name in types)).alias("places"),
+        F.map_from_arrays(own_names, F.transform(own_names, places)).alias("own_places"),
+    )
+    # A gift id of 'nan' gives way to its twin.
+    texts = {name: _leftmost(F.col("places")[name], "nan" if name == "gift_id" else None) for name in types}
+    texts[OWN_COLUMNS] = F.transform_values("own_places", lambda _, found: _leftmost(found))
+    typed = {name: read(F.trim(name), wanted) for name, wanted in types.items() if (read := _READERS.get(type(wanted)))}
+    filled = F.struct(*((F.trim(name) != "").alias(name) for name in typed))
+    unreadable = (F.when(F.col("filled")[name] & F.isnull(name), name) for name in typed)
+    return (
+        salted_join(lines.select("line_no", "file_id", "cells"), layouts, ["file_id"], "line_no")
+        .withColumns(texts)
+        .withColumns({**typed, "filled": filled})
+        .withColumn("unreadable", F.array_compact(F.array(*unreadable)))
+        .drop("places", "own_places", "filled")
+    )
+
+
+def _leftmost(places: Column, missing: str | None = None) -> Column:
+    def cell(place: Column) -> Column:
+        return F.nullif(F.get("cells", place), F.lit(missing)) if missing else F.get("cells", place)
+
+    of_twins = F.get(F.array_compact(F.transform(places, cell)), 0)
+    return F.when(F.size(places) > 1, of_twins).otherwise(cell(F.get(places, 0)))
+
+
+def with_gift_keys(gifts: DataFrame, known: DataFrame) -> DataFrame:
+    """Give read lines their record's key, the number of one of its lines. Records in `known` keep theirs.
 
-    An export without row keys needs `first_key`, a number above all keys in use. Its rows are numbered from
-    there in the order of their content. Without keys, gift rows that are equal in every column are one gift.
+    The lines of a client with one gift id are versions of one record. Lines without an id are one record only if they
+    are equal and in the same file.
     """
-    headers = [header.strip() for header in export.columns]
-    if "GiftID" in headers:
-        headers = ["gift_id_alt" if header == "Gift_ID" else header for header in headers]
-    named = standardize_columns(export.toDF(*headers), f"{client}_", {**USUAL_RENAMES[table], **(renames or {})})
-    schema, key = StructType.fromDDL(SCHEMAS[table]), f"{table}_sk"
-    lacks_key = key in schema.names and key not in named.columns
-    if table == "gift_bronze":
-        named = parse_date_columns(named.distinct() if lacks_key else named)
-    rows = conform(named.withColumn("client", F.lit(client)), schema)
-    if not lacks_key:
-        return rows
-    if first_key is None:
-        raise ValueError(f"The export has no {key} column; say from which number its rows get their keys.")
-    content = rows.drop(key)
-    return conform(Groups(["client"]).number(content, content.columns, key, start=first_key), schema)
+    unnamed = F.sha2(F.to_json(F.struct("file_id", "cells")), 256)
+    rows = gifts.withColumn("content", F.when(is_missing("gift_id"), unnamed))
+    record = ["gift_id", "content", "client"]
+    earlier = known.where(~is_missing("gift_id")).select("client", "gift_id", GIFTS.key)
+    new_key = F.when(F.isnull("content"), F.min("line_no")).otherwise(F.max("line_no"))
+    keys = (
+        rows.select(*record, "line_no")
+        .unionByName(earlier, allowMissingColumns=True)
+        .groupBy(*record)
+        .agg(F.coalesce(F.max(GIFTS.key), new_key).alias(GIFTS.key), F.count("line_no").alias("lines"))
+        .where("lines > 0")
+    )
+    return salted_join(rows, keys.drop("lines"), record, "line_no", "inner").drop("content")

@@ -1,12 +1,14 @@
 """The raw ("bronze") tables of all clients, and the settings that the loads read."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campaignmart.errors import MissingTableError
-from campaignmart.operators.columns import empty_frame
+from campaignmart.operators.columns import empty_frame, quoted
 from campaignmart.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
@@ -46,8 +48,17 @@ SCHEMAS = {
     "qa_log": """
         client string, run_ts timestamp_ntz, dataset string, check_name string, check_level string,
         failed boolean, detail string""",
+    "state_regions": "state string, region_name string",
+    "export_files": """
+        file_id bigint, client string, table_name string, headers array<string>,
+        renames array<struct<old_name:string,new_name:string>>""",
+    "gift_export": "line_no bigint, file_id bigint, cells array<string>",
+    "plan_export": "line_no bigint, file_id bigint, cells array<string>",
 }
 
+# Imported rows hold the columns that only their client has in this map, as text.
+OWN_COLUMNS = "own_columns"
+
 
 class RawTables:
     """A folder with one Parquet file or folder per table, named `<table>.parquet`."""
@@ -73,6 +84,27 @@ class RawTables:
         """The table with its declared schema; declared columns that the files lack are null."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def read_whole(self, table: str, wanted: Iterable[str] = (), reserved: Iterable[str] = ()) -> DataFrame:
+        """Like `read`, with the further columns of any of its files, unless their names are `reserved`.
+
+        The `wanted` names are also looked up among the own columns of imported rows.
+        """
+        schema = StructType.fromDDL(SCHEMAS[table])
+        taken = {*schema.names, *reserved}
+        found = self.spark.read.option("mergeSchema", True).parquet(self.path(table)).schema
+        further = [field for field in found if field.name.lower() not in taken]
+        rows = self.spark.read.schema(StructType([*schema, *further])).parquet(self.path(table))
+        rows = rows.toDF(*(name.lower() for name in rows.columns))
+        if OWN_COLUMNS not in rows.columns:
+            return rows
+        plain = {name: F.col(quoted(name)).cast("string") for name in rows.columns}
+        own = {name: F.col(OWN_COLUMNS)[name] for name in wanted if name not in taken}
+        return rows.withColumns({name: F.coalesce(plain.get(name, value), value) for name, value in own.items()})
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table that is a folder, or is not there yet."""
+        rows.write.mode("append").parquet(str(self._folder / f"{table}.parquet"))
+
     def read_optional(self, table: str) -> DataFrame:
         """Like `read`, but an absent table has no rows."""
         return self.read(table) if self.has(table) else empty_frame(self.spark, StructType.fromDDL(SCHEMAS[table]))

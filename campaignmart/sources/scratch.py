@@ -42,13 +42,15 @@ def temporary_data(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, lasting: bool = False) -> DataFrame:
     """Compute the rows once and read them back from Parquet, in a folder per value of `partition_by`.
 
-    This cuts the lineage, lets later steps read single columns, and tells Spark the true size.
+    This cuts the lineage, lets later steps read single columns, and tells Spark the true size. A `lasting` result
+    outlives any `temporary_data` block that it is made in.
     """
     spark = rows.sparkSession
-    path = str((_temporary_folder.get() or new_folder(spark, "result")) / uuid.uuid4().hex)
+    folder = None if lasting else _temporary_folder.get()
+    path = str((folder or new_folder(spark, "result")) / uuid.uuid4().hex)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -12,13 +12,16 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from functools import cached_property, reduce
+from itertools import dropwhile, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campaignmart.errors import ConcurrentWriteError, MissingTableError, SchemaMismatchError
+from campaignmart.functions.dates import now
 from campaignmart.operators.columns import compare_schemas, conform, empty_frame, quoted
 from campaignmart.operators.joins import lookup_join
 from campaignmart.sources.files import SharedPath
@@ -37,6 +40,10 @@ class _Layer:
     folder: str
     supersedes_keys: bool = False
     deleted: list[Scope] = field(default_factory=list)
+    # Where all of its undeleted rows lie, if that is known.
+    scope: Scope | None = None
+    # When its latest rows were first written: ISO text, in UTC.
+    written: str = ""
 
 
 @dataclass(frozen=True)
@@ -88,6 +95,12 @@ class Table:
         """Like `read`, with the remembered rows of removed keys and the `is_removed` flag."""
         return self._rows(self._latest(), narrow)
 
+    def read_since(self, time: datetime) -> DataFrame:
+        """Like `read_with_removed`, but it may leave out rows that were written before a time in UTC."""
+        latest = self._latest()
+        recent = dropwhile(lambda layer: "" < layer.written < time.isoformat(), latest.layers)
+        return self._rows(replace(latest, layers=list(recent)))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows and the schema."""
         self._write(rows, keep=lambda layers: [])
@@ -107,17 +120,13 @@ class Table:
         self._write(rows, keep=list, supersedes_keys=True)
 
     def replace(self, rows: DataFrame, **scope: Iterable[str]) -> None:
-        """Delete the rows in scope and add new ones in one commit: `replace(rows, client=["a", "b"])`."""
-        values = {name: list(wanted) for name, wanted in scope.items()}
-        with self._writing:
-            if self.exists() and not self.read_with_removed().where(~_within(values)).isEmpty():
-                self._write(rows, keep=lambda layers: _without(layers, values))
-            else:
-                self.overwrite(rows)
+        """Swap the stored rows in scope for the given ones in scope, in one commit: `replace(rows, client=["a"])`."""
+        values = {name: sorted(wanted) for name, wanted in scope.items()}
+        self._write(rows.where(_within(values)), keep=lambda layers: _without(layers, values), scope=values)
 
     def delete(self, **scope: Iterable[str]) -> None:
         """Delete the rows in scope, or all rows if there is no scope."""
-        values = {name: list(wanted) for name, wanted in scope.items()}
+        values = {name: sorted(wanted) for name, wanted in scope.items()}
         with self._writing:
             latest = self._latest()
             if latest.layers:
@@ -171,7 +180,9 @@ class Table:
             rows = lookup_join(rows, reduce(DataFrame.union, later_keys), self.key, "left_anti", "_layer < _later")
         return rows.drop("_layer")
 
-    def _write(self, rows: DataFrame, keep: Callable[[list], list], supersedes_keys: bool = False) -> None:
+    def _write(
+        self, rows: DataFrame, keep: Callable[[list], list], supersedes_keys: bool = False, scope: Scope | None = None
+    ) -> None:
         """Write the rows as a new layer on top of the stored layers that `keep` leaves."""
         if self.key:
             rows = rows.withColumn(REMOVED, F.expr(f"{REMOVED} IS TRUE" if REMOVED in rows.columns else "false"))
@@ -183,21 +194,27 @@ class Table:
             if layers and compare_schemas(latest.schema, rows.schema):
                 layers = [self._fold(replace(latest, layers=layers), rows.schema)]
             elif len(layers) >= MAX_LAYERS:
-                start = self._first_to_fold(layers)
-                layers = [*layers[:start], self._fold(replace(latest, layers=layers[start:]), rows.schema)]
-            self._commit(latest, rows.schema, [*layers, _Layer(self._write_layer(rows), supersedes_keys)])
-
-    def _first_to_fold(self, layers: list[_Layer]) -> int:
-        """While the latest merges are small they are folded only into each other, and the table is not rewritten."""
-        start = len(layers)
-        while start > 1 and layers[start - 1].supersedes_keys and not layers[start - 1].deleted:
-            start -= 1
-        sizes = [(self.path / "layers" / layer.folder).size() for layer in layers]
-        return start if len(layers) - start > 1 and sum(sizes[start:]) < MAX_MERGED_SHARE * sum(sizes) else 0
+                layers = self._fewer_layers(replace(latest, layers=layers), rows.schema)
+            layer = _Layer(self._write_layer(rows), supersedes_keys, scope=scope, written=now().isoformat())
+            self._commit(latest, rows.schema, [*layers, layer])
+
+    def _fewer_layers(self, table: _Commit, schema: StructType) -> list[_Layer]:
+        """While merges are small, the longest run of them with the same deletes is folded, and nothing else."""
+        runs = [list(run) for _, run in groupby(table.layers, lambda layer: (layer.supersedes_keys, layer.deleted))]
+        merges = max(runs, key=lambda run: len(run) * run[0].supersedes_keys)
+        sizes = {layer.folder: (self.path / "layers" / layer.folder).size() for layer in table.layers}
+        small = sum(sizes[layer.folder] for layer in merges) < MAX_MERGED_SHARE * sum(sizes.values())
+        if not (small and len(merges) > 1 and merges[0].supersedes_keys):
+            return [self._fold(table, schema)]
+        # Deleted rows still supersede older ones, so they are folded along and stay deleted.
+        folded = self._fold(replace(table, layers=[replace(layer, deleted=[]) for layer in merges]), schema)
+        merges[:] = [replace(folded, deleted=merges[0].deleted)]
+        return [layer for run in runs for layer in run]
 
     def _fold(self, part: _Commit, schema: StructType) -> _Layer:
         rows = conform(self._rows(part), schema).hint("rebalance")
-        return _Layer(self._write_layer(rows), part.layers[0].supersedes_keys)
+        written = max(layer.written for layer in part.layers)
+        return _Layer(self._write_layer(rows), part.layers[0].supersedes_keys, written=written)
 
     def _read_layer(self, layer: _Layer, schema: StructType) -> DataFrame:
         rows = self._spark.read.schema(schema).parquet(str(self.path / "layers" / layer.folder))
@@ -230,4 +247,16 @@ def _within(scope: Scope) -> Column:
 
 
 def _without(layers: list[_Layer], scope: Scope) -> list[_Layer]:
-    return [replace(layer, deleted=[*layer.deleted, scope]) for layer in layers]
+    """The layers after a delete. One whose rows are all gone is dropped, and one that it can't touch is unchanged."""
+    remaining = []
+    for layer in layers:
+        if layer.scope is not None and len(scope) == 1 and layer.scope.keys() == scope.keys():
+            left = {name: sorted({*layer.scope[name]} - {*values}) for name, values in scope.items()}
+            if not any(left.values()):
+                continue
+            if left != layer.scope:
+                layer = replace(layer, scope=left, deleted=[*layer.deleted, scope])
+        elif all(scope.values()) and scope not in layer.deleted:
+            layer = replace(layer, deleted=[*layer.deleted, scope])
+        remaining.append(layer)
+    return remaining

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from campaignmart.operators.columns import declared_schema, quoted
+from campaignmart.operators.donors import JOIN_COLUMNS
 from campaignmart.sources.files import SharedPath
 from campaignmart.sources.raw import SCHEMAS
 from campaignmart.sources.scratch import new_folder
@@ -23,7 +28,7 @@ GIFT = f"""
     source_code string, masked_code string, campaign_code string, campaign_name string, package_id string,
     list_code string, sc_key_curated string, match_method string, tracked_campaign boolean,
     donor_gift_number bigint, first_gift_date timestamp_ntz, donor_group string, gift_history string,
-    gift_level int, join_level int, gift_amount_flag string,
+    gift_level int, join_level int, gift_amount_flag string, join_fy int, region string,
     data_processed_at timestamp_ntz, update_ts timestamp_ntz, {AUDIT}"""
 
 # What transactions hold besides the gift's columns. Gifts reach the plan's through `sc_key_curated`.
@@ -32,12 +37,6 @@ TRANSACTION_EXTRAS = """
     report_channel string, mail_date timestamp_ntz, raw_quantity bigint, package_cpp decimal(10,4),
     list_cpp decimal(10,4)"""
 
-# Leaner gift tables, for jobs that run without the mail plan and the clients' settings.
-CORE_GIFT = f"""
-    gift_bronze_sk bigint, client string, donor_id string, gift_date timestamp_ntz, gift_amount decimal(18,2),
-    source_code string, campaign_code string, update_ts timestamp_ntz, {AUDIT}"""
-NUMBERED_GIFT = f"{CORE_GIFT}, donor_gift_number bigint"
-
 DONOR = f"""
     client string, donor_id string, donor_type string,
     first_gift_date timestamp_ntz, join_gift_amount decimal(18,2), join_source_code string,
@@ -56,7 +55,8 @@ SOURCE_CODE = f"""
     sc_key_curated string, {SOURCE_CODE_MISSING}, masked_code string, package_code string, package_name string,
     rfm_code string, list_code string, report_channel string, quantity bigint, package_cpp decimal(10,4),
     list_cpp decimal(10,4), mail_date_original timestamp_ntz, fy_mail_date_original bigint,
-    days_since_mail_date int, data_processed_at_og_sc timestamp_ntz"""
+    days_since_mail_date int, data_processed_at_og_sc timestamp_ntz, sourcecode_bronze_sk bigint,
+    fy_sc string, fy_month_sc string, fy_quarter_sc string"""
 
 BUDGET_LINES = """
     client string, budg_type string, budg_fy bigint, budg_fy_qtr string, budg_fy_month bigint,
@@ -72,15 +72,64 @@ CHECK_RESULTS = """
 RUN_LOG = "client string, run_ts timestamp_ntz, step string, succeeded boolean, detail string"
 MAX_GIFT_DATES = "client string, table_name string, max_gift_date timestamp_ntz"
 
+CODE_COMBINATION = "client string, source_code string, campaign_code string, campaign_name string, gift_fy int"
+CODE_USAGE = f"""
+    {CODE_COMBINATION}, first_date timestamp_ntz, gift_date timestamp_ntz,
+    sc_key_curated string, match_method string, tracked_campaign boolean"""
+DONOR_FINDINGS = "client string, donor_id string, donor_rows bigint, has_gifts boolean"
+MOVED_GIFTS = "gift_bronze_sk bigint, client string, new_client string"
+
+REJECTED_LINES = f"""
+    table_name string, line_no bigint, reason string, file_id bigint, client string, cells array<string>,
+    unreadable array<string>, {AUDIT}"""
+UNREADABLE_CELLS = "client string, table_name string, column_name string, cells bigint"
+
 
 @dataclass(frozen=True)
 class Declarations:
-    """The schemas, as DDL, of the tables that hooks can add columns to. Undeclared columns are not stored."""
+    """The schemas, as DDL, of the tables that clients can add columns to. Undeclared columns are not stored.
+
+    Donors take the `join_columns` of their first gift, as `join_<column>`.
+    """
 
     gift: str = GIFT
     transaction_extras: str = TRANSACTION_EXTRAS
     donor: str = DONOR
     source_code: str = SOURCE_CODE
+    join_columns: tuple[str, ...] = JOIN_COLUMNS
+
+    @classmethod
+    def from_json(cls, text: str) -> Declarations:
+        """The usual declarations and more: `{"gift": {name: type}, "donor": …, "source_code": …, "join_columns": […]}`.
+
+        Types have the names that `declared_schema` knows. A usual column may be listed, but keeps its type.
+        """
+        given = json.loads(text)
+        join_columns = tuple(dict.fromkeys([*JOIN_COLUMNS, *given.pop("join_columns", ())]))
+        if unknown := given.keys() - {"gift", "donor", "source_code"}:
+            raise ValueError(f"These tables can't be declared: {', '.join(sorted(unknown))}.")
+        schemas = {table: _extended(getattr(cls, table), declared_schema(types)) for table, types in given.items()}
+        return cls(**schemas, join_columns=join_columns)
+
+    def added(self, table: str) -> list[str]:
+        """The columns that the `gift`, `donor` or `source_code` table has beyond the usual ones."""
+        usual = column_names(getattr(Declarations, table))
+        return [name for name in column_names(getattr(self, table)) if name not in usual]
+
+    def fingerprint(self) -> str:
+        """Changes whenever stored gifts or donors would have to be made anew."""
+        tables = (sorted(field.simpleString() for field in StructType.fromDDL(ddl)) for ddl in (self.gift, self.donor))
+        return json.dumps([*tables, sorted(self.join_columns)])
+
+
+@cache
+def column_names(ddl: str) -> tuple[str, ...]:
+    return tuple(StructType.fromDDL(ddl).names)
+
+
+def _extended(ddl: str, more: StructType) -> str:
+    new = (field for field in more if field.name not in column_names(ddl))
+    return ", ".join([ddl, *(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in new)])
 
 
 class Warehouse:
@@ -99,6 +148,7 @@ class Warehouse:
         self.budget = Table(loaded / "budget", schema=f"{BUDGET_LINES}, {AUDIT}")
         self.response_curve = Table(loaded / "response_curve")
         self.rejected_gifts = Table(loaded / "rejected_gifts")
+        self.rejected_lines = Table(loaded / "rejected_lines", ["table_name", "line_no", "reason"], REJECTED_LINES)
 
         self.published_gift = Table(published / "gift", self.gift.key, by_client=True)
         self.published_donor = Table(published / "donor", self.donor.key, by_client=True)
@@ -111,6 +161,12 @@ class Warehouse:
         self.max_gift_dates = Table(control / "max_gift_dates", ["client", "table_name"], MAX_GIFT_DATES)
         self.column_registry = Table(control / "column_registry", ["client"], "client string, column_name string")
         self.stale_donors = Table(control / "stale_donors", schema="client string, donor_id string")
+        self.donor_findings = Table(control / "donor_findings", schema=DONOR_FINDINGS)
+        self.code_usage = Table(control / "code_usage", schema=CODE_USAGE)
+        self.stale_usage = Table(control / "stale_usage", schema=CODE_COMBINATION)
+        self.moved_gifts = Table(control / "moved_gifts", schema=MOVED_GIFTS)
+        self.layouts = Table(control / "layouts", schema="client string, layout string")
+        self.unreadable_cells = Table(control / "unreadable_cells", schema=UNREADABLE_CELLS)
         self.run_log = Table(control / "run_log", schema=RUN_LOG)
 
     @classmethod

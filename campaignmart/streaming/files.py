@@ -1,5 +1,6 @@
 """Folders of raw files as streams, and the replay of a stored table through a streaming job."""
 
+import math
 import threading
 from collections.abc import Callable, Mapping, Sequence
 
@@ -58,23 +59,33 @@ def replay(
 ) -> None:
     """Backfill a streaming job from whole raw tables; `job` takes one stream per table in `columns`.
 
-    All rows are dealt into deliveries regardless of their stamps. The job stops after each and resumes for the next.
+    A table that is a folder of several files is streamed where it lies, a share of them per batch. The rows of any
+    other are dealt into deliveries regardless of their stamps; the job stops after each and resumes for the next.
     """
     spark = raw.spark
-    size = sum(SharedPath(spark, raw.path(table)).size() for table in columns)
+    paths = {table: SharedPath(spark, raw.path(table)) for table in columns}
+    size = sum(path.size() for path in paths.values())
     partitions = max(spark.sparkContext.defaultParallelism, size // REPLAY_BYTES_PER_PARTITION)
+    files = {table: len(path.names("*.parquet")) for table, path in paths.items()}
+    to_deal = [table for table in columns if files[table] < deliveries]
     folder = new_folder(spark, "replay")
+
+    def stream(table: str) -> DataFrame:
+        if table in to_deal:
+            return stream_table(spark, table, str(folder / "arrived" / table))
+        return stream_table(spark, table, str(paths[table]), math.ceil(files[table] / deliveries))
+
     try:
-        for table, names in columns.items():
-            dealt = raw.read(table).select(*names, (F.monotonically_increasing_id() % deliveries).alias("delivery"))
+        for table in to_deal:
+            dealt = raw.read(table).select(*columns[table])
+            dealt = dealt.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
             dealt.write.partitionBy("delivery").parquet(str(folder / "waiting" / table))
-        for number in range(deliveries):
-            for table in columns:
+        for number in range(deliveries if to_deal else 1):
+            for table in to_deal:
                 delivery = folder / "waiting" / table / f"delivery={number}"
                 delivery.make_folder()
                 delivery.move_to(folder / "arrived" / table / str(number))
-            streams = [stream_table(spark, table, str(folder / "arrived" / table)) for table in columns]
-            until_caught_up = job(*streams).trigger(availableNow=True)
+            until_caught_up = job(*map(stream, columns)).trigger(availableNow=True)
             start(spark, until_caught_up, str(folder / "checkpoint"), partitions).awaitTermination()
     finally:
         folder.remove()

@@ -21,27 +21,27 @@ from campaignmart.operators.changes import (
     with_orphans,
 )
 from campaignmart.operators.donors import donor_totals
-from campaignmart.operators.gifts import CORE_COLUMNS, DONOR_KEY, GIFT_KEY
+from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY
 from campaignmart.operators.watermarks import gift_deletes
-from campaignmart.sources.raw import RawTables
+from campaignmart.sources.raw import SCHEMAS, RawTables
 from campaignmart.sources.scratch import materialize, temporary_data
 from campaignmart.sources.table import Table
 from campaignmart.sources.warehouse import Warehouse
 from campaignmart.streaming.files import replay
 from campaignmart.streaming.totals import BATCH, add_to_totals
 
-GIFT_COLUMNS = (GIFT_KEY, "client", *CORE_COLUMNS)
+# All that the followers need to remember of a gift.
+FOLLOWED = """
+    gift_bronze_sk bigint, client string, donor_id string, gift_date timestamp_ntz, gift_amount decimal(18,2),
+    campaign_code string, update_ts timestamp_ntz"""
 
 # Takes a batch's changes and its number, while the gift table still holds the rows from before the batch.
 Follower = Callable[[DataFrame, int], None]
 
 
 def streamed_gifts(warehouse: Warehouse) -> Table:
-    """The gift table that `merge_into` keeps."""
-    schema = """
-        gift_bronze_sk bigint, client string, donor_id string, gift_date timestamp_ntz, gift_amount decimal(18,2),
-        source_code string, campaign_code string, update_ts timestamp_ntz"""
-    return warehouse.table("streamed_gift", GIFT_KEY, schema=schema)
+    """The gift table that `merge_into` keeps, with every column of the raw rows."""
+    return warehouse.table("streamed_gift", GIFT_KEY, schema=SCHEMAS["gift_bronze"])
 
 
 def streamed_donors(warehouse: Warehouse) -> Table:
@@ -75,7 +75,7 @@ def merge_into(gifts: DataFrame, table: Table, *followers: Follower) -> DataStre
     def merge_batch(batch: DataFrame, number: int) -> None:
         keys = batch.select(GIFT_KEY).distinct()
         stored = table.read_with_removed(lambda rows: rows.join(keys, GIFT_KEY, "left_semi"))
-        changes = newer_versions(gift_versions(batch, *CORE_COLUMNS), stored)
+        changes = newer_versions(gift_versions(batch, *batch.columns), stored)
         with temporary_data(batch.sparkSession):
             if followers:
                 changes = materialize(changes)
@@ -83,7 +83,7 @@ def merge_into(gifts: DataFrame, table: Table, *followers: Follower) -> DataStre
                 follow(changes, number)
             table.merge(changes.drop("previous"))
 
-    return gifts.select(*GIFT_COLUMNS).writeStream.foreachBatch(merge_batch)
+    return gifts.select(*table.read().columns).writeStream.foreachBatch(merge_batch)
 
 
 def donor_follower(gift_table: Table, donor_table: Table) -> Follower:
@@ -114,27 +114,31 @@ def weekly_returns_follower(returns_table: Table) -> Follower:
     return follow
 
 
-def stream_gift_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gift_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the gift table current from streams of gift changes and deletes."""
-    table = streamed_gifts(Warehouse.scratch(spark))
-    sources = {"gift_bronze": GIFT_COLUMNS, "delete_lookup": ("effective_pk", "table_name")}
+    table = streamed_gifts(Warehouse(spark, warehouse_dir) if warehouse_dir else Warehouse.scratch(spark))
+    sources = {"gift_bronze": table.read().columns, "delete_lookup": ("effective_pk", "table_name")}
     replay(RawTables(spark, data_dir), sources, lambda gifts, log: merge_into(with_deletes(gifts, log), table))
-    return table.read().drop("campaign_code")
+    return table.read().select(GIFT_KEY, *DONOR_KEY, "gift_date", "gift_amount", "source_code", "update_ts")
+
+
+def _replay_with(raw: RawTables, warehouse: Warehouse, follower_of: Callable[[Table], Follower]) -> None:
+    """Run one follower over a gift table that is only its private state."""
+    state = warehouse.table("followed_gift", GIFT_KEY, schema=FOLLOWED)
+    replay(raw, {"gift_bronze": state.read().columns}, lambda gifts: merge_into(gifts, state, follower_of(state)))
 
 
 def stream_donor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep donor totals current while gifts and corrections stream in."""
     warehouse = Warehouse.scratch(spark)
-    table, donors = streamed_gifts(warehouse), streamed_donors(warehouse)
-    follower = donor_follower(table, donors)
-    replay(RawTables(spark, data_dir), {"gift_bronze": GIFT_COLUMNS}, lambda gifts: merge_into(gifts, table, follower))
+    donors = streamed_donors(warehouse)
+    _replay_with(RawTables(spark, data_dir), warehouse, lambda state: donor_follower(state, donors))
     return donors.read()
 
 
 def stream_campaign_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly returns per campaign current, by gift date, while late gifts and corrections stream in."""
     warehouse = Warehouse.scratch(spark)
-    table, returns = streamed_gifts(warehouse), streamed_returns(warehouse)
-    follower = weekly_returns_follower(returns)
-    replay(RawTables(spark, data_dir), {"gift_bronze": GIFT_COLUMNS}, lambda gifts: merge_into(gifts, table, follower))
+    returns = streamed_returns(warehouse)
+    _replay_with(RawTables(spark, data_dir), warehouse, lambda _: weekly_returns_follower(returns))
     return returns.read().drop(BATCH)

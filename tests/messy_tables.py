@@ -40,6 +40,31 @@ MARK = "2023-03-11 00:00:00"
 STAMPS = [None, MARK, "2021-08-11", "2021-08-10 23:59:59.999999", "2022-05-05", "2023-12-31", "2024-01-01"]
 HEADERS = ["GiftID", "Gift_ID", " Budg_FYQtr ", "a - b", "Gift#", "ÜberWert", "Ask $ (Low)", "Line\nBreak_\n", "A·b\\c"]
 TYPES = [None, "StringType", "LongType", "TIMESTAMP_LTZ", "TimestampType", "Money", "longtype"]
+EXPORT_STAMPS = [
+    *("2024-01-05", "1/5/2024", " 01/05/2024 14:30:00", "2024-01-05T14:30:00.25", "2018-11-04 00:30:00", "1/1/1970"),
+    *("2021-02-30", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05 10:00", "2024-01-05T01:02:03.1234567", "1/5/2024\n"),
+]
+EXPORT_NUMBERS = ["25", "12.5", " 1,250.00", "-$40.00", "1,250", "$-4", "12,50", "1.005", "5k", "0" * 17, "９"]
+# The headers of gift and mail-plan files, with what their cells hold.
+GIFT_CELLS = {
+    **dict.fromkeys(["GiftID", "Gift_ID"], [*map(str, range(90)), *(f"_{line}" for line in range(0, 600, 9)), "nan"]),
+    **dict.fromkeys(["DonorID", "Account #"], [*map(str, range(20)), "7.0"]),
+    **dict.fromkeys(["Gift Date", "_update_ts"], EXPORT_STAMPS[:5] * 3 + EXPORT_STAMPS),
+    **dict.fromkeys(["Gift Amount ($)", "Amt"], EXPORT_NUMBERS[:4] * 3 + EXPORT_NUMBERS),
+    **dict.fromkeys(["GiftType", "ACORN_GiftType", "Fund", "Ledger", None], ["Cash", "Test", "General"]),
+    "State": ["QR", "qr", "JF"],
+    "Donor Type": ["Individual", "Company"],
+}
+PLAN_CELLS = {
+    **dict.fromkeys(["Source Code", "Source_Code", "SourceCodeAlt", "CampaignCode", "Mail House"], CAMPAIGNS),
+    **dict.fromkeys(["FY_SC", "FY Month SC", "FYQuarterSC", "acorn_FY_SC"], [" 07", "FY24 ", "Q3"]),
+    "Mail Date": MAIL_DATES,
+    "Quantity": EXPORT_NUMBERS,
+}
+RENAMES = [
+    *(("amt", "amount"), ("amount", "gift_amount"), ("account_nmb", "donor_id"), ("_update_ts", "update_ts")),
+    *(("ledger", "fund"), ("state", "state"), ("fund", None), (None, "fund"), ("mail_house", "printer")),
+]
 
 
 def messy_tables(seed: int, records: int = 900) -> dict[str, list[dict]]:
@@ -62,6 +87,8 @@ def messy_tables(seed: int, records: int = 900) -> dict[str, list[dict]]:
         ],
         "export_headers": draw.headers(),
         "qa_log": [draw.check_result() for _ in range(40)] * 2,
+        "state_regions": [{"state": "QR", "region_name": "Coast"}, {"state": "JF"}],
+        **draw.exports(),
     }
 
 
@@ -186,6 +213,25 @@ class _Draw(random.Random):
         )
         return [dict(zip(names, row)) for row in (*(("acorn", "gift", *rest) for rest in steady), *drifting)]
 
+    def exports(self) -> dict[str, list[dict]]:
+        """Files 0 to 7 hold gifts and 8 to 15 mail plans; files 7 and 15 are not listed."""
+        tables = {"export_files": [], "gift_export": [], "plan_export": []}
+        for file_id in range(16):
+            kind, lines, cells = [("gift", "gift", GIFT_CELLS), ("sourcecode", "plan", PLAN_CELLS)][file_id // 8]
+            headers = self.sample(list(cells), len(cells) - file_id % 3)
+            if file_id % 8 != 7:
+                renames = [dict(zip(("old_name", "new_name"), pair)) for pair in RENAMES] + [None]
+                renames = renames if file_id % 4 else None
+                described = {"client": self.choice(CLIENTS), "table_name": kind, "headers": headers}
+                tables["export_files"].append({"file_id": file_id, "renames": renames, **described})
+            for _ in range(80):
+                row = [self.mostly(cells[header], share=0.85) for header in headers]
+                row = self.mostly([row], [row[:4], [*row, "spare"], headers, [], None], 0.9)
+                for _ in range(self.choice([1, 1, 2])):
+                    line_no = len(tables[f"{lines}_export"])
+                    tables[f"{lines}_export"].append({"line_no": line_no, "file_id": file_id, "cells": row})
+        return tables
+
     def check_result(self) -> dict:
         return {
             "client": self.choice(CLIENTS),

@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "decimal(10,4)": pa.decimal128(10, 4),
     "array<string>": pa.list_(pa.string()),
     "array<int>": pa.list_(pa.int32()),
+    "array<struct<old_name:string,new_name:string>>": pa.list_(pa.struct({"old_name": "string", "new_name": "string"})),
 }
 
 

@@ -6,26 +6,31 @@ from campaignmart.streaming.gift_table import streamed_donors
 from tests.support import rows, settings, write_tables
 
 # A made-up export.
-EXPORT = '''GiftID,DonorID,GiftDate,GiftAmount,Gift Note,_update_ts
+EXPORT = '''GiftID,DonorID,GiftDate,GiftAmount,Gift Note,_update_ts,Designation
 1,10.0,01/31/2024,25,"two
-""lines""",2024-02-01 02:00:00
-2,10,2024-02-10,15,,2024-02-11 02:00:00
+""lines""",2024-02-01 02:00:00,Wells
+2,10,2024-02-10,15,,2024-02-11 02:00:00,Schools
 '''
+DECLARATIONS = '{"gift": {"fund": "StringType"}, "donor": {"join_fund": "StringType"}, "join_columns": ["fund"]}'
 
 
 def test_an_export_is_imported_loaded_streamed_and_reported(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("campaignmart.cli.build_session", lambda: spark)
     raw, folder = write_tables(tmp_path / "raw", client_config=[settings("acorn")]), str(tmp_path / "warehouse")
     (tmp_path / "gifts.csv").write_text(EXPORT)
+    (tmp_path / "columns.json").write_text(DECLARATIONS)
 
-    assert main(["import", "gift_bronze", "acorn", str(tmp_path / "gifts.csv"), raw, "--first-key", "1"]) == 0
-    assert main(["load", raw, folder]) == 0
+    export = ["gift_bronze", "acorn", str(tmp_path / "gifts.csv"), raw, folder]
+    assert main(["import", *export, "--first-line", "1", "--rename", "designation", "fund"]) == 0
+    assert main(["load", raw, folder, "--declarations", str(tmp_path / "columns.json")]) == 0
     assert capsys.readouterr().out == "acorn: published\n"
     assert main(["stream", raw, folder]) == 0
     assert main(["job", "top_donors", raw, "--output", str(tmp_path / "top")]) == 0
 
     warehouse = Warehouse(spark, folder)
     assert rows(warehouse.transactions.read(), "gift_note") == [(None,), ('two\n"lines"',)]
+    assert rows(warehouse.published_gift.read(), "gift_id", "fund") == [("1", "Wells"), ("2", "Schools")]
+    assert rows(warehouse.published_donor.read(), "join_fund") == [("Wells",)]
     top = spark.read.parquet(str(tmp_path / "top"))
     for donors in (warehouse.published_donor.read(), streamed_donors(warehouse).read(), top):
         assert rows(donors, "client", "donor_id", "gift_total") == [("acorn", "10", 40)]

@@ -1,14 +1,10 @@
-"""Names, types and declared schemas of frames, and the import of clients' exports."""
+"""Names, types and declared schemas of frames."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
-import pytest
 from pyspark.sql.types import StructType
 
 from campaignmart.operators import columns
-from campaignmart.sources.exports import as_raw_table
-from campaignmart.sources.raw import SCHEMAS
 from tests.support import executed_plan, frame, rows
 
 
@@ -66,36 +62,3 @@ def test_renames_happen_at_once(spark):
 def test_a_native_boolean_wins_over_a_rename_and_becomes_a_digit(spark):
     both = frame(spark, "sustainer string, is_recurring boolean", [("Y", None), ("N", True)])
     assert rows(columns.rename_columns(both, {"sustainer": "is_recurring"})) == [("0",), ("1",)]
-
-
-def test_text_dates_become_timestamps(spark):
-    cells = [(" ",), ("2024-01-02 03:04:05",), ("01/03/2024",), ("2024",), ("soon",)]
-    parsed = columns.parse_date_columns(export(spark, ["Mail Date"], *cells))
-    assert rows(parsed) == [(None,)] * 3 + [(datetime(2024, 1, 2, 3, 4, 5),), (datetime(2024, 1, 3),)]
-
-
-def test_a_gift_export_without_keys_is_numbered(spark):
-    headers = ["GiftID", "Gift_ID", " GiftDate ", "GiftAmount", "GiftType", "ACORN_GiftType", "DM_Acquisition_List"]
-    repeated = ("2", None, "01/31/2024", "N/A", "x", "Card", None)
-    gifts = export(spark, headers, ("nan", "7", "", "12.5", "x", "Cash", "41"), repeated, repeated)
-    table = as_raw_table(gifts, "gift_bronze", "acorn", first_key=100)
-    assert table.schema.simpleString() == StructType.fromDDL(SCHEMAS["gift_bronze"]).simpleString()
-    shown = ("gift_bronze_sk", "client", "gift_id_alt", "gift_date", "gift_amount", "gift_type", "list_code")
-    assert rows(table, *shown) == [
-        (100, "acorn", None, datetime(2024, 1, 31), None, "Card", None),
-        (101, "acorn", "7", None, Decimal("12.50"), "Cash", "41"),
-    ]
-    with pytest.raises(ValueError, match="gift_bronze_sk"):
-        as_raw_table(gifts, "gift_bronze", "acorn")
-
-
-def test_repeated_drops_of_a_plan_export_all_stay(spark):
-    plan = export(spark, ["SourceCode", "Source Code", "Quantity"], (None, "S1", "5"), (None, "S1", "5"))
-    table = as_raw_table(plan, "sourcecode_bronze", "acorn", first_key=1)
-    assert rows(table, "sourcecode_bronze_sk", "source_code", "quantity") == [(1, "S1", 5), (2, "S1", 5)]
-
-
-def test_a_budget_export_keeps_its_text(spark):
-    budget = export(spark, [" Budg_FY ", "Budg_Client_CampCode", "Notes"], ("2021.0", "own", "dropped"))
-    table = as_raw_table(budget, "budget_bronze", "acorn")
-    assert rows(table, "budg_fy", "budg_client_campcode") == [("2021.0", "own")]

@@ -43,11 +43,11 @@ def test_an_optional_hook_may_fail_when_planned_or_when_run(table, expression):
         .register("next", Stage.DONORS, setting("value", "value + 1"), ["a"])
     )
     assert rows(hooks.apply(Stage.DONORS, table)) == [("a", 2), ("b", 1), ("c", 1)]
-    assert [(failure.client, failure.hook.name) for failure in hooks.failures] == [("a", "broken")]
+    assert [(failure.clients, failure.hook.name) for failure in hooks.failures] == [({"a"}, "broken")]
 
 
 def test_a_required_hook_that_fails_names_its_clients(table):
     hooks = Hooks().register("broken", Stage.DONORS, setting("value", "no_such_column"), ["a", "b"])
     with pytest.raises(ClientError, match="hook broken failed") as caught:
         hooks.for_clients(["b", "c"]).apply(Stage.DONORS, table)
-    assert caught.value.clients == ("b",)
+    assert caught.value.clients == {"b"}

@@ -13,7 +13,6 @@ from campaignmart.plans.run import Run
 from campaignmart.plans.schemas import record_required_columns
 from campaignmart.plans.source_codes import replace_inferred_codes, unsourced_placeholders
 from campaignmart.sources.table import Table
-from campaignmart.sources.warehouse import CORE_GIFT, Declarations
 from tests.support import at, deletion, deliver, frame, gift, rows, settings, write_tables
 
 MARK, LATER = "2024-03-01", "2024-04-01"
@@ -35,11 +34,11 @@ def run(spark, tmp_path):
     mark = {"client": "acorn", "load_stage": "dbo_gift", "watermark_ts": at(MARK), "delete_ts": at(MARK)}
     deletes = [deletion(4, LATER), deletion(5, MARK)]
     folder = write_tables(tmp_path, gift_bronze=GIFTS, delete_lookup=deletes, load_watermarks=[mark])
-    return Run.scratch(spark, folder, Declarations(gift=CORE_GIFT))
+    return Run.scratch(spark, folder)
 
 
 def donors(run):
-    return rows(incremental.donor_totals_table(run).read(), "donor_id", "gift_total")
+    return rows(run.warehouse.donor.read(), "donor_id", "gift_total")
 
 
 def test_rereading_changes_nothing_but_a_newer_version_revives_a_deleted_gift(run, tmp_path):
@@ -54,7 +53,7 @@ def test_rereading_changes_nothing_but_a_newer_version_revives_a_deleted_gift(ru
     assert donors(run) == [("deleted", Decimal(41)), *DONORS]
 
 
-@pytest.mark.parametrize("table", ["stale_donors", "gift", "watermarks", "donor_totals"])
+@pytest.mark.parametrize("table", ["stale_donors", "gift", "watermarks", "donor", "donor_findings"])
 def test_a_run_may_stop_at_any_write(run, monkeypatch, table):
     incremental.restore_to_watermarks(run)
     commit = Table._commit

@@ -62,6 +62,19 @@ def test_small_merges_never_rewrite_a_large_table(spark, table, monkeypatch):
     assert rows(table.read().where("id < 4")) == [(1, "a", 0), (3, "a", 0)]
 
 
+def test_nights_of_mixed_modes_never_rewrite_the_merging_clients_base(spark, tmp_path):
+    table = Table(SharedPath(spark, tmp_path), ["id"], SCHEMA, by_client=True)
+    columns = ("int(id) AS id", "if(id < 9, 'full', 'merged') AS client", "hash(id) AS value")
+    table.replace(spark.range(200_000).selectExpr(*columns), client=["full", "merged"])
+    base = {file for file in table.read().inputFiles() if "client=merged" in file}
+    for night in range(14):
+        table.replace(frame(spark, SCHEMA, [(0, "full", night)]), client=["full"])
+        table.merge(frame(spark, SCHEMA, [(9 + night, "merged", 0)]))
+    files = set(table.read().inputFiles())
+    assert base <= files and len(files - base) < 8
+    assert rows(table.read().where("id < 23")) == [(0, "full", 13), *((key, "merged", 0) for key in range(9, 23))]
+
+
 def test_removed_keys_are_remembered_through_compaction(spark, table):
     table.overwrite(frame(spark, SCHEMA, [(1, "a", 1), (2, "a", 2)]))
     table.merge(changes(spark, (1, "a", None, True)))
