@@ -21,6 +21,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = MEGABYTE) -> Iter
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for start, end in pairwise(run_bounds(before // size)):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and Arrow would keep the most memory that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

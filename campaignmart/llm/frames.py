@@ -10,7 +10,11 @@ from campaignmart.sources.scratch import materialize, temporary_data
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's defaults keep a query's shuffle files until the next garbage collection, and send 64 MB to Python at a time.
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text() -> Column:
@@ -55,15 +59,17 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder, and give back the disk that their shuffles took."""
+    """Write the rows to the shared checkpoint folder, in small Arrow batches, and free the disk of their shuffles."""
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+    # A setting that the session has made itself, or that another thread is staging under, is left alone.
+    unset = [name for name in _LEAN_SETTINGS if conf.get(name, None) is None]
+    for name in unset:
+        conf.set(name, _LEAN_SETTINGS[name])
     try:
         return materialize(rows)
     finally:
-        if before != "true":
-            conf.set(_RELEASE_SHUFFLES, before)
+        for name in unset:
+            conf.unset(name)
 
 
 def stage_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
