@@ -75,7 +75,7 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
             stage(halves.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("halves")))
             .select("doc_id", "halves", F.posexplode("halves").alias("place", "first"))
             .select("doc_id", "first", F.expr("explode(slice(halves, 1, place)) AS second"))
-            .select("doc_id", F.xxhash64("first", "second").alias("key"))
+            .select("doc_id", F.expr("first ^ second AS key"))
         )
     )
 
@@ -111,9 +111,9 @@ def _open_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
     blocks = stage(
         salted_join(members, open_buckets, ["key"], "doc_id", "inner")
         .withColumn("block", F.when(F.expr("component_id = largest.component_id"), within).otherwise(-1 - beyond))
-        .join(signatures.select("doc_id", "n_shingles", "parity"), "doc_id")
+        .join(signatures.drop("fingerprint"), "doc_id")
         .groupBy("key", "block")
-        .agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "parity")).alias("members"))
+        .agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "parity", "half_keys")).alias("members"))
     )
     others = blocks.selectExpr("key", "block AS other_block", "members AS other_members")
     paired = lookup_join(blocks.where("block < 0"), others, ["key"], "inner", "block <= other_block")

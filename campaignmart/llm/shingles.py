@@ -79,12 +79,20 @@ class Similarity:
             yield batch.select(["doc_id", "other_id"]).filter(pa.array(similar, pa.bool_()))
 
     def possible_pairs(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The pairs between two blocks of a bucket that lie in different components and that no sketch rules out."""
+        """The pairs between two blocks of a bucket that lie in different components and that no sketch rules out.
+
+        Similar documents meet in many buckets. A pair is reported only by the first of them, and only once.
+        """
         for batch in batches:
-            for members, others in zip(batch["members"], batch["other_members"]):
-                pairs = np.sort(np.concatenate(list(self._screen(members.values, others.values))), axis=1)
-                if len(pairs):
-                    yield pa.record_batch({"doc_id": pairs[:, 1], "other_id": pairs[:, 0]})
+            for key, members, others in zip(batch["key"].to_pylist(), batch["members"], batch["other_members"]):
+                both = pa.concat_arrays([members.values, others.values])
+                ids, keys = both.field("doc_id").to_numpy(), both.field("half_keys").flatten().to_numpy()
+                keys, is_one_block, pairs = keys.reshape(len(both), -1), ids[0] == ids[len(members)], []
+                for row, partners in self._screen(both, len(members)):
+                    partners = partners[_first_table(keys[row], keys[partners]) == key]
+                    pairs += [(ids[row], other) for other in ids[partners] if not is_one_block or other < ids[row]]
+                if pairs:
+                    yield pa.record_batch({"doc_id": np.max(pairs, axis=1), "other_id": np.min(pairs, axis=1)})
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
         words, offsets = split_words(pc.ascii_lower(texts))
@@ -111,17 +119,19 @@ class Similarity:
         union = len(sorted_set(both))
         return 100 * (len(both) - union) >= self.percent * union
 
-    def _screen(self, members: pa.StructArray, others: pa.StructArray) -> Iterator[np.ndarray]:
-        """Two sketches differ in no more bits than their sets do in shingles, so this loses no link."""
-        block = pa.concat_arrays([members, others])
-        ids, components, sizes = (block.field(name).to_numpy() for name in ("doc_id", "component_id", "n_shingles"))
+    def _screen(self, block: pa.StructArray, first_other: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row before `first_other` with its possible partners from there on.
+
+        Two sketches differ in no more bits than their sets do in shingles, so this loses no link.
+        """
+        components, sizes = (block.field(name).to_numpy() for name in ("component_id", "n_shingles"))
         sketches = [np.frombuffer(sketch, np.uint64) for sketch in block.field("parity").to_pylist()]
         widths = np.array([len(sketch) for sketch in sketches])
         # Each pair is compared once, at the width of its narrower sketch.
         for width in sorted_set(widths):
             rows = np.flatnonzero(widths >= width)
             folded = np.stack([np.bitwise_xor.reduce(sketches[row].reshape(-1, width)) for row in rows])
-            split = np.searchsorted(rows, len(members))
+            split = np.searchsorted(rows, first_other)
             partners = rows[split:]
             for row, sketch in zip(rows[:split], folded):
                 differing = np.bitwise_count(folded[split:] ^ sketch).sum(axis=1, dtype=np.int64)
@@ -129,7 +139,14 @@ class Similarity:
                 close = differing * (100 + self.percent) <= (sizes[partners] + sizes[row]) * (100 - self.percent)
                 close &= components[partners] != components[row]
                 close &= np.minimum(widths[partners], widths[row]) == width
-                yield np.stack(np.broadcast_arrays(ids[row], ids[partners[close]]), axis=1)
+                if close.any():
+                    yield row, partners[close]
+
+
+def _first_table(half_keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The key of the table made from the first two half keys that a document shares with each other one."""
+    shared = others == half_keys
+    return np.bitwise_xor.reduce(others * (shared & (shared.cumsum(axis=1) <= 2)), axis=1)
 
 
 def _parity_sketch(shingles: np.ndarray) -> bytes:
