@@ -94,7 +94,8 @@ class ForwardPass:
             some = slice(first, first + _CHUNKS_AT_ONCE)
             embedded = embedding.take(self._chunks[some], axis=0).reshape(-1, (CHUNK + WIDTH - 1) * EMBEDDING)
             windows = sliding_window_view(embedded, WIDTH * EMBEDDING, axis=1)[:, ::EMBEDDING].swapaxes(0, 1)
-            responses = (windows.copy().reshape(-1, WIDTH * EMBEDDING) @ filters).reshape(CHUNK, -1, FILTERS)
+            # Products this small stay on one thread. BLAS threads would only wait for each other on a busy machine.
+            responses = (windows.copy().reshape(-1, CHUNK, WIDTH * EMBEDDING) @ filters).reshape(CHUNK, -1, FILTERS)
             pooled[some] = responses.max(axis=0)
             if training:
                 places[some] = responses.argmax(axis=0)
