@@ -4,9 +4,10 @@ Plain banding spends fresh minhashes on every table. Here a table's key is a pai
 collection of minhashes, so m collections serve m * (m - 1) / 2 tables (Andoni and Indyk, 2006).
 
 A bucket is never expanded into all its pairs. Its members are first checked against its earliest document, which
-settles a group of near copies of any size. Where a bucket still spans several components after that, the members
-outside its largest one are compared with all others, block by block. So the components are those of all similar
-pairs that share a table, and every link is confirmed on the full shingle sets.
+settles a group of near copies of any size. Then the documents drop out that share too few shingles with any other
+component to be linked to one, which clears the buckets formed around a common passage. Where a bucket still spans
+several components, the members outside its largest one are compared with all others, block by block. So the components
+are those of all similar pairs that share a table, and every link is confirmed on the full shingle sets.
 """
 
 from pyspark.sql import DataFrame
@@ -59,7 +60,9 @@ def _components(signatures: DataFrame, texts: DataFrame, similarity: Similarity)
     first_pairs = followers.selectExpr("doc_id", "earliest AS other_id")
     components = connected_components(_confirmed(stage(first_pairs.distinct()), sets, similarity))
 
-    blocks = _open_blocks(with_components(followers.where("members > 2"), components), signatures)
+    crowded = followers.where("members > 2")
+    undecided = _outward_documents(sets.join(crowded.select("doc_id").distinct(), "doc_id"), components, similarity)
+    blocks = _open_blocks(crowded.join(undecided, "doc_id"), signatures)
     further_pairs = stage(blocks.mapInArrow(similarity.possible_pairs, PAIR).distinct())
     if further_pairs.isEmpty():
         return components
@@ -68,14 +71,14 @@ def _components(signatures: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """The table keys that documents share. Only half keys that are shared themselves can be part of one."""
+    """The table keys that documents share, each with its lesser `half`. Only shared half keys can be part of one."""
     halves = _shared(signatures.select("doc_id", F.explode("half_keys").alias("key")))
     return stage(
         _shared(
             stage(halves.groupBy("doc_id").agg(F.sort_array(F.collect_list("key")).alias("halves")))
-            .select("doc_id", "halves", F.posexplode("halves").alias("place", "first"))
-            .select("doc_id", "first", F.expr("explode(slice(halves, 1, place)) AS second"))
-            .select("doc_id", F.expr("first ^ second AS key"))
+            .select("doc_id", "halves", F.posexplode("halves").alias("place", "greater"))
+            .select("doc_id", "greater", F.expr("explode(slice(halves, 1, place)) AS half"))
+            .select("doc_id", "half", F.expr("half ^ greater AS key"))
         )
     )
 
@@ -92,29 +95,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return both.mapInArrow(similarity.confirmed, PAIR)
 
 
+def _outward_documents(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents, with their `component_id`, of which enough shingles also occur in other components."""
+    sized = with_components(sets, components).withColumn("size", F.size("shingles"))
+    shingles = stage(sized).select("doc_id", "component_id", "size", F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component_id) < max(component_id) AS is_spread"))
+    return stage(
+        salted_join(shingles, spread.where("is_spread").select("shingle"), ["shingle"], "doc_id", "left_semi")
+        .groupBy("doc_id", "component_id", "size")
+        .count()
+        .where(f"100 * count >= {similarity.percent} * bigint(size)")
+        .select("doc_id", "component_id")
+    )
+
+
 def _open_blocks(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """Pairs of blocks that cover what is still undecided in each bucket.
 
-    The largest component of a bucket fills the blocks from 0 up, which need not meet each other; the members outside
-    it fill those below 0.
+    Buckets with the same half key and the same largest component hold mostly the same documents, so they are merged.
+    That component fills the blocks from 0 up, which need not meet each other; the other members fill those below 0.
     """
-    members = stage(members.select("key", "doc_id", "component_id"))
+    members, merged = stage(members.select("key", "half", "doc_id", "component_id")), ["half", "largest"]
     open_buckets = (
         members.groupBy("key", "component_id")
         .count()
         .groupBy("key")
-        .agg(F.max(F.struct("count", "component_id")).alias("largest"), F.sum("count").alias("total"))
-        .where("total > largest.count")
+        .agg(F.expr("min(struct(-count, component_id)).component_id AS largest"), F.count("*").alias("components"))
+        .where("components > 1")
     )
-    inside, outside = F.col("largest.count"), F.col("total") - F.col("largest.count")
-    within, beyond = (F.pmod(F.xxhash64("doc_id"), F.ceil(count / _BLOCK_DOCUMENTS)) for count in (inside, outside))
-    blocks = stage(
+    members = stage(
         salted_join(members, open_buckets, ["key"], "doc_id", "inner")
-        .withColumn("block", F.when(F.expr("component_id = largest.component_id"), within).otherwise(-1 - beyond))
+        .selectExpr(*merged, "doc_id", "component_id", "component_id = largest AS inside")
+        .distinct()
+    )
+    side = [*merged, "inside"]
+    number = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("count") / _BLOCK_DOCUMENTS))
+    blocks = stage(
+        salted_join(members, members.groupBy(*side).count(), side, "doc_id", "inner")
+        .withColumn("block", F.when(F.col("inside"), number).otherwise(-1 - number))
         .join(signatures.drop("fingerprint"), "doc_id")
-        .groupBy("key", "block")
+        .groupBy(*merged, "block")
         .agg(F.collect_list(F.struct("doc_id", "component_id", "n_shingles", "parity", "half_keys")).alias("members"))
     )
-    others = blocks.selectExpr("key", "block AS other_block", "members AS other_members")
-    paired = lookup_join(blocks.where("block < 0"), others, ["key"], "inner", "block <= other_block")
-    return paired.repartition(shuffle_partitions(paired), "key", "block", "other_block")
+    others = blocks.withColumnsRenamed({"block": "other_block", "members": "other_members"})
+    paired = lookup_join(blocks.where("block < 0"), others, merged, "inner", "block <= other_block")
+    return paired.repartition(shuffle_partitions(paired), *merged, "block", "other_block")

@@ -22,7 +22,7 @@ from campaignmart.llm.arrays import (
 Batches = Iterable[pa.RecordBatch]
 
 SIGNATURE = "doc_id long, n_shingles long, fingerprint binary, half_keys array<long>, parity binary"
-SHINGLE_SET = "doc_id long, shingles binary"
+SHINGLE_SET = "doc_id long, shingles array<long>"
 PAIR = "doc_id long, other_id long"
 
 
@@ -67,10 +67,11 @@ class Similarity:
             )
 
     def shingle_sets(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Per document: its full set, as sorted 64-bit hashes."""
+        """Per document: its full set, as 64-bit hashes."""
         for batch in text_slices(batches):
-            sets = [shingles.tobytes() for shingles in self._sets(batch["text"])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
+            sets = self._sets(batch["text"])
+            shingles = list_array(offsets_of([len(own) for own in sets]), np.concatenate(sets).view(np.int64))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": shingles})
 
     def confirmed(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The pairs whose full sets, `shingles` and `other_shingles`, are similar enough."""
@@ -79,17 +80,17 @@ class Similarity:
             yield batch.select(["doc_id", "other_id"]).filter(pa.array(similar, pa.bool_()))
 
     def possible_pairs(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The pairs between two blocks of a bucket that lie in different components and that no sketch rules out.
+        """The pairs between two blocks that share a table, lie in different components and pass their sketches.
 
-        Similar documents meet in many buckets. A pair is reported only by the first of them, and only once.
+        Similar documents meet under many half keys. A pair is reported only where `half` is the least that they share.
         """
         for batch in batches:
-            for key, members, others in zip(batch["key"].to_pylist(), batch["members"], batch["other_members"]):
+            for half, members, others in zip(batch["half"].to_pylist(), batch["members"], batch["other_members"]):
                 both = pa.concat_arrays([members.values, others.values])
                 ids, keys = both.field("doc_id").to_numpy(), both.field("half_keys").flatten().to_numpy()
                 keys, is_one_block, pairs = keys.reshape(len(both), -1), ids[0] == ids[len(members)], []
                 for row, partners in self._screen(both, len(members)):
-                    partners = partners[_first_table(keys[row], keys[partners]) == key]
+                    partners = partners[_meet_first_under(half, keys[row], keys[partners])]
                     pairs += [(ids[row], other) for other in ids[partners] if not is_one_block or other < ids[row]]
                 if pairs:
                     yield pa.record_batch({"doc_id": np.max(pairs, axis=1), "other_id": np.min(pairs, axis=1)})
@@ -114,8 +115,8 @@ class Similarity:
             keys = scramble(keys + np.stack([np.minimum.reduceat(values * odd, starts) for odd in row], axis=1))
         return keys.view(np.int64).ravel()
 
-    def _similar(self, first: pa.BinaryScalar, second: pa.BinaryScalar) -> bool:
-        both = np.concatenate([np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in (first, second)])
+    def _similar(self, first: pa.ListScalar, second: pa.ListScalar) -> bool:
+        both = np.concatenate([first.values.to_numpy(), second.values.to_numpy()])
         union = len(sorted_set(both))
         return 100 * (len(both) - union) >= self.percent * union
 
@@ -143,10 +144,9 @@ class Similarity:
                     yield row, partners[close]
 
 
-def _first_table(half_keys: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The key of the table made from the first two half keys that a document shares with each other one."""
+def _meet_first_under(half: int, half_keys: np.ndarray, others: np.ndarray) -> np.ndarray:
     shared = others == half_keys
-    return np.bitwise_xor.reduce(others * (shared & (shared.cumsum(axis=1) <= 2)), axis=1)
+    return shared[:, half_keys > half].any(axis=1) & ~shared[:, half_keys < half].any(axis=1)
 
 
 def _parity_sketch(shingles: np.ndarray) -> bytes:
