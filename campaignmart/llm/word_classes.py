@@ -28,8 +28,8 @@ ENDING_CHARS = 3
 
 _NEIGHBOURS = "unit int, neighbours array<int>, counts array<long>"
 _UNITS_PER_BATCH = 64
-# Exchanging stops when a pass gains less than this log-likelihood per token.
-_LEAST_GAIN = 1e-3
+# A pass tries all moves, every second one, and so on.
+_THINNINGS = (1, 2, 4, 16)
 
 
 @dataclass(frozen=True)
@@ -62,30 +62,24 @@ def bigrams(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def exchange_classes(texts: DataFrame, units: Units, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and how often each class follows each other in all the texts.
 
-    At first the units are dealt to the classes in turn, by frequency. The likelihood never falls: if the moves of a
-    pass get in each other's way, only the better half of them is tried, and so on.
+    At first the units are dealt to the classes in turn, by frequency. Moves that are good on their own can get in each
+    other's way, so a pass also tries ever thinner selections of them, down to the best alone, and takes the likeliest.
     """
     counted = texts.select("text").mapInArrow(partial(_count_neighbours, units=units), _NEIGHBOURS)
     in_order = counted.repartition("unit").sortWithinPartitions("unit")
     table = stage(in_order.mapInArrow(partial(_add_neighbours, n_units=len(units)), _NEIGHBOURS))
 
     classes = np.append(BOUNDARY, np.arange(len(units) - 1) % (n_classes - 1) + 1)
-    transitions = _count_transitions(table, classes, n_classes)
+    (transitions,) = _count_transitions(table, [classes], n_classes)
     for _ in range(passes):
         propose = partial(_propose_moves, classes=classes, transitions=transitions)
         moves = table.mapInArrow(propose, "unit long, target long, gain double").toArrow()
-        moves = moves.sort_by([("gain", "descending"), ("unit", "ascending")])
-        before = log_likelihood(transitions)
-        while len(moves):
-            moved = classes.copy()
-            moved[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-            recounted = _count_transitions(table, moved, n_classes)
-            if log_likelihood(recounted) > before:
-                classes, transitions = moved, recounted
-                break
-            moves = moves[: len(moves) // 2]
-        if log_likelihood(transitions) - before <= _LEAST_GAIN * transitions.sum():
+        if not len(moves):
             break
+        tried = list(_after_some_moves(classes, moves))
+        counts = _count_transitions(table, tried, n_classes)
+        best = np.argmax([log_likelihood(recounted) for recounted in counts])
+        classes, transitions = tried[best], counts[best]
     return classes, transitions
 
 
@@ -157,19 +151,30 @@ def _neighbour_rows(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndar
             yield unit, neighbours[start:end], counts[start:end]
 
 
-def _count_transitions(table: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    sides = np.concatenate([classes, classes + n_classes])
+def _after_some_moves(classes: np.ndarray, moves: pa.Table) -> Iterator[np.ndarray]:
+    moves = moves.sort_by([("gain", "descending"), ("unit", "ascending")])
+    for step in (*_THINNINGS, len(moves)):
+        moved = classes.copy()
+        moved[moves["unit"].to_numpy()[::step]] = moves["target"].to_numpy()[::step]
+        yield moved
+
+
+def _count_transitions(table: DataFrame, assignments: list[np.ndarray], n_classes: int) -> np.ndarray:
+    """The class-by-class counts under each assignment of classes, in one pass."""
+    shape = (len(assignments), n_classes, n_classes)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros((n_classes, n_classes))
+        cells = np.zeros(shape)
         for unit, neighbours, counts in _neighbour_rows(batches):
-            cells[classes[unit]] += np.bincount(sides[neighbours], counts, n_classes)[:n_classes]
+            end = np.searchsorted(neighbours, len(assignments[0]))
+            followers, counts = neighbours[:end].astype(np.intp), counts[:end].astype(np.float64)
+            for own_cells, classes in zip(cells, assignments):
+                own_cells[classes[unit]] += np.bincount(classes[followers], counts, n_classes)
         yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells > 0]})
 
     totals = table.mapInArrow(count, "cell long, count double").groupBy("cell").agg(F.sum("count").alias("count"))
     totals = totals.toArrow()
-    cells = np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), n_classes**2)
-    return cells.reshape(n_classes, n_classes)
+    return np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), np.prod(shape)).reshape(shape)
 
 
 def _propose_moves(batches: Batches, classes: np.ndarray, transitions: np.ndarray) -> Iterator[pa.RecordBatch]:
