@@ -31,11 +31,12 @@ _ROW_KEY = ["doc_id", "text_hash"]
 class Matching:
     """A document is contaminated if it holds a passage with at most `error_rate` edits per character.
 
-    Passages have `passage_chars` characters and overlap by half, so any copied stretch of one and a half passages is
-    found. A shorter item is one passage; one under `min_chars`, such as "Yes.", is no evidence and is left out.
+    Passages have `passage_chars` characters and start every `stride`, so any copied stretch as long as both together
+    is found. A shorter item is one passage; one under `min_chars`, such as "Yes.", is no evidence and is left out.
     """
 
     passage_chars: int = 100
+    stride: int = 25
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 32
@@ -95,7 +96,7 @@ def _cut_passages(batches: Batches, matching: Matching) -> Iterator[pa.RecordBat
             text = " ".join(re.findall(WORD, text))
             if len(text) >= matching.min_chars:
                 last = max(len(text) - size, 0)
-                starts = [*range(0, last, (size + 1) // 2), last]
+                starts = [*range(0, last, matching.stride), last]
                 rows += [row] * len(starts)
                 passages += [text[start : start + size] for start in starts]
         if passages:

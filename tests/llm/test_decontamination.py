@@ -56,7 +56,7 @@ def test_edited_rewrapped_and_partial_copies_are_found_where_they_are(spark):
         (1, f"{filler}{items[0]} {filler}"),
         (2, filler + items[1].upper().replace(" ", "\r\n  ")),
         (3, corrupted(chance, items[2], len(items[2]) // 15)),
-        (4, long_filler + items[3][40:200]),
+        (4, long_filler + items[3][40:165]),
         (5, items[0][:60]),
         (6, items[0][60:120]),
         (None, items[0] + items[1]),
@@ -67,7 +67,7 @@ def test_edited_rewrapped_and_partial_copies_are_found_where_they_are(spark):
     listed = [*enumerate(items), (0, items[0]), (7, None), (8, "x"), (None, prose(chance, 2))]
     benchmark = frame(spark, "item_id bigint, text string", listed)
 
-    result = contamination(docs, benchmark, Matching(passages_per_block=12))
+    result = contamination(docs, benchmark, Matching(passages_per_block=24))
     assert result.count() == len(given) + 1
     flagged = [(None, 2), (1, 1), (1, 1), (2, 1), (3, 1), (4, 1)]
     assert rows(result.where("contaminated"), "doc_id", "n_items") == flagged
