@@ -10,7 +10,7 @@ from campaignmart.operators.joins import lookup_join, with_client_totals
 from campaignmart.operators.mail_plan import CODE_KEY, first_drops
 from campaignmart.reports.campaigns import daily_returns
 from campaignmart.sources.raw import RawTables
-from campaignmart.sources.scratch import materialize
+from campaignmart.sources.scratch import materialize, temporary_data
 
 FITTING_STEPS = 20
 MAX_CELLS_PER_TASK = 250_000
@@ -76,11 +76,12 @@ def _fit_by_joins(cells: DataFrame, steps: int) -> DataFrame:
         return lookup_join(cells, effects.selectExpr("client", f"factor_code AS {name}", "effect"), ["client", name])
 
     weighted = cells.withColumn("effect", F.lit(1.0))
-    for _ in range(steps):
-        packages = refit("package", weighted)
-        segments = materialize(refit("segment", weighted_by("package", packages)))
-        weighted = weighted_by("segment", segments)
-    return packages.unionByName(segments)
+    with temporary_data(cells.sparkSession):
+        for _ in range(steps):
+            packages = refit("package", weighted)
+            segments = materialize(refit("segment", weighted_by("package", packages)))
+            weighted = weighted_by("segment", segments)
+        return materialize(packages.unionByName(segments), lasting=True)
 
 
 def package_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignmart.operators.gifts import DONOR_KEY, GIFT_KEY, clean_text
-from campaignmart.operators.joins import distinct_matches, lookup_join, salted_join
+from campaignmart.operators.joins import distinct_matches, salted_join
 from campaignmart.sources.raw import RawTables
-from campaignmart.sources.scratch import materialize
+from campaignmart.sources.scratch import materialize, temporary_data
 
 _GROUP_KEY = ("client", "group_id")
 
@@ -33,9 +33,11 @@ def moved_gift_links(raw_gifts: DataFrame) -> DataFrame:
 
 def connect(links: DataFrame) -> DataFrame:
     """Every linked id with the smallest id that it can reach, and the number of ids in its group."""
-    links = materialize(links)
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    with temporary_data(links.sparkSession):
+        links = materialize(links)
+        while not _all_stars(links):
+            links = materialize(_small_star(_large_star(links)))
+        links = materialize(links, lasting=True)
     sizes = links.groupBy(*_GROUP_KEY).agg(F.expr("count(*) + 1 AS group_size"))
     members = salted_join(links, sizes, _GROUP_KEY, "donor_id", "inner")
     return members.unionByName(sizes.withColumn("donor_id", F.col("group_id")))
@@ -48,12 +50,13 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on from its target to the smallest id that the target points at."""
     onward = _smallest_neighbours(links).withColumnRenamed("donor_id", "group_id")
-    return lookup_join(links, onward, _GROUP_KEY).selectExpr(*DONOR_KEY, "coalesce(smallest, group_id) AS group_id")
+    moved = salted_join(links, onward, _GROUP_KEY, "donor_id")
+    return moved.selectExpr(*DONOR_KEY, "coalesce(smallest, group_id) AS group_id")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every id its link to the smallest target, and link its other targets to that one too."""
-    rows = lookup_join(links, _smallest_neighbours(links), DONOR_KEY, "inner")
+    rows = salted_join(links, _smallest_neighbours(links), DONOR_KEY, "group_id", "inner")
     relinked = ("if(group_id = smallest, donor_id, group_id) AS donor_id", "smallest AS group_id")
     return rows.selectExpr("client", *relinked).distinct()
 

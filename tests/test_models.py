@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -179,23 +180,27 @@ OUTCOMES = """SELECT client, donor_id, sum(if(year(gift_date) = 2024, gift_amoun
               GROUP BY ALL HAVING min(year(gift_date)) < 2024"""
 
 
-def test_renewing_donors_score_higher(spark, sample_dir):
-    scored = donor_renewal_model(spark, sample_dir)
-    expected = [(client, donor, total > 0) for client, donor, total in select(OUTCOMES, sample_dir)]
+@pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.78), ("sf0.1", 0.85)])
+def test_renewing_donors_score_higher(spark, sample_dir, scale, least):
+    tables = str(Path(sample_dir).with_name(scale))
+    scored = donor_renewal_model(spark, tables)
+    expected = [(client, donor, total > 0) for client, donor, total in select(OUTCOMES, tables)]
     assert rows(scored, "client", "donor_id", "renewed") == expected
     donors = scored.toPandas()
     ranks, renewals = donors.renewal_probability.rank(), donors.renewed.sum()
     pairs_won = ranks[donors.renewed].sum() - renewals * (renewals + 1) / 2
     assert donors.renewal_probability.between(0, 1).all()
-    assert pairs_won / (renewals * (len(donors) - renewals)) > 0.78
+    assert pairs_won / (renewals * (len(donors) - renewals)) > least
 
 
-def test_predicted_totals_follow_the_real_ones(spark, sample_dir):
-    scored = donor_value_model(spark, sample_dir)
-    assert rows(scored, "client", "donor_id", "actual_total") == select(OUTCOMES, sample_dir)
+@pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.3), ("sf0.1", 0.5)])
+def test_predicted_totals_follow_the_real_ones(spark, sample_dir, scale, least):
+    tables = str(Path(sample_dir).with_name(scale))
+    scored = donor_value_model(spark, tables)
+    assert rows(scored, "client", "donor_id", "actual_total") == select(OUTCOMES, tables)
     predicted, actual = np.array(rows(scored, "predicted_total", "actual_total"), dtype=float).T
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
-    assert np.corrcoef(np.log1p(predicted), np.log1p(actual))[0, 1] > 0.3
+    assert np.corrcoef(np.log1p(predicted), np.log1p(actual))[0, 1] > least
 
 
 def test_predictions_do_not_see_the_predicted_year(spark, messy_dir):
