@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.llm.arrays import MEGABYTE, text_slices
+from campaignmart.llm.arrays import text_slices
 from campaignmart.llm.frames import WORD, packed, stage, texts_of, unpacked, whole_text
 from campaignmart.llm.qgram_filter import Normalized, PassageIndex
 from campaignmart.operators.joins import lookup_join
@@ -83,7 +83,9 @@ def _spans(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
     def search(number: int) -> DataFrame:
         block = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks)) == number).toArrow()
-        return stage(_keyed(docs).mapInArrow(partial(_search, block=block, matching=matching), _SPAN))
+        spans = _keyed(docs).mapInArrow(partial(_search, block=block, matching=matching), _SPAN)
+        # Matches are rare, and each task would write a tiny file of its own.
+        return stage(spans.hint("rebalance"))
 
     return reduce(DataFrame.union, map(search, range(blocks)))
 
@@ -109,7 +111,7 @@ def _search(batches: Batches, block: pa.Table, matching: Matching) -> Iterator[p
     index = PassageIndex(block["passage"].to_pylist(), matching.q, matching.error_rate)
     items = block["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
     item_of = items.indices.to_numpy()
-    for batch in text_slices(batches, 2 * MEGABYTE):
+    for batch in text_slices(batches):
         texts, found = Normalized(batch["text"], index.max_edits + 1), []
         for passages, starts, ends, edits in index.matches(texts.codes):
             rows, starts, ends = texts.locate(starts, ends)

@@ -10,9 +10,11 @@ from campaignmart.sources.scratch import materialize, temporary_data
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Spark's defaults keep a query's shuffle files until the next garbage collection, and send 64 MB to Python at a time.
+# By default Spark keeps a query's shuffle files until the next garbage collection, reads 4,096 texts at a time however
+# long they are, and sends 64 MB at a time to Python.
 _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
@@ -59,7 +61,7 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder, in small Arrow batches, and free the disk of their shuffles."""
+    """Write the rows to the shared checkpoint folder, in small batches, and free the disk of their shuffles."""
     conf = rows.sparkSession.conf
     # A setting that the session has made itself, or that another thread is staging under, is left alone.
     unset = [name for name in _LEAN_SETTINGS if conf.get(name, None) is None]
