@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.llm.arrays import MEGABYTE, list_array, offsets_of, run_bounds, split_words, text_slices
+from campaignmart.llm.arrays import list_array, offsets_of, run_bounds, split_words, text_slices
 from campaignmart.llm.frames import stage
 
 Batches = Iterable[pa.RecordBatch]
@@ -27,7 +27,7 @@ BOUNDARY = 0
 ENDING_CHARS = 3
 
 _NEIGHBOURS = "unit int, neighbours array<int>, counts array<long>"
-_UNITS_PER_BATCH = 64
+_PAIRS_AT_ONCE, _PAIRS_PER_BATCH, _UNITS_PER_BATCH = 1 << 22, 1 << 18, 64
 # A pass tries all moves, every second one, and so on.
 _THINNINGS = (1, 2, 4, 16)
 
@@ -110,14 +110,25 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 
 
 def _count_neighbours(batches: Batches, units: Units) -> Iterator[pa.RecordBatch]:
-    """A row per unit and slice. A follower is listed under its own number, a predecessor `len(units)` higher."""
-    for batch in text_slices(batches, 8 * MEGABYTE):
+    """Rows of partial counts. A follower is listed under its own number, a predecessor `len(units)` higher."""
+    width, waiting = 2 * len(units), []
+    for batch in text_slices(batches):
         words, offsets = split_words(pc.ascii_lower(batch["text"]))
-        first, second = bigrams(units.of(words).astype(np.int64), offsets)
-        pairs = np.concatenate([first << 32 | second, second << 32 | first + len(units)])
-        pairs.sort()
+        first, second = bigrams(units.of(words).astype(np.min_scalar_type(len(units) * width)), offsets)
+        waiting += [first * width + second, second * width + first + len(units)]
+        if sum(map(len, waiting)) >= _PAIRS_AT_ONCE:
+            yield from _counted_pairs(waiting, width)
+            waiting = []
+    if waiting:
+        yield from _counted_pairs(waiting, width)
+
+
+def _counted_pairs(waiting: list[np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
+    all_pairs = np.concatenate(waiting)
+    all_pairs.sort()
+    for pairs in np.split(all_pairs, range(_PAIRS_PER_BATCH, len(all_pairs), _PAIRS_PER_BATCH)):
         runs = run_bounds(pairs)
-        owners, neighbours = (pairs[runs[:-1]] >> 32).astype(np.int32), pairs[runs[:-1]].astype(np.int32)
+        owners, neighbours = (part.astype(np.int32) for part in np.divmod(pairs[runs[:-1]], width))
         rows = run_bounds(owners)
         yield _neighbour_batch(owners[rows[:-1]], rows, neighbours, np.diff(runs))
 
