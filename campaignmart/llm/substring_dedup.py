@@ -135,7 +135,8 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * shuffle_partitions(texts))
     index = partial(_index_windows, min_words=min_words, buckets=buckets)
-    entries = texts.mapInArrow(index, "bucket long, windows binary, routes binary")
+    # A task that is run again must cut the same slices, in whatever order its rows arrive.
+    entries = texts.sortWithinPartitions("doc_id").mapInArrow(index, "bucket long, windows binary, routes binary")
     return entries.groupBy("bucket").applyInArrow(_route_bucket, _longs(_ROUTE)).distinct()
 
 
@@ -144,7 +145,7 @@ def _index_windows(batches: Batches, min_words: int, buckets: int) -> Iterator[p
 
     Repeats within a slice are routed on the spot, so even the commonest window is sent for one document per slice.
     """
-    for batch in text_slices(batches, 2 * MEGABYTE):
+    for batch in text_slices(batches):
         words, offsets = split_words(batch["text"])
         counts = np.maximum(np.diff(offsets) - min_words + 1, 0)
         hashes = window_hashes(word_hashes(words), min_words)[ranges(offsets[:-1], counts)].view(np.int64)
