@@ -92,9 +92,9 @@ def _sharing_an_end(lines: DataFrame, texts: DataFrame) -> DataFrame:
     ends = stage(
         lines.withColumn("reach", F.explode(reaches)).select("doc_id", "line_no", F.explode(both_ends).alias("end"))
     )
-    # With both sides staged, Spark is free to split the partition of a very common line.
     shared = stage(ends.groupBy("end").count().where("count > 1").select("end"))
-    wanted = ends.join(shared, "end", "left_semi").groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    suspects = salted_join(ends, shared, ["end"], "doc_id", "left_semi")
+    wanted = suspects.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
 
     def picked(all_lines: Column) -> Column:
         return F.transform("numbers", lambda at: F.struct(at.alias("line_no"), F.get(all_lines, at).alias("line")))
@@ -111,7 +111,8 @@ def _narrowed(cores: DataFrame) -> DataFrame:
     while not (long := levels[-1].where(F.length("core") > _CORE_CHARS)).isEmpty():
         halves = _halves(long)
         shared = halves.groupBy("context").agg(F.expr("count(*) > 1 AND min(extra) = 0 AS shared")).where("shared")
-        levels.append(stage(lookup_join(halves.drop("extra"), shared.select("context"), ["context"], "left_semi")))
+        halves = salted_join(halves.drop("extra"), shared.select("context"), ["context"], "place", "left_semi")
+        levels.append(stage(halves))
     return reduce(DataFrame.unionByName, levels).where(F.length("core") <= _CORE_CHARS + 1)
 
 
