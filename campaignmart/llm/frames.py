@@ -1,7 +1,8 @@
 """Column expressions and DataFrame steps that the corpus operators share."""
 
 import contextvars
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,18 +61,24 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return unpacked(packed(docs, doc_id=F.col("doc_id")).join(unwanted.select("doc_id"), "doc_id", "left_anti"))
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder, in small batches, and free the disk of their shuffles."""
-    conf = rows.sparkSession.conf
-    # A setting that the session has made itself, or that another thread is staging under, is left alone.
-    unset = [name for name in _LEAN_SETTINGS if conf.get(name, None) is None]
+@contextmanager
+def lean_jobs(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside the block work in small batches, and free the disk of their shuffles when they end."""
+    # A setting that the session has made itself, or that another thread is working under, is left alone.
+    unset = [name for name in _LEAN_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
-        conf.set(name, _LEAN_SETTINGS[name])
+        spark.conf.set(name, _LEAN_SETTINGS[name])
     try:
-        return materialize(rows)
+        yield
     finally:
         for name in unset:
-            conf.unset(name)
+            spark.conf.unset(name)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared checkpoint folder, as one of the `lean_jobs`, and read them back."""
+    with lean_jobs(rows.sparkSession):
+        return materialize(rows)
 
 
 def stage_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

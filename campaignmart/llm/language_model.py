@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.llm.arrays import MEGABYTE, list_array, offsets_of, split_words, text_slices
-from campaignmart.llm.frames import stage, stage_only_result, texts_of
+from campaignmart.llm.frames import lean_jobs, stage, stage_only_result, texts_of
 from campaignmart.llm.word_classes import ENDING_CHARS, Units, bigrams, exchange_classes
 from campaignmart.operators.joins import salted_join
 from campaignmart.sources.scratch import temporary_data
@@ -115,8 +115,8 @@ def fit_class_model(docs: DataFrame, options: ModelOptions = ModelOptions()) ->
     free = frequent.filter(pc.field("count") >= options.min_count)[: options.free_words]
     endings = _frequent_endings(vocabulary, free, options)
     units = Units(_plain_array(free["word"]), _plain_array(endings["word"]))
-    with temporary_data(docs.sparkSession):
-        classes, transitions = exchange_classes(texts, units, options.classes, options.passes)
+    with temporary_data(docs.sparkSession), lean_jobs(docs.sparkSession):
+        classes, transitions = exchange_classes(texts, n_words + n_texts, units, options.classes, options.passes)
 
     # Besides its seen words, each ending stands for one unseen word.
     ending_types = endings["types"].to_numpy()

@@ -5,10 +5,11 @@ greatest. As in its distributed form (Uszkoreit and Brants, 2008), tasks try the
 same class counts, which are then counted anew. Only the class of each unit and the class-by-class counts leave them.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -17,17 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.llm.arrays import list_array, offsets_of, run_bounds, split_words, text_slices
+from campaignmart.llm.arrays import run_bounds, split_words, text_slices
 from campaignmart.llm.frames import stage
 
 Batches = Iterable[pa.RecordBatch]
+# A unit, its neighbours in rising order, and how often each was seen.
+NeighbourRow = tuple[int, np.ndarray, np.ndarray]
 
 # The unit of the token that ends a text and precedes its first word, and the class that holds only this unit.
 BOUNDARY = 0
 ENDING_CHARS = 3
 
-_NEIGHBOURS = "unit int, neighbours array<int>, counts array<long>"
-_PAIRS_AT_ONCE, _PAIRS_PER_BATCH, _UNITS_PER_BATCH = 1 << 22, 1 << 18, 64
+_NEIGHBOURS = "unit long, size long, neighbours binary, counts binary"
+_PAIRS_AT_ONCE, _PAIRS_PER_PIECE, _ROWS_PER_BATCH = 1 << 22, 1 << 18, 64
+# About how many partial rows of one unit a task adds up.
+_ROWS_PER_SUM = 4096
 # A pass tries all moves, every second one, and so on.
 _THINNINGS = (1, 2, 4, 16)
 
@@ -59,16 +64,15 @@ def bigrams(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(values, offsets[:-1], BOUNDARY), np.insert(values, offsets[1:], BOUNDARY)
 
 
-def exchange_classes(texts: DataFrame, units: Units, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and how often each class follows each other in all the texts.
+def exchange_classes(
+    texts: DataFrame, n_tokens: int, units: Units, n_classes: int, passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each unit, and how often each class follows each other in all the texts, which have `n_tokens`.
 
     At first the units are dealt to the classes in turn, by frequency. Moves that are good on their own can get in each
     other's way, so a pass also tries ever thinner selections of them, down to the best alone, and takes the likeliest.
     """
-    counted = texts.select("text").mapInArrow(partial(_count_neighbours, units=units), _NEIGHBOURS)
-    in_order = counted.repartition("unit").sortWithinPartitions("unit")
-    table = stage(in_order.mapInArrow(partial(_add_neighbours, n_units=len(units)), _NEIGHBOURS))
-
+    table = stage(neighbour_table(texts, n_tokens, units))
     classes = np.append(BOUNDARY, np.arange(len(units) - 1) % (n_classes - 1) + 1)
     (transitions,) = _count_transitions(table, [classes], n_classes)
     for _ in range(passes):
@@ -83,6 +87,29 @@ def exchange_classes(texts: DataFrame, units: Units, n_classes: int, passes: int
     return classes, transitions
 
 
+def neighbour_table(texts: DataFrame, n_tokens: int, units: Units) -> DataFrame:
+    """One packed row per unit with the counts of all its neighbours; `neighbour_rows` reads it.
+
+    Every task has partial counts of the frequent units, so they are added up in a tree, with fewer salts at each level.
+    """
+    rows = texts.select("text").mapInArrow(partial(_count_neighbours, units=units), _NEIGHBOURS)
+    salts = max(2 * n_tokens / _PAIRS_AT_ONCE, 1)
+    while True:
+        salts = math.ceil(salts / _ROWS_PER_SUM)
+        # A task that is run again may split its counts into other rows, so all of them must get the same salt.
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts).repartition("unit", "salt")
+        rows = salted.sortWithinPartitions("unit").mapInArrow(partial(_add_neighbours, n_units=len(units)), _NEIGHBOURS)
+        if salts == 1:
+            return rows
+
+
+def neighbour_rows(batches: Batches) -> Iterator[NeighbourRow]:
+    """Unpack rows of counts. A follower is listed under its own number, a predecessor `len(units)` higher."""
+    for batch in batches:
+        for unit, size, *packs in zip(*batch.select(["unit", "size", "neighbours", "counts"]).to_pydict().values()):
+            yield unit, *(np.frombuffer(pack, f"u{len(pack) // size}").astype(np.int64) for pack in packs)
+
+
 def log_likelihood(transitions: np.ndarray) -> float:
     """The part of the training texts' log-likelihood that depends on the classes."""
     return float(_n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum())
@@ -110,56 +137,55 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 
 
 def _count_neighbours(batches: Batches, units: Units) -> Iterator[pa.RecordBatch]:
-    """Rows of partial counts. A follower is listed under its own number, a predecessor `len(units)` higher."""
+    """Rows of partial counts, from a bounded number of word pairs at a time."""
     width, waiting = 2 * len(units), []
     for batch in text_slices(batches):
         words, offsets = split_words(pc.ascii_lower(batch["text"]))
         first, second = bigrams(units.of(words).astype(np.min_scalar_type(len(units) * width)), offsets)
         waiting += [first * width + second, second * width + first + len(units)]
         if sum(map(len, waiting)) >= _PAIRS_AT_ONCE:
-            yield from _counted_pairs(waiting, width)
+            yield from _neighbour_batches(_counted_pairs(waiting, width))
             waiting = []
     if waiting:
-        yield from _counted_pairs(waiting, width)
+        yield from _neighbour_batches(_counted_pairs(waiting, width))
 
 
-def _counted_pairs(waiting: list[np.ndarray], width: int) -> Iterator[pa.RecordBatch]:
+def _counted_pairs(waiting: list[np.ndarray], width: int) -> Iterator[NeighbourRow]:
     all_pairs = np.concatenate(waiting)
     all_pairs.sort()
-    for pairs in np.split(all_pairs, range(_PAIRS_PER_BATCH, len(all_pairs), _PAIRS_PER_BATCH)):
+    for pairs in np.split(all_pairs, range(_PAIRS_PER_PIECE, len(all_pairs), _PAIRS_PER_PIECE)):
         runs = run_bounds(pairs)
-        owners, neighbours = (part.astype(np.int32) for part in np.divmod(pairs[runs[:-1]], width))
-        rows = run_bounds(owners)
-        yield _neighbour_batch(owners[rows[:-1]], rows, neighbours, np.diff(runs))
+        (owners, neighbours), counts = np.divmod(pairs[runs[:-1]], width), np.diff(runs)
+        for start, end in pairwise(run_bounds(owners).tolist()):
+            yield int(owners[start]), neighbours[start:end], counts[start:end]
 
 
 def _add_neighbours(batches: Batches, n_units: int) -> Iterator[pa.RecordBatch]:
     """Add up each unit's rows, which arrive in order, as they stream by."""
 
-    def totals() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for unit, rows in groupby(_neighbour_rows(batches), key=itemgetter(0)):
+    def totals() -> Iterator[NeighbourRow]:
+        for unit, rows in groupby(neighbour_rows(batches), key=itemgetter(0)):
             total = np.zeros(2 * n_units, np.int64)
             for _, neighbours, counts in rows:
                 total[neighbours] += counts
-            seen = np.flatnonzero(total)
-            yield unit, seen.astype(np.int32), total[seen]
+            seen = np.flatnonzero(total > 0)
+            yield unit, seen, total[seen]
 
-    for _, some in groupby(enumerate(totals()), key=lambda numbered: numbered[0] // _UNITS_PER_BATCH):
-        units, neighbours, counts = zip(*(row for _, row in some))
-        offsets = offsets_of([len(row) for row in counts])
-        yield _neighbour_batch(np.array(units, np.int32), offsets, np.concatenate(neighbours), np.concatenate(counts))
+    return _neighbour_batches(totals())
 
 
-def _neighbour_batch(units: np.ndarray, offsets: np.ndarray, neighbours: np.ndarray, counts: np.ndarray):
-    lists = {"neighbours": list_array(offsets, neighbours), "counts": list_array(offsets, counts)}
-    return pa.record_batch({"unit": units, **lists})
+def _neighbour_batches(rows: Iterable[NeighbourRow]) -> Iterator[pa.RecordBatch]:
+    """Each array as bytes, in the narrowest type that holds it, so that Spark passes it on without decoding it."""
 
+    def pack(values: np.ndarray) -> bytes:
+        return values.astype(np.min_scalar_type(values.max())).tobytes()
 
-def _neighbour_rows(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        neighbours, counts = batch["neighbours"].values.to_numpy(), batch["counts"].values.to_numpy()
-        for unit, (start, end) in zip(batch["unit"].to_pylist(), pairwise(batch["counts"].offsets.to_pylist())):
-            yield unit, neighbours[start:end], counts[start:end]
+    packed = (
+        {"unit": unit, "size": len(counts), "neighbours": pack(neighbours), "counts": pack(counts)}
+        for unit, neighbours, counts in rows
+    )
+    while some := list(islice(packed, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some)
 
 
 def _after_some_moves(classes: np.ndarray, moves: pa.Table) -> Iterator[np.ndarray]:
@@ -176,9 +202,9 @@ def _count_transitions(table: DataFrame, assignments: list[np.ndarray], n_classe
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(shape)
-        for unit, neighbours, counts in _neighbour_rows(batches):
+        for unit, neighbours, counts in neighbour_rows(batches):
             end = np.searchsorted(neighbours, len(assignments[0]))
-            followers, counts = neighbours[:end].astype(np.intp), counts[:end].astype(np.float64)
+            followers, counts = neighbours[:end], counts[:end].astype(np.float64)
             for own_cells, classes in zip(cells, assignments):
                 own_cells[classes[unit]] += np.bincount(classes[followers], counts, n_classes)
         yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells > 0]})
@@ -191,7 +217,7 @@ def _count_transitions(table: DataFrame, assignments: list[np.ndarray], n_classe
 def _propose_moves(batches: Batches, classes: np.ndarray, transitions: np.ndarray) -> Iterator[pa.RecordBatch]:
     n_classes, moves = len(transitions), []
     sides = np.concatenate([classes, classes + n_classes])
-    for unit, neighbours, counts in _neighbour_rows(batches):
+    for unit, neighbours, counts in neighbour_rows(batches):
         if unit == BOUNDARY:
             continue
         own, doubled = classes[unit], counts[neighbours == unit].sum()

@@ -7,11 +7,14 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from campaignmart.llm import word_classes
+from campaignmart.llm.frames import texts_of
 from campaignmart.llm.jobs import language_model_scores
 from campaignmart.llm.language_model import ModelOptions, fit_class_model, score_documents
-from campaignmart.llm.word_classes import log_likelihood, move_gains
+from campaignmart.llm.word_classes import Units, log_likelihood, move_gains, neighbour_rows, neighbour_table
 from tests.llm.corpus import ODD_TEXTS, documents, records, stored, words_of
 
 PARTS_OF_SPEECH = (["the", "a", "one"], ["cat", "dog", "owl", "hen"], ["sees", "hears", "likes", "feeds", "calls"])
@@ -48,6 +51,21 @@ def test_gains_equal_the_change_of_the_recounted_likelihood():
         assert gains + log_likelihood(counted(classes)) == pytest.approx(moved)
 
 
+def test_a_tree_of_sums_gives_each_unit_one_row_of_exact_counts(cluster_like, monkeypatch):
+    monkeypatch.setattr(word_classes, "_PAIRS_AT_ONCE", 20_000)
+    monkeypatch.setattr(word_classes, "_ROWS_PER_SUM", 2)
+    chance, names = random.Random(20), [f"w{number}" for number in range(1, 200)]
+    sequences = [chance.choices(range(1, 200), k=length) for length in range(100)] + [[1] * 7000] * 10
+    docs = documents(cluster_like, enumerate(" ".join(f"w{unit}" for unit in units) for units in sequences))
+    units = Units(pa.array(names), pa.array([], pa.string()))
+    pairs = Counter(pair for sequence in sequences for pair in pairwise([0, *sequence, 0]))
+
+    table = list(neighbour_rows(neighbour_table(texts_of(docs), pairs.total(), units).toArrow().to_batches()))
+    assert sorted(unit for unit, _, _ in table) == list(range(200))
+    found = {(unit, other): count for unit, others, counts in table for other, count in zip(others, counts)}
+    assert found == {**pairs, **{(second, first + len(units)): count for (first, second), count in pairs.items()}}
+
+
 def test_exchange_separates_the_parts_of_speech(model):
     found = [set(model.classes_of(part)) for part in PARTS_OF_SPEECH]
     assert len(set.union(*found)) == sum(map(len, found))
