@@ -109,9 +109,10 @@ def fit_class_model(docs: DataFrame, options: ModelOptions = ModelOptions()) ->
     counted = texts.mapInArrow(_count_words, "word string, count long")
     vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
     n_texts = texts.count()
-    n_words, n_types = vocabulary.selectExpr("zeroifnull(sum(count))", "count(*)").first()
+    wanted = max(options.shipped_words, options.free_words)
+    n_words, n_types, least_count = _vocabulary_totals(vocabulary, wanted)
 
-    frequent = _most_frequent(vocabulary, max(options.shipped_words, options.free_words))
+    frequent = _most_frequent(vocabulary.where(F.col("count") >= least_count), wanted)
     free = frequent.filter(pc.field("count") >= options.min_count)[: options.free_words]
     endings = _frequent_endings(vocabulary, free, options)
     units = Units(_plain_array(free["word"]), _plain_array(endings["word"]))
@@ -172,6 +173,20 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])
 
 
+def _vocabulary_totals(vocabulary: DataFrame, wanted: int) -> tuple[int, int, int]:
+    """All words, the distinct ones, and a count that the `wanted` most frequent reach, from a row per power of two.
+
+    Without that count, every partition of the vocabulary would send `wanted` words to the task that picks them.
+    """
+    bands = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.min("count"), F.sum("count"), F.count("*")).collect()
+    n_words = n_types = least_count = 0
+    for _, least, words, types in sorted(bands, reverse=True):
+        if n_types < wanted:
+            least_count = least
+        n_words, n_types = n_words + words, n_types + types
+    return n_words, n_types, least_count
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     order = [("count", "descending"), ("word", "ascending")]
     return counts.orderBy(F.desc("count"), "word").limit(limit).toArrow().sort_by(order)

@@ -66,6 +66,14 @@ def test_a_tree_of_sums_gives_each_unit_one_row_of_exact_counts(cluster_like, mo
     assert found == {**pairs, **{(second, first + len(units)): count for (first, second), count in pairs.items()}}
 
 
+def test_the_most_frequent_words_are_shipped_and_ties_go_by_spelling(spark):
+    counts = {"z": 40, "y": 9, "c": 5, "b": 5, "d": 4, "a": 3, "e": 1}
+    docs = documents(spark, enumerate(f"{word} " * count for word, count in counts.items()))
+    fitted = fit_class_model(docs, ModelOptions(passes=0, free_words=2, shipped_words=3))
+    assert fitted.scorer.words.to_pylist() == ["z", "y", "b"]
+    assert (fitted.tokens, fitted.types) == (sum(counts.values()) + len(counts), len(counts) + 1)
+
+
 def test_exchange_separates_the_parts_of_speech(model):
     found = [set(model.classes_of(part)) for part in PARTS_OF_SPEECH]
     assert len(set.union(*found)) == sum(map(len, found))
