@@ -14,7 +14,6 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,9 @@ Batches = Iterable[pa.RecordBatch]
 
 _BLOCK_WORDS = 256
 _TEXT_BYTES_PER_BUCKET = 2 * MEGABYTE
+# Dealt into more buckets at once, a slice would send so few windows to each that another pass costs less.
+_MAX_FAN_OUT = 16_384
+_ENTRY = "bucket long, salt long, windows binary, routes binary"
 _ROUTE = ("doc_id", "block", "source_doc_id", "source_block")
 _SPAN = ("doc_id", "start", "n_words", "source_doc_id", "source_start")
 
@@ -131,43 +133,70 @@ def _longs(names: Sequence[str]) -> str:
 
 
 def _routes(texts: DataFrame, min_words: int) -> DataFrame:
-    """For each block, blocks of earlier documents that between them hold all of its repeated windows."""
+    """For each block, blocks of earlier documents that between them hold all of its repeated windows.
+
+    Windows are dealt by hash into buckets that a task can hold. Where one pass can't make enough buckets, they are
+    salted, and each further pass makes more buckets with fewer salts. A group passes a window on for one document only,
+    so no group grows with the corpus, however common a window is.
+    """
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 4 * shuffle_partitions(texts))
-    index = partial(_index_windows, min_words=min_words, buckets=buckets)
+    buckets = max(size / _TEXT_BYTES_PER_BUCKET, min(4 * shuffle_partitions(texts), _MAX_FAN_OUT))
+    passes = math.ceil(math.log(buckets, _MAX_FAN_OUT))
+    fan_out = math.ceil(buckets ** (1 / passes))
+    index = partial(_index_windows, min_words=min_words, fan_out=fan_out)
     # A task that is run again must cut the same slices, in whatever order its rows arrive.
-    entries = texts.sortWithinPartitions("doc_id").mapInArrow(index, "bucket long, windows binary, routes binary")
-    return entries.groupBy("bucket").applyInArrow(_route_bucket, _longs(_ROUTE)).distinct()
+    entries = texts.sortWithinPartitions("doc_id").mapInArrow(index, _ENTRY)
+    for done in range(1, passes):
+        entries = _dealt_on(entries, fan_out, buckets=fan_out ** (done + 1), salts=fan_out ** (passes - done))
+    return entries.drop("salt").groupBy("bucket").applyInArrow(_route_bucket, _longs(_ROUTE)).distinct()
 
 
-def _index_windows(batches: Batches, min_words: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal the (hash, document, block) of every window into buckets by hash, in packed rows.
-
-    Repeats within a slice are routed on the spot, so even the commonest window is sent for one document per slice.
-    """
+def _index_windows(batches: Batches, min_words: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    """Deal the (hash, document, block) of every window into buckets. Repeats within a slice are routed on the spot."""
     for batch in text_slices(batches):
-        words, offsets = split_words(batch["text"])
+        (words, offsets), ids = split_words(batch["text"]), batch["doc_id"].to_numpy()
         counts = np.maximum(np.diff(offsets) - min_words + 1, 0)
         hashes = window_hashes(word_hashes(words), min_words)[ranges(offsets[:-1], counts)].view(np.int64)
         blocks = ranges(np.zeros_like(counts), counts) // _BLOCK_WORDS
-        firsts, routes = _first_holders(np.stack([hashes, np.repeat(batch["doc_id"].to_numpy(), counts), blocks]))
+        if len(hashes):
+            firsts, routes = _first_holders(np.stack([hashes, np.repeat(ids, counts), blocks]))
+            yield _entries(firsts, routes, fan_out, own=range(fan_out), salt=ids[0])
+
+
+def _dealt_on(entries: DataFrame, fan_out: int, buckets: int, salts: int) -> DataFrame:
+    """Merge each bucket's entries in `salts` groups, and split it into `fan_out` of the finer `buckets`."""
+
+    def deal(group: pa.Table) -> pa.Table:
+        first, salt = group["bucket"][0].as_py() * fan_out, group["salt"][0].as_py()
+        return pa.table(_entries(*_merged(group), buckets, own=range(first, first + fan_out), salt=salt))
+
+    salted = entries.withColumn("salt", F.pmod(F.xxhash64("salt"), F.lit(salts)))
+    return salted.groupBy("bucket", "salt").applyInArrow(deal, _ENTRY)
+
+
+def _entries(windows: np.ndarray, routes: np.ndarray, buckets: int, own: range, salt: int) -> pa.RecordBatch:
+    """A packed row for each of the `own` buckets: its run of the sorted windows, and an even share of the routes."""
+    bucket_of_window = ((windows[0] >> 32) + 2**31) * buckets >> 32
+    window_bounds = np.searchsorted(bucket_of_window, np.arange(own.start, own.stop + 1))
+    route_bounds = np.arange(len(own) + 1) * routes.shape[1] // len(own)
+    filled = np.flatnonzero(np.diff(window_bounds) + np.diff(route_bounds))
+
+    def packs(rows: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        return [_pack(rows[:, start:end]) for start, end in zip(bounds[filled].tolist(), bounds[filled + 1].tolist())]
+
+    keys = {"bucket": own.start + filled, "salt": np.full(len(filled), salt)}
+    return pa.record_batch({**keys, "windows": packs(windows, window_bounds), "routes": packs(routes, route_bounds)})
+
 
-        # The windows are sorted by hash, so each bucket is one run of them.
-        bucket = firsts[0] // (2**63 // buckets * 2 + 2)
-        bounds = run_bounds(bucket)
-        if len(bucket):
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[bounds[:-1]],
-                    "windows": [_pack(firsts[:, start:end]) for start, end in pairwise(bounds)],
-                    "routes": [_pack(part) for part in np.array_split(routes, len(bounds) - 1, axis=1)],
-                }
-            )
+def _merged(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The first holders of the entries' windows, and all routes so far, whatever the order of the entries."""
+    firsts, routes = _first_holders(_unpack(entries["windows"], 3))
+    return firsts, _distinct_columns(np.hstack([routes, _unpack(entries["routes"], len(_ROUTE))]))
 
 
 def _route_bucket(entries: pa.Table) -> pa.Table:
-    _, routes = _first_holders(_unpack(entries["windows"], 3))
-    return pa.table(dict(zip(_ROUTE, np.hstack([routes, _unpack(entries["routes"], len(_ROUTE))]))))
+    _, routes = _merged(entries)
+    return pa.table(dict(zip(_ROUTE, routes)))
 
 
 def _first_holders(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
