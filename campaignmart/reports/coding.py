@@ -77,7 +77,8 @@ def suggest_codes(gifts: DataFrame, plan: DataFrame) -> DataFrame:
     """For each unplanned code on gifts, the most used planned code that differs from it in one character.
 
     Two such codes are equal once that character is cut out. So codes meet by an equi-join on what is left,
-    with the planned ones counted beforehand, and no pairs of codes are ever compared.
+    with the planned ones counted beforehand, and no pairs of codes are ever compared. Only codes exactly as long
+    as a planned one are cut, so one overlong code in the plan doesn't let in all the free text on gifts.
     """
     codes = (
         gifts.selectExpr(*CODE_KEY, "1 AS gifts", "false AS planned")
@@ -87,8 +88,8 @@ def suggest_codes(gifts: DataFrame, plan: DataFrame) -> DataFrame:
         .agg(F.expr("sum(gifts) AS gifts"), F.expr("bool_or(planned) AS planned"))
     )
     gapped = (
-        with_client_totals(codes, plan, longest_planned=F.max(F.length("source_code")))
-        .where("length(source_code) <= longest_planned")
+        with_client_totals(codes, plan, planned_lengths=F.collect_set(F.length("source_code")))
+        .where("array_contains(planned_lengths, length(source_code))")
         .withColumn("gap", F.expr("explode(sequence(1, length(source_code)))"))
         .withColumn("rest", F.expr("overlay(source_code PLACING '' FROM gap FOR 1)"))
     )
