@@ -8,6 +8,7 @@ slots that changed hands move.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from campaignmart.llm.frames import packed, stage, unpacked, whole_text
 from campaignmart.sources.files import SharedPath
 
-# A shard's records are numbered in this many independent runs, so that no task sorts a whole shard.
-_LANES = 1024
+# A shard's records are numbered in independent lanes of about this size at most, so that no task sorts a whole shard.
+_LANE_BYTES, _MIN_LANES = 64 << 20, 1024
 # Equal texts share a slot unless together they would fill more than this share of a shard.
 _MAX_GROUP_SHARE = 0.5
 _UNOWNED = -1
@@ -101,19 +102,21 @@ def shard_documents(
     size = F.octet_length(text).cast("long") + 1
     records = packed(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64(text), size=size)
     sizes = stage(records.drop("row"))
-    slot_map = _current_map(sizes, SharedPath(docs.sparkSession, map_folder), shards, slots, tolerance)
+    shard_bytes = (sizes.select(F.sum("size")).first()[0] or 0) / shards
+    spread_texts = _oversized_texts(sizes, _MAX_GROUP_SHARE * shard_bytes)
+    slot_map = _current_map(sizes, SharedPath(docs.sparkSession, map_folder), shards, slots, spread_texts, tolerance)
 
+    lanes = max(math.ceil(shard_bytes / _LANE_BYTES), _MIN_LANES)
     earlier_lanes = Window.partitionBy("shard").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     lane_starts = (
-        _placed(sizes, slot_map)
+        _placed(sizes, slot_map, lanes)
         .groupBy("shard", "lane")
         .count()
         .select("shard", "lane", F.zeroifnull(F.sum("count").over(earlier_lanes)).alias("lane_start"))
     )
     in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("doc_id", "text_hash")) - 1
-    numbered = _placed(records, slot_map).withColumn("in_lane", in_lane)
-    # The broadcast has at most one row per shard and lane.
-    numbered = numbered.join(F.broadcast(lane_starts), ["shard", "lane"])
+    # The window leaves the records partitioned and sorted as the join needs them.
+    numbered = _placed(records, slot_map, lanes).withColumn("in_lane", in_lane).join(lane_starts, ["shard", "lane"])
     added = {"position": F.col("lane_start") + F.col("in_lane"), "map_version": F.lit(slot_map.version)}
     return unpacked(numbered.withColumns(added), "size", "virtual_slot", "shard", "position", "map_version")
 
@@ -124,9 +127,11 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(folder, partitionBy="shard")
 
 
-def _current_map(sizes: DataFrame, folder: SharedPath, shards: int, slots: int, tolerance: float) -> SlotMap:
+def _current_map(
+    sizes: DataFrame, folder: SharedPath, shards: int, slots: int, spread_texts: list[int], tolerance: float
+) -> SlotMap:
     stored = SlotMap.load(folder) or SlotMap(0, shards, [_UNOWNED] * slots, [])
-    edited = replace(stored, shards=shards, spread_texts=_oversized_texts(sizes, shards))
+    edited = replace(stored, shards=shards, spread_texts=spread_texts)
     filled = dict(sizes.groupBy(edited.slot()).agg(F.sum("size")).collect())
     slot_bytes = [filled.get(slot, 0) for slot in range(len(stored.owners))]
     edited = replace(edited, owners=rebalanced(stored.owners, slot_bytes, shards, tolerance))
@@ -136,14 +141,13 @@ def _current_map(sizes: DataFrame, folder: SharedPath, shards: int, slots: int,
     return edited
 
 
-def _oversized_texts(sizes: DataFrame, shards: int) -> list[int]:
+def _oversized_texts(sizes: DataFrame, limit: float) -> list[int]:
     """Hashes of the texts whose copies are too many for one slot. There are fewer than two per shard."""
-    limit = sizes.select(F.sum("size") * _MAX_GROUP_SHARE / shards).scalar()
     groups = sizes.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
     return sorted(row.text_hash for row in groups.where(F.col("bytes") > limit).collect())
 
 
-def _placed(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    lane = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(_LANES))
+def _placed(records: DataFrame, slot_map: SlotMap, lanes: int) -> DataFrame:
+    lane = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(lanes))
     slotted = records.withColumns({"virtual_slot": slot_map.slot(), "lane": lane})
     return slotted.withColumn("shard", slot_map.shard(F.col("virtual_slot")))

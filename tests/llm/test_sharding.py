@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from campaignmart.llm import sharding
 from campaignmart.llm.jobs import shard_assignment
 from campaignmart.llm.sharding import SlotMap, rebalanced, shard_documents, write_shards
 from campaignmart.sources.files import SharedPath
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, prose, records, stored
+from tests.support import executed_plan
 
 
 def assert_balanced_and_gapless(rows: list[dict], shards: int, position: str = "position") -> None:
@@ -59,6 +61,18 @@ def test_a_further_shard_takes_only_its_share_and_old_versions_stay(spark, tmp_p
     assert written == list(range(sum(row["shard"] == 2 for row in after)))
 
 
+def test_lanes_grow_with_the_shards_and_records_are_shuffled_once(cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "_MIN_LANES", 1)
+    monkeypatch.setattr(sharding, "_LANE_BYTES", 100)
+    docs = cluster_like.range(1000, 2480).selectExpr("id AS doc_id", "string(id) AS text")
+    sharded = shard_documents(docs, str(tmp_path), shards=2)
+    assert_balanced_and_gapless(records(sharded), 2)
+    final_plan, _ = executed_plan(sharded).split("== Initial Plan ==")
+    assert ", 37) AS lane" in final_plan
+    # Three shuffles of lane counts and one of the records.
+    assert final_plan.count("Exchange") == final_plan.count("Exchange hashpartitioning") == 4
+
+
 def test_a_huge_record_gets_a_shard_to_itself_and_a_removed_shard_gives_up_only_its_slots():
     owners = rebalanced([-1] * 41, [10**9] + [10] * 40, 5, 0.01)
     assert sorted(Counter(owners).values()) == [1, 10, 10, 10, 10]
