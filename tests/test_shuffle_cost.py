@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from campaignmart.operators import key_filter
 from campaignmart.operators.changes import gifts_of
+from campaignmart.plans.run import Run
+from campaignmart.plans.transactions import newest_rows, screen_all_gifts, screen_gifts
 from campaignmart.session import INPUT_BYTES_PER_PARTITION, MAX_TASK_BYTES, small_tasks
 from tests.support import gift, rows, settings, write_tables
 
@@ -92,3 +94,12 @@ def test_a_full_filter_loses_no_match(cluster_like, monkeypatch):
     gifts = stored_gifts(cluster_like)
     found = gifts_of(gifts, gifts.where("gift_bronze_sk < 100").select("client", "donor_id"))
     assert rows(found) == rows(gifts.where("gift_bronze_sk % 1000 < 100"))
+
+
+@pytest.mark.parametrize("fold_ids", [True, False])
+def test_screening_shuffles_only_records_that_share_a_key_or_an_id(cluster_like, gifts_dir, fold_ids):
+    run = Run.scratch(cluster_like, gifts_dir).only(["acorn"])
+    screened = screen_all_gifts(run, run.raw_gifts(), fold_ids)
+    expected = screen_gifts(run, newest_rows(run.raw_gifts()), fold_ids)
+    assert rows(screened, *expected.columns) == rows(expected)
+    assert 0 < shuffled_rows(screened, "gift_note") < SIZE / 3
