@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from campaignmart.operators import key_filter
 from campaignmart.operators.changes import gifts_of
+from campaignmart.operators.donors import number_gifts
+from campaignmart.operators.file_health import with_flags_and_levels, with_histories
 from campaignmart.plans.run import Run
 from campaignmart.plans.transactions import newest_rows, screen_all_gifts, screen_gifts
 from campaignmart.session import INPUT_BYTES_PER_PARTITION, MAX_TASK_BYTES, small_tasks
@@ -103,3 +105,14 @@ def test_screening_shuffles_only_records_that_share_a_key_or_an_id(cluster_like,
     expected = screen_gifts(run, newest_rows(run.raw_gifts()), fold_ids)
     assert rows(screened, *expected.columns) == rows(expected)
     assert 0 < shuffled_rows(screened, "gift_note") < SIZE / 3
+
+
+@pytest.mark.parametrize("window_rows", [600, SIZE])
+def test_histories_take_one_shuffle(cluster_like, gifts_dir, monkeypatch, window_rows):
+    monkeypatch.setattr("campaignmart.operators.ordered.MAX_ROWS_PER_WINDOW", window_rows)
+    run = Run.scratch(cluster_like, gifts_dir)
+    gifts = run.raw.gifts().where("source_code IS NULL")
+    described = with_histories(gifts, run.config())
+    expected = with_flags_and_levels(number_gifts(gifts), run.config())
+    assert rows(described, *expected.columns) == rows(expected)
+    assert 0 < shuffled_rows(described, "gift_bronze_sk") <= gifts.count()
