@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from campaignmart.operators import key_filter
+from campaignmart.operators.campaigns import flag_tracked
 from campaignmart.operators.changes import gifts_of
 from campaignmart.operators.donors import number_gifts
 from campaignmart.operators.file_health import with_flags_and_levels, with_histories
@@ -116,3 +117,21 @@ def test_histories_take_one_shuffle(cluster_like, gifts_dir, monkeypatch, window
     expected = with_flags_and_levels(number_gifts(gifts), run.config())
     assert rows(described, *expected.columns) == rows(expected)
     assert 0 < shuffled_rows(described, "gift_bronze_sk") <= gifts.count()
+
+
+def test_gifts_are_not_shuffled_for_the_few_campaigns_of_a_large_plan(cluster_like):
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    plan = cluster_like.range(50_000).selectExpr("'acorn' AS client", "string(id % 5) AS campaign_code")
+    gifts = stored_gifts(cluster_like).withColumn("campaign_code", F.expr("string(gift_bronze_sk % 10)"))
+    flagged = flag_tracked(gifts, plan)
+    assert flagged.where("tracked_campaign").count() == SIZE / 2
+    assert shuffled_rows(flagged, "gift_note") == 0
+
+
+def test_tables_are_compressed_tightly_unless_the_session_names_a_codec(cluster_like, gifts_dir):
+    table = Run.scratch(cluster_like, gifts_dir).warehouse.table("numbers")
+    table.overwrite(cluster_like.range(3))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"zstd"}
+    cluster_like.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    table.overwrite(cluster_like.range(3))
+    assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"snappy"}
