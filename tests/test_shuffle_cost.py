@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 
 from campaignmart.operators import key_filter
 from campaignmart.operators.campaigns import flag_tracked
-from campaignmart.operators.changes import gifts_of
+from campaignmart.operators.changes import arrivals, gifts_of
 from campaignmart.operators.donors import number_gifts
 from campaignmart.operators.file_health import with_flags_and_levels, with_histories
+from campaignmart.plans.gifts import completed, follow_histories, merge_gifts, read_batch, whole_versions
+from campaignmart.plans.incremental import catch_up
 from campaignmart.plans.run import Run
 from campaignmart.plans.transactions import newest_rows, screen_all_gifts, screen_gifts
 from campaignmart.session import INPUT_BYTES_PER_PARTITION, MAX_TASK_BYTES, small_tasks
-from tests.support import gift, rows, settings, write_tables
+from campaignmart.sources.scratch import materialize
+from tests.support import deliver, gift, rows, settings, write_tables
 
 SIZE = 4_000
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -135,3 +138,15 @@ def test_tables_are_compressed_tightly_unless_the_session_names_a_codec(cluster_
     cluster_like.conf.set("spark.sql.parquet.compression.codec", "snappy")
     table.overwrite(cluster_like.range(3))
     assert {file.split(".")[-2] for file in table.read().inputFiles()} == {"snappy"}
+
+
+def test_kept_gifts_are_not_shuffled_again_to_be_merged(cluster_like, tmp_path):
+    gifts = [gift(key, "D1", f"2024-03-0{key}", 5, "2025-01-01", state="QR") for key in (1, 3)]
+    run = Run.scratch(cluster_like, write_tables(tmp_path, gift_bronze=gifts))
+    catch_up(run)
+    deliver(tmp_path, gift_bronze=[gift(2, "D1", "2024-03-02", 5, "2025-02-01")])
+    changes = read_batch(run, whole_versions).changes
+    histories = follow_histories(run, changes)
+    merged = merge_gifts(run, changes, materialize(completed(run, arrivals(changes), histories.columns)), histories)
+    assert rows(run.warehouse.gift.read(), "gift_bronze_sk", "donor_gift_number") == [(1, 1), (2, 2), (3, 3)]
+    assert shuffled_rows(merged, "state") == 0
