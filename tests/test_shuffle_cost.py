@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from campaignmart.catalog import all_jobs
 from campaignmart.operators import key_filter
 from campaignmart.operators.campaigns import flag_tracked
 from campaignmart.operators.changes import arrivals, gifts_of
@@ -150,3 +151,9 @@ def test_kept_gifts_are_not_shuffled_again_to_be_merged(cluster_like, tmp_path):
     merged = merge_gifts(run, changes, materialize(completed(run, arrivals(changes), histories.columns)), histories)
     assert rows(run.warehouse.gift.read(), "gift_bronze_sk", "donor_gift_number") == [(1, 1), (2, 2), (3, 3)]
     assert shuffled_rows(merged, "state") == 0
+
+
+def test_transactions_are_written_in_small_tasks_without_a_table_of_histories(spark, gifts_dir, writes):
+    assert all_jobs()["transactions_load"](spark, gifts_dir).count() == SIZE
+    assert sum("donor_gift_number" in written.columns for written, _ in writes) == 1
+    assert_small_tasks(writes, "gift_note")
