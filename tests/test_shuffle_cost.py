@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from campaignmart.catalog import all_jobs
 from campaignmart.operators import key_filter
 from campaignmart.operators.campaigns import flag_tracked
-from campaignmart.operators.changes import arrivals, gifts_of
+from campaignmart.operators.changes import arrivals, gift_versions, gifts_of, untouched_gifts_of
 from campaignmart.operators.donors import number_gifts
 from campaignmart.operators.file_health import with_flags_and_levels, with_histories
 from campaignmart.plans.gifts import completed, follow_histories, merge_gifts, read_batch, whole_versions
@@ -157,3 +157,18 @@ def test_transactions_are_written_in_small_tasks_without_a_table_of_histories(sp
     assert all_jobs()["transactions_load"](spark, gifts_dir).count() == SIZE
     assert sum("donor_gift_number" in written.columns for written, _ in writes) == 1
     assert_small_tasks(writes, "gift_note")
+
+
+def test_records_with_one_version_are_not_shuffled(cluster_like, gifts_dir):
+    raw = Run.scratch(cluster_like, gifts_dir).raw.gifts()
+    versions = whole_versions(raw)
+    assert rows(versions) == rows(gift_versions(raw, *raw.columns), *versions.columns)
+    assert 0 < shuffled_rows(versions, "gift_note") < SIZE / 5
+
+
+def test_untouched_gifts_are_shuffled_about_once(cluster_like):
+    gifts = stored_gifts(cluster_like)
+    donors = gifts.select("client", "donor_id").distinct()
+    kept = untouched_gifts_of(gifts, donors, gifts.where("gift_bronze_sk < 200"))
+    assert rows(kept) == rows(gifts.where("gift_bronze_sk >= 200"))
+    assert shuffled_rows(kept, "gift_note") < 1.2 * SIZE
