@@ -11,11 +11,14 @@ from campaignmart.operators.gifts import (
     clean_text,
     delivered_id,
     newest_gifts,
+    settled_id,
     with_outcome,
 )
 from campaignmart.operators.joins import lookup_join, salted_join
+from campaignmart.operators.key_filter import split_repeated
 from campaignmart.operators.mail_plan import CODE_KEY, PLAN_KEY
 from campaignmart.operators.rules import RULE_COLUMNS, flag_suppressed
+from campaignmart.sources.scratch import materialize
 
 
 def profile_text(rows: DataFrame) -> DataFrame:
@@ -76,8 +79,16 @@ def account_for_rows(raw_gifts: DataFrame, rules: DataFrame) -> DataFrame:
     """Every delivered version, whole, with its `outcome`; `copies` says for how many raw rows a row stands.
 
     All copies of a version but one are a 'repeat'. That one is 'superseded' by a newer version, or else has the
-    outcome of the load's own screening.
+    outcome of the load's own screening. Only rows that may share their key or their gift id with another are shuffled.
     """
+    shared, single = split_repeated(raw_gifts, [GIFT_KEY], ["client", settled_id()])
+    shared, single = shared.union(single.where(F.isnull(GIFT_KEY))), single.where(F.isnotnull(GIFT_KEY))
+    single = flag_suppressed(single.withColumn("_delivered", F.struct(*raw_gifts.columns)), rules)
+    single = with_outcome(clean_text(single), fold_ids=False).selectExpr("_delivered.*", "outcome", "1L AS copies")
+    return _account_for_versions(materialize(shared), rules).unionByName(single)
+
+
+def _account_for_versions(raw_gifts: DataFrame, rules: DataFrame) -> DataFrame:
     described = [GIFT_KEY, "update_ts", "client", "donor_id", "gift_date", "gift_amount"]
     identified = raw_gifts.withColumn("gift_id", delivered_id())
     newest = flag_suppressed(newest_gifts(identified, *described, "gift_id", *RULE_COLUMNS), rules)

@@ -20,6 +20,7 @@ from campaignmart.operators.mail_plan import CODE_KEY, mailed_rows
 from campaignmart.operators.source_codes import LISTED, giving_periods, placeholder_codes
 from campaignmart.operators.watermarks import latest_deletes
 from campaignmart.plans.run import Run
+from campaignmart.session import small_tasks
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.scratch import materialize
 
@@ -71,8 +72,9 @@ def gift_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def gift_reject_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Account for every raw gift row as loaded or dropped for a reason, and store the dropped ones."""
     run = Run.scratch(spark, data_dir, warehouse_dir)
-    accounted = materialize(account_for_rows(run.raw.gifts(), run.raw.rules()))
-    run.store(run.warehouse.rejected_gifts, accounted.where("outcome != 'loaded'"))
+    with small_tasks(spark, run.raw.size("gift_bronze")):
+        accounted = materialize(account_for_rows(run.raw.gifts(), run.raw.rules()))
+        run.store(run.warehouse.rejected_gifts, accounted.where("outcome != 'loaded'"))
     return accounted.groupBy("client", "outcome").agg(
         F.sum("copies").alias("row_count"), money_total(F.expr("gift_amount * copies")).alias("amount")
     )

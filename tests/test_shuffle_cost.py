@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from campaignmart.catalog import all_jobs
 from campaignmart.operators import key_filter
+from campaignmart.operators.audit import account_for_rows
 from campaignmart.operators.campaigns import flag_tracked
 from campaignmart.operators.changes import arrivals, gift_versions, gifts_of, untouched_gifts_of
 from campaignmart.operators.donors import number_gifts
@@ -172,3 +173,12 @@ def test_untouched_gifts_are_shuffled_about_once(cluster_like):
     kept = untouched_gifts_of(gifts, donors, gifts.where("gift_bronze_sk < 200"))
     assert rows(kept) == rows(gifts.where("gift_bronze_sk >= 200"))
     assert shuffled_rows(kept, "gift_note") < 1.2 * SIZE
+
+
+def test_the_audit_shuffles_only_rows_that_share_a_key_or_an_id(cluster_like, gifts_dir):
+    raw = Run.scratch(cluster_like, gifts_dir).raw
+    accounted = account_for_rows(raw.gifts(), raw.rules())
+    outcomes = [("duplicate_id", 58), ("loaded", SIZE), ("superseded", 80)]
+    assert rows(accounted.groupBy("outcome").sum("copies")) == outcomes
+    assert rows(accounted, *raw.gifts().columns) == rows(raw.gifts())
+    assert shuffled_rows(accounted, "gift_note") < SIZE / 2
