@@ -16,7 +16,7 @@ from campaignmart.operators.mail_plan import OWN_FISCAL_COLUMNS, PLAN_KEY, with_
 from campaignmart.plans.loads import run_load, with_latest_verdict
 from campaignmart.plans.run import Run
 from campaignmart.plans.source_codes import describe_plan
-from campaignmart.session import concurrently
+from campaignmart.session import concurrently, small_tasks
 from campaignmart.sources.exports import GIFTS, MAIL_PLAN, ExportKind, read_lines, with_gift_keys
 from campaignmart.sources.raw import OWN_COLUMNS, SCHEMAS, RawTables
 from campaignmart.sources.scratch import materialize, new_folder, temporary_data
@@ -110,13 +110,14 @@ def client_columns_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Carry clients' own columns and report fields from their exports into the published gift and donor tables."""
     delivered = Run.scratch(spark, data_dir, warehouse_dir, own_column_declarations())
     run, files = _into_new_raw_tables(delivered), delivered.raw.read("export_files")
-    concurrently(
-        spark,
-        lambda: import_lines(run, GIFTS, files, delivered.raw.read("gift_export")),
-        lambda: import_lines(run, MAIL_PLAN, files, delivered.raw.read("plan_export")),
-        lambda: run.raw.append("budget_bronze", run.raw.read_optional("budget_bronze")),
-        *(partial(run.raw.append, name, delivered.raw.read(name)) for name in _SETTINGS_TABLES),
-    )
+    with small_tasks(spark, delivered.raw.size("gift_export", "plan_export")):
+        concurrently(
+            spark,
+            lambda: import_lines(run, GIFTS, files, delivered.raw.read("gift_export")),
+            lambda: import_lines(run, MAIL_PLAN, files, delivered.raw.read("plan_export")),
+            lambda: run.raw.append("budget_bronze", run.raw.read_optional("budget_bronze")),
+            *(partial(run.raw.append, name, delivered.raw.read(name)) for name in _SETTINGS_TABLES),
+        )
     run_load(run, FULL).require_some_loaded()
     donors = run.warehouse.donor.read().select(*DONOR_KEY, "join_fund", "join_gift_type").distinct()
     gifts = with_latest_verdict(salted_join(run.warehouse.gift.read(), donors, DONOR_KEY, GIFT_KEY), run)

@@ -182,3 +182,8 @@ def test_the_audit_shuffles_only_rows_that_share_a_key_or_an_id(cluster_like, gi
     assert rows(accounted.groupBy("outcome").sum("copies")) == outcomes
     assert rows(accounted, *raw.gifts().columns) == rows(raw.gifts())
     assert shuffled_rows(accounted, "gift_note") < SIZE / 2
+
+
+def test_exports_are_imported_and_loaded_in_small_tasks(spark, messy_dir, writes):
+    all_jobs()["client_columns_load"](spark, messy_dir)
+    assert_small_tasks(writes, "gift_note")
