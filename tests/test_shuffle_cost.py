@@ -187,3 +187,11 @@ def test_the_audit_shuffles_only_rows_that_share_a_key_or_an_id(cluster_like, gi
 def test_exports_are_imported_and_loaded_in_small_tasks(spark, messy_dir, writes):
     all_jobs()["client_columns_load"](spark, messy_dir)
     assert_small_tasks(writes, "gift_note")
+
+
+def test_the_gift_table_is_written_after_one_shuffle_in_small_tasks(cluster_like, gifts_dir, writes):
+    cluster_like.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    all_jobs()["gift_load"](cluster_like, gifts_dir)
+    (table,) = (written for written, _ in writes if "tracked_campaign" in written.columns)
+    assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
+    assert_small_tasks(writes, "gift_amount")
