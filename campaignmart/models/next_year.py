@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.numbers import money_total
 from campaignmart.operators.gifts import DONOR_KEY, positive_gifts
+from campaignmart.session import small_tasks
 from campaignmart.sources.raw import RawTables
 from campaignmart.sources.scratch import materialize
 
@@ -90,7 +91,9 @@ def _regression(family: str, label: str, prediction: str) -> GeneralizedLinearRe
 
 def donor_renewal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from giving history how likely each donor is to give in 2024."""
-    return predict_renewal(positive_gifts(RawTables(spark, data_dir).gifts(), "is_recurring"))
+    raw = RawTables(spark, data_dir)
+    with small_tasks(spark, raw.size("gift_bronze")):
+        return predict_renewal(positive_gifts(raw.gifts(), "is_recurring"))
 
 
 def donor_value_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,3 +195,8 @@ def test_the_gift_table_is_written_after_one_shuffle_in_small_tasks(cluster_like
     (table,) = (written for written, _ in writes if "tracked_campaign" in written.columns)
     assert "SortMergeJoin" not in table._jdf.queryExecution().executedPlan().toString()
     assert_small_tasks(writes, "gift_amount")
+
+
+def test_renewal_features_are_made_in_small_tasks(spark, gifts_dir, writes):
+    all_jobs()["donor_renewal_model"](spark, gifts_dir)
+    assert_small_tasks(writes, "features")
