@@ -98,4 +98,6 @@ def donor_renewal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def donor_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from giving history how much each donor will give in 2024, to decide who is worth mailing."""
-    return predict_value(positive_gifts(RawTables(spark, data_dir).gifts(), "is_recurring"))
+    raw = RawTables(spark, data_dir)
+    with small_tasks(spark, raw.size("gift_bronze")):
+        return predict_value(positive_gifts(raw.gifts(), "is_recurring"))

@@ -200,3 +200,8 @@ def test_the_gift_table_is_written_after_one_shuffle_in_small_tasks(cluster_like
 def test_renewal_features_are_made_in_small_tasks(spark, gifts_dir, writes):
     all_jobs()["donor_renewal_model"](spark, gifts_dir)
     assert_small_tasks(writes, "features")
+
+
+def test_value_features_are_made_in_small_tasks(spark, gifts_dir, writes):
+    all_jobs()["donor_value_model"](spark, gifts_dir)
+    assert_small_tasks(writes, "features")
