@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from campaignmart.session import small_tasks
 from campaignmart.sources.files import SharedPath
 from campaignmart.sources.raw import SCHEMAS, RawTables
 from campaignmart.sources.scratch import new_folder
@@ -86,6 +87,7 @@ def replay(
                 delivery.make_folder()
                 delivery.move_to(folder / "arrived" / table / str(number))
             until_caught_up = job(*map(stream, columns)).trigger(availableNow=True)
-            start(spark, until_caught_up, str(folder / "checkpoint"), partitions).awaitTermination()
+            with small_tasks(spark, size):
+                start(spark, until_caught_up, str(folder / "checkpoint"), partitions).awaitTermination()
     finally:
         folder.remove()

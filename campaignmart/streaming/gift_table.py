@@ -75,6 +75,8 @@ def merge_into(gifts: DataFrame, table: Table, *followers: Follower) -> DataStre
     def merge_batch(batch: DataFrame, number: int) -> None:
         keys = batch.select(GIFT_KEY).distinct()
         stored = table.read_with_removed(lambda rows: rows.join(keys, GIFT_KEY, "left_semi"))
+        if not followers:
+            stored = stored.select(GIFT_KEY, "update_ts")
         changes = newer_versions(gift_versions(batch, *batch.columns), stored)
         with temporary_data(batch.sparkSession):
             if followers:

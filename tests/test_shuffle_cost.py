@@ -17,6 +17,7 @@ from campaignmart.plans.run import Run
 from campaignmart.plans.transactions import newest_rows, screen_all_gifts, screen_gifts
 from campaignmart.session import INPUT_BYTES_PER_PARTITION, MAX_TASK_BYTES, small_tasks
 from campaignmart.sources.scratch import materialize
+from campaignmart.sources.table import Table
 from tests.support import deliver, gift, rows, settings, write_tables
 
 SIZE = 4_000
@@ -205,3 +206,16 @@ def test_renewal_features_are_made_in_small_tasks(spark, gifts_dir, writes):
 def test_value_features_are_made_in_small_tasks(spark, gifts_dir, writes):
     all_jobs()["donor_value_model"](spark, gifts_dir)
     assert_small_tasks(writes, "features")
+
+
+def test_a_streamed_merge_reads_only_keys_and_stamps_of_the_stored_gifts(spark, gifts_dir, monkeypatch):
+    plans, merge = [], Table.merge
+
+    def noting(table, changes):
+        plans.append(changes._jdf.queryExecution().optimizedPlan().toString())
+        merge(table, changes)
+
+    monkeypatch.setattr(Table, "merge", noting)
+    assert all_jobs()["stream_gift_merge"](spark, gifts_dir).count() == SIZE + 58
+    stored = [line for line in plans[-1].splitlines() if " AS previous#" in line]
+    assert stored and not any("donor_id" in line for line in stored)
