@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import fiscal_month, fiscal_year
 from campaignmart.functions.numbers import money_total
-from campaignmart.operators.gifts import DONOR_KEY, usable_gifts, with_fiscal_year
+from campaignmart.operators.gifts import BY_DONOR, DONOR_KEY, usable_gifts, with_fiscal_year
 from campaignmart.operators.joins import with_settings
+from campaignmart.session import small_tasks
 from campaignmart.sources.raw import RawTables
+from campaignmart.sources.scratch import materialize
 
 ROLLUP_LEVELS = ("client", "fy", "gift_channel", "state")
 
@@ -15,27 +17,37 @@ ROLLUP_LEVELS = ("client", "fy", "gift_channel", "state")
 def roll_up(gifts: DataFrame, config: DataFrame) -> DataFrame:
     """Gifts, donors and revenue at every depth of `ROLLUP_LEVELS`; `depth` tells a subtotal from a real null.
 
-    Gifts are totalled per donor first, so that the rollup multiplies those totals and not the gifts.
+    Gifts are totalled per donor first. In each group, the first of a donor's totals counts the donor, so the rollup
+    only adds up and holds no set of donors.
     """
     per_donor = (
         with_fiscal_year(gifts, config)
         .groupBy(*ROLLUP_LEVELS, "donor_id")
         .agg(F.expr("count(*) AS gifts"), F.expr("sum(gift_amount) AS revenue"))
-        .withColumn("donor_client", F.col("client"))
     )
-    totals = per_donor.rollup(*ROLLUP_LEVELS).agg(
+    donor = Window.partitionBy(*BY_DONOR).orderBy(*ROLLUP_LEVELS[1:])
+    is_named = F.expr("client IS NOT NULL AND donor_id IS NOT NULL")
+    groups = {f"donors_{depth}": F.struct(*ROLLUP_LEVELS[: max(depth, 1)]) for depth in range(len(ROLLUP_LEVELS) + 1)}
+    firsts = {name: is_named & ~group.eqNullSafe(F.lag(group).over(donor)) for name, group in groups.items()}
+    finest = (
+        per_donor.withColumns({name: is_first.cast("bigint") for name, is_first in firsts.items()})
+        .groupBy(*ROLLUP_LEVELS)
+        .agg(*(F.sum(name).alias(name) for name in ("gifts", "revenue", *firsts)))
+    )
+    totals = finest.rollup(*ROLLUP_LEVELS).agg(
         (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("gifts").alias("gifts"),
-        F.count_distinct("donor_client", "donor_id").alias("donors"),
+        F.array(*map(F.sum, firsts)).alias("donors"),
         money_total("revenue").alias("revenue"),
     )
-    return totals.select("depth", *ROLLUP_LEVELS, "gifts", "donors", "revenue")
+    return totals.select("depth", *ROLLUP_LEVELS, "gifts", F.expr("donors[depth] AS donors"), "revenue")
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total gifts, donors and revenue by client, fiscal year, channel and state, with subtotals at each level."""
     raw = RawTables(spark, data_dir)
-    return roll_up(usable_gifts(raw.gifts(), "gift_channel", "state"), raw.config())
+    with small_tasks(spark, raw.size("gift_bronze")):
+        return materialize(roll_up(usable_gifts(raw.gifts(), "gift_channel", "state"), raw.config()))
 
 
 def year_to_date(gifts: DataFrame, config: DataFrame) -> DataFrame:

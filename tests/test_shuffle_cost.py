@@ -15,6 +15,7 @@ from campaignmart.plans.gifts import completed, follow_histories, merge_gifts, r
 from campaignmart.plans.incremental import catch_up
 from campaignmart.plans.run import Run
 from campaignmart.plans.transactions import newest_rows, screen_all_gifts, screen_gifts
+from campaignmart.reports.revenue import roll_up
 from campaignmart.session import INPUT_BYTES_PER_PARTITION, MAX_TASK_BYTES, small_tasks
 from campaignmart.sources.scratch import materialize
 from campaignmart.sources.table import Table
@@ -219,3 +220,18 @@ def test_a_streamed_merge_reads_only_keys_and_stamps_of_the_stored_gifts(spark,
     assert all_jobs()["stream_gift_merge"](spark, gifts_dir).count() == SIZE + 58
     stored = [line for line in plans[-1].splitlines() if " AS previous#" in line]
     assert stored and not any("donor_id" in line for line in stored)
+
+
+def test_the_rollup_counts_donors_without_multiplying_their_rows(spark, gifts_dir):
+    raw = Run.scratch(spark, gifts_dir).raw
+    gifts = raw.gifts().withColumn("state", F.expr("nullif(string(gift_bronze_sk % 7), '0')"))
+    totals = roll_up(gifts, raw.config())
+    expected = gifts.groupBy(F.year("gift_date")).agg(F.count_distinct("donor_id"))
+    assert rows(totals.where("depth = 3"), "fy", "donors") == rows(expected)
+    assert rows(totals.where("depth = 0"), "donors") == [(501,)]
+    assert shuffled_rows(totals, "donor_id") <= 2 * gifts.count()
+
+
+def test_revenue_is_rolled_up_in_small_tasks(spark, gifts_dir, writes):
+    assert rows(all_jobs()["revenue_rollup"](spark, gifts_dir).where("depth = 0"), "gifts") == [(SIZE + 58,)]
+    assert_small_tasks(writes, "revenue")
