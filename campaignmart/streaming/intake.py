@@ -67,7 +67,8 @@ def count_deliveries(gifts: DataFrame, table: Table) -> DataStreamWriter:
 def watch_unlisted_codes(gifts: DataFrame, plan: DataFrame, table: Table) -> DataStreamWriter:
     """A job that keeps the codes on gifts that the plan lacks, with how often and when they were seen."""
     totals = {"versions": F.sum("versions"), "first_seen": F.min("first_seen"), "last_seen": F.max("last_seen")}
-    planned = planned_codes(merge_twin_codes(plan))
+    # The plan grows with the mailings, and a broadcast would take it through the driver in every batch.
+    planned = planned_codes(merge_twin_codes(plan)).hint("merge")
 
     def record_batch(versions: DataFrame, number: int) -> None:
         codes = versions.groupBy(*CODE_KEY).agg(

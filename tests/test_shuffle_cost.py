@@ -19,7 +19,8 @@ from campaignmart.reports.revenue import roll_up
 from campaignmart.session import INPUT_BYTES_PER_PARTITION, MAX_TASK_BYTES, small_tasks
 from campaignmart.sources.scratch import materialize
 from campaignmart.sources.table import Table
-from tests.support import deliver, gift, rows, settings, write_tables
+from campaignmart.streaming import intake
+from tests.support import deliver, executed_plan, gift, rows, settings, write_tables
 
 SIZE = 4_000
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -235,3 +236,10 @@ def test_the_rollup_counts_donors_without_multiplying_their_rows(spark, gifts_di
 def test_revenue_is_rolled_up_in_small_tasks(spark, gifts_dir, writes):
     assert rows(all_jobs()["revenue_rollup"](spark, gifts_dir).where("depth = 0"), "gifts") == [(SIZE + 58,)]
     assert_small_tasks(writes, "revenue")
+
+
+def test_planned_codes_do_not_pass_through_the_driver(spark, messy_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(intake, "add_to_totals", lambda table, steps, *rest: plans.append(executed_plan(steps)))
+    intake.stream_unlisted_codes(spark, messy_dir)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
