@@ -243,3 +243,15 @@ def test_planned_codes_do_not_pass_through_the_driver(spark, messy_dir, monkeypa
     monkeypatch.setattr(intake, "add_to_totals", lambda table, steps, *rest: plans.append(executed_plan(steps)))
     intake.stream_unlisted_codes(spark, messy_dir)
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_publication_shuffles_only_records_with_several_versions(cluster_like, gifts_dir, monkeypatch):
+    shuffled, overwrite = [], Table.overwrite
+
+    def noting(table, gifts):
+        shuffled.append(shuffled_rows(gifts, "gift_note"))
+        overwrite(table, gifts)
+
+    monkeypatch.setattr(Table, "overwrite", noting)
+    assert all_jobs()["publish_incremental"](cluster_like, gifts_dir).count() == SIZE + 58
+    assert 0 < sum(shuffled) < SIZE / 5
